@@ -76,19 +76,25 @@ def smallest_delay(df: DataFrame, order_by: Sequence[str], ms_col: str, size_ms:
     clamped = F.least(F.greatest(reach, F.lit(-1)), F.lit(max_delay_s)).cast("int")
     per_reach = marked.groupBy(clamped.alias("reach")).agg(F.count(F.lit(1)).alias("rows"))
 
-    valid = F.lit(df.agg(F.count(F.lit(1))).scalar())
-    limit = F.floor(F.lit(max_drop_fraction) * valid)
-    # rows with a strictly larger reach: the drops at delay reach + 1
-    above = Window.partitionBy(F.lit(0)).orderBy(F.col("reach").desc()).rowsBetween(
-        Window.unboundedPreceding, -1)
-    after_step = per_reach.select((F.col("reach") + 1).alias("d"),
-                                  F.coalesce(F.sum("rows").over(above), F.lit(0)).alias("dropped"))
-    at_zero = per_reach.agg(F.lit(0).alias("d"), F.coalesce(
-        F.sum(F.when(F.col("reach") >= 0, F.col("rows"))), F.lit(0)).alias("dropped"))
-    candidates = (after_step.unionByName(at_zero)
-                            .where((F.col("d") >= 0) & (F.col("d") <= max_delay_s)
-                                   & (F.col("dropped") <= limit)))
-    best = candidates.agg(F.min_by(F.struct("d", "dropped"), F.col("d")).alias("b"))
-    return best.select(F.col("b.d").cast("int").alias("delay_seconds"),
-                       F.col("b.dropped").cast("bigint").alias("dropped"),
-                       valid.cast("bigint").alias("valid"))
+    # every valid row has a reach, so the small table also gives the row count
+    everything = Window.partitionBy(F.lit(0))
+    above = everything.orderBy(F.col("reach").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    steps = per_reach.select(
+        "reach", "rows", F.sum("rows").over(everything).alias("valid"),
+        F.sum(F.when(F.col("reach") >= 0, F.col("rows"))).over(everything).alias("at_zero"),
+        F.coalesce(F.sum("rows").over(above), F.lit(0)).alias("above"))
+    # drops change only at delay 0 and right after a reach value
+    candidates = steps.select(F.explode(F.array(
+        F.struct(F.lit(0).alias("d"), F.coalesce(F.col("at_zero"), F.lit(0)).alias("dropped")),
+        F.struct((F.col("reach") + 1).alias("d"), F.col("above").alias("dropped")))).alias("c"),
+        "valid")
+    limit = F.floor(F.lit(max_drop_fraction) * F.col("valid"))
+    fits = ((F.col("c.d") >= 0) & (F.col("c.d") <= max_delay_s) & (F.col("c.dropped") <= limit))
+    best = candidates.agg(
+        F.min_by(F.col("c"), F.when(fits, F.col("c.d"))).alias("b"),
+        F.min(F.when(fits, F.col("c.d"))).alias("d"),
+        F.coalesce(F.max("valid"), F.lit(0)).alias("valid"))
+    return best.select(F.col("d").cast("int").alias("delay_seconds"),
+                       F.when(F.col("d").isNotNull(), F.col("b.dropped")).cast("bigint").alias(
+                           "dropped"),
+                       F.col("valid").cast("bigint").alias("valid"))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import session as sess
-from ..operators import Scan, count_rows, latest_per_key, lookup, running
+from ..operators import Scan, count_rows, latest_per_key, lookup, running, tumbling
 from ..sources import read_table
 
 
@@ -99,6 +99,18 @@ def category_rolling_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
                         F.col("grand_total").cast("bigint"))
 
 
+def category_window_sums(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unkeyed sum of all category values per 2 s window of emission time.
+
+    The windows aggregate in parallel: each task pre-sums its rows per
+    window before the shuffle, so no single task sees the whole stream.
+    """
+    sess.prepare(spark)
+    values = category_values(spark, tables_dir).where(F.col("v").isNotNull())
+    return tumbling(values, [], "emitted_at", "2 seconds", F.count(F.lit(1)).alias("n"),
+                    F.sum("v").alias("total"))
+
+
 EVEN_CATEGORY_VALUES_SQL = """
 SELECT seq, task, category, v FROM category_values WHERE v IS NOT NULL AND v % 2 = 0
 """
@@ -133,3 +145,11 @@ SELECT 'read' AS stage, count(*) AS n FROM category_values
 UNION ALL SELECT 'kept', count(*) FROM category_values WHERE v IS NOT NULL AND v % 2 = 0
 UNION ALL SELECT 'null_v', count(*) FROM category_values WHERE v IS NULL
 """
+
+CATEGORY_WINDOW_SUMS_SQL = """
+WITH w AS (SELECT epoch_us(emitted_at) - epoch_us(emitted_at) % 2000000 AS ws, v
+           FROM category_values WHERE v IS NOT NULL)
+SELECT make_timestamp(ws) AS window_start, make_timestamp(ws + 2000000) AS window_end,
+       count(*) AS n, CAST(sum(v) AS BIGINT) AS total
+FROM w GROUP BY ws
+"""

@@ -23,6 +23,7 @@ from ..functions import decode_students, encode_student, is_decoded
 from ..functions.parsing import millis_to_timestamp
 from ..operators import (Scan, count_rows, count_windows, distinct_estimate, first_copies,
                          quantiles, running, two_class_counts)
+from ..operators.ordered import DEFAULT_ROWS_PER_BUCKET, bucket_width
 from ..sources import read_table
 from ..sources.topics import drop_replays, from_offsets, from_time, select_topics
 
@@ -52,9 +53,15 @@ def decode_records(records: DataFrame) -> DataFrame:
 
 def student_records(spark: SparkSession, tables_dir: str,
                     topics: tuple[str, ...] = (STUDENTS,)) -> DataFrame:
-    """Decoded records of ``topics``, one per position, with ``status``."""
+    """Decoded records of ``topics``, one per position, with ``status``.
+
+    Payloads are decoded before replays are dropped: the dedup aggregate then
+    sits between the decoding and any filter on its result, so Catalyst
+    cannot push such a filter under the decoding and parse a payload once per
+    field it inspects.
+    """
     log = select_topics(topic_log(spark, tables_dir), topics=list(topics))
-    return decode_records(drop_replays(log))
+    return drop_replays(decode_records(log))
 
 
 def decoded_students(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -143,11 +150,26 @@ def student_latest_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return latest_students(recs)
 
 
+def offset_bucket_width(spark: SparkSession, tables_dir: str) -> int:
+    """Bucket width for scans over student offsets, sized from the raw log.
+
+    Reading only ``offset`` of the student topic is a pruned, pushed-down scan;
+    sizing from the decoded records would decode every payload twice.
+    """
+    raw = select_topics(topic_log(spark, tables_dir), topics=[STUDENTS]).select("offset")
+    return bucket_width(raw, "offset", DEFAULT_ROWS_PER_BUCKET)
+
+
+def with_clamped_time(spark: SparkSession, tables_dir: str, recs: DataFrame) -> DataFrame:
+    """Add ``clamped_ms``: the largest payload time so far in the record's partition."""
+    return running(recs, ["offset"], [Scan("clamped_ms", "max", "timestamp")],
+                   keys=["partition"], width=offset_bucket_width(spark, tables_dir))
+
+
 def clamped_students(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records with a payload time, plus ``clamped_ms``: the partition's running maximum."""
     recs = decoded_students(spark, tables_dir).where(F.col("timestamp").isNotNull())
-    return running(recs, ["offset"], [Scan("clamped_ms", "max", "timestamp")],
-                   keys=["partition"])
+    return with_clamped_time(spark, tables_dir, recs)
 
 
 def student_clamped_times(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -169,7 +191,7 @@ def student_class_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     sess.prepare(spark)
     recs = decoded_students(spark, tables_dir).where(
         F.col("timestamp").isNotNull() & F.col("sex").isNotNull())
-    c = running(recs, ["offset"], [Scan("clamped_ms", "max", "timestamp")], keys=["partition"])
+    c = with_clamped_time(spark, tables_dir, recs)
     start = F.col("clamped_ms") - F.pmod(F.col("clamped_ms"), F.lit(CLASS_WINDOW_MS))
     c = c.withColumn("_ws", start)
     counted = two_class_counts(c, ["sex", "_ws"], F.col("sex") == "man", "man", "woman")
