@@ -56,11 +56,15 @@ def decode_students(log: DataFrame, value_col: str = "value") -> DataFrame:
 
     ``status`` is ``null`` (no payload), ``corrupt``, ``incomplete`` (valid,
     with a null field) or ``ok``.  Fields are null unless the payload is valid.
+
+    The decoded fields come out of a one-row ``inline`` generator.  Catalyst
+    does not push a filter on generated columns below the generator, so a
+    later filter on ``status`` or a field reads the parsed payload instead of
+    inlining ``from_json`` once per field it inspects.
     """
     payload = F.col(value_col)
-    text = payload.cast("string")
-    parsed = F.from_json(text, _PARSE_SCHEMA, _PARSE_OPTIONS)
-    df = log.withColumn("_j", parsed)
+    parsed = log.withColumn("_j", F.from_json(payload.cast("string"), _PARSE_SCHEMA,
+                                              _PARSE_OPTIONS))
     name, name_ok = _string_field(F.col("_j.name"))
     sex, sex_ok = _string_field(F.col("_j.sex"))
     ts, ts_ok = _integer_field(F.col("_j.timestamp"), "bigint")
@@ -68,11 +72,15 @@ def decode_students(log: DataFrame, value_col: str = "value") -> DataFrame:
     well_formed = (F.is_valid_utf8(payload) & F.col("_j").isNotNull()
                    & F.col("_j._corrupt").isNull())
     valid = F.coalesce(well_formed & name_ok & sex_ok & ts_ok & age_ok, F.lit(False))
-    df = (df.withColumn("_valid", valid)
-            .withColumn("name", F.when(F.col("_valid"), name))
-            .withColumn("timestamp", F.when(F.col("_valid"), ts))
-            .withColumn("sex", F.when(F.col("_valid"), sex))
-            .withColumn("age", F.when(F.col("_valid"), age)))
+    checked = parsed.withColumn("_valid", valid)
+    fields = F.struct(
+        F.when(F.col("_valid"), name).alias("name"),
+        F.when(F.col("_valid"), ts).alias("timestamp"),
+        F.when(F.col("_valid"), sex).alias("sex"),
+        F.when(F.col("_valid"), age).alias("age"),
+        F.col("_valid").alias("_valid"))
+    keep = [c for c in log.columns if c not in STUDENT_FIELDS]
+    df = checked.select(*keep, F.inline(F.array(fields)))
     complete = (F.col("name").isNotNull() & F.col("timestamp").isNotNull()
                 & F.col("sex").isNotNull() & F.col("age").isNotNull())
     status = (F.when(payload.isNull(), F.lit(NULL))
@@ -81,7 +89,7 @@ def decode_students(log: DataFrame, value_col: str = "value") -> DataFrame:
                .otherwise(F.lit(INCOMPLETE)))
     return (df.withColumn("event_time", millis_to_timestamp(F.col("timestamp")))
               .withColumn("status", status)
-              .drop("_j", "_valid"))
+              .drop("_valid"))
 
 
 def is_decoded(status: Column) -> Column:
