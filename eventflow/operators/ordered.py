@@ -71,23 +71,48 @@ def _combine(kind: str, carry: Column, within: Column) -> Column:
     return F.greatest(carry, within) if kind == "max" else F.least(carry, within)
 
 
+@dataclass(frozen=True)
+class ScanStats:
+    """Row count and range of the bucketed order column."""
+
+    rows: int
+    lo: int | None
+    hi: int | None
+
+    def width(self, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> int:
+        if not self.rows or self.lo is None:
+            return 1
+        buckets = max(1, math.ceil(self.rows / rows_per_bucket))
+        return max(1, math.ceil((self.hi - self.lo + 1) / buckets))
+
+
+def scan_stats(df: DataFrame, column: str) -> ScanStats:
+    """One small aggregate job: rows, smallest and largest value of ``column``."""
+    r = df.agg(F.count(F.lit(1)).alias("n"), F.min(column).alias("lo"),
+               F.max(column).alias("hi")).first()
+    return ScanStats(r["n"], r["lo"], r["hi"])
+
+
 def bucket_width(df: DataFrame, column: str, rows_per_bucket: int) -> int:
     """Bucket width for ``column`` so a bucket holds about ``rows_per_bucket`` rows."""
-    stats = df.agg(F.count(F.lit(1)).alias("n"), F.min(column).alias("lo"),
-                   F.max(column).alias("hi")).first()
-    if not stats or not stats["n"] or stats["lo"] is None:
-        return 1
-    buckets = max(1, math.ceil(stats["n"] / rows_per_bucket))
-    return max(1, math.ceil((stats["hi"] - stats["lo"] + 1) / buckets))
+    return scan_stats(df, column).width(rows_per_bucket)
 
 
 def running(df: DataFrame, order_by: Sequence[str], scans: Sequence[Scan],
             keys: Sequence[str] = (), rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-            width: int | None = None) -> DataFrame:
+            width: int | None = None, drop_copies: bool = False) -> DataFrame:
     """Add running aggregates per ``keys`` (all rows when empty) in ``order_by`` order.
 
-    ``order_by`` must order the rows of a key uniquely; its last column must
-    be integral and is the one cut into buckets.
+    Pass only the columns the caller uses afterwards: the part totals are read
+    from the windowed rows, and Spark shares the window's shuffle between the
+    two branches only when both need the same input columns.
+
+    ``order_by`` must order the rows of a key uniquely, except for copies:
+    with ``drop_copies`` rows of a key equal in all ``order_by`` columns are
+    whole-row copies and only one is kept.  Copies meet in the same part, so
+    this needs no shuffle of its own.  The last ``order_by`` column must be
+    integral; it is cut into buckets of ``width`` (sized from the data when
+    not given).
     """
     keys, order_by = list(keys), list(order_by)
     last = order_by[-1]
@@ -95,39 +120,45 @@ def running(df: DataFrame, order_by: Sequence[str], scans: Sequence[Scan],
         width = bucket_width(df, last, rows_per_bucket)
     coarse = order_by[:-1] + [_BUCKET]
     part = keys + coarse
-
-    df = df.withColumn(_BUCKET, F.expr(f"`{last}` div {int(width)}"))
     ordered = [F.col(c).asc_nulls_first() for c in order_by]
+
+    staged = df.withColumn(_BUCKET, F.expr(f"`{last}` div {int(width)}"))
+    if drop_copies:
+        same = Window.partitionBy(*part, *order_by).orderBy(*ordered)
+        staged = staged.withColumn("_copy", F.row_number().over(same)).where(
+            F.col("_copy") == 1).drop("_copy")
     upto = Window.partitionBy(*part).orderBy(*ordered).rowsBetween(Window.unboundedPreceding, 0)
     before = Window.partitionBy(*part).orderBy(*ordered).rowsBetween(Window.unboundedPreceding, -1)
-    whole = Window.partitionBy(*part)
-
-    staged = df
     for s in scans:
-        frame = before if s.exclusive else upto
-        staged = (staged.withColumn(f"_in_{s.name}", _agg(s.kind, _value(s)).over(frame))
-                        .withColumn(f"_tot_{s.name}", _agg(s.kind, _value(s)).over(whole)))
-
-    # one row per part holding its totals, then the carry from earlier parts of the key
-    totals = staged.groupBy(*part).agg(*[F.first(f"_tot_{s.name}").alias(f"_tot_{s.name}")
-                                         for s in scans])
+        staged = staged.withColumn(f"_inc_{s.name}", _agg(s.kind, _value(s)).over(upto))
+        if s.exclusive:
+            staged = staged.withColumn(f"_exc_{s.name}", _agg(s.kind, _value(s)).over(before))
+
+    # A part's total is the inclusive value on its last row; ties (there are
+    # none once order_by is unique) fall to the remaining columns so the pick
+    # is deterministic.  Reading the total from the windowed rows, with every
+    # input column referenced, keeps the columns below the window's exchange
+    # the same in both branches, so Spark runs that shuffle once and reuses it.
+    others = [f.name for f in df.schema.fields
+              if f.name not in order_by and not f.dataType.typeName().startswith("map")]
+    last_row = F.struct(*[F.col(c) for c in order_by + others])
+    totals = staged.groupBy(*part).agg(*[
+        F.max_by(F.col(f"_inc_{s.name}"), last_row).alias(f"_tot_{s.name}") for s in scans])
     prior = (Window.partitionBy(*keys) if keys else Window.partitionBy(F.lit(0)))
     prior = prior.orderBy(*[F.col(c).asc_nulls_first() for c in coarse]).rowsBetween(
         Window.unboundedPreceding, -1)
-    carry = totals.select(*part, *[
+    carry = totals.select(*[F.col(c).alias(f"_k_{c}") for c in part], *[
         _agg(s.kind, F.col(f"_tot_{s.name}")).over(prior).alias(f"_carry_{s.name}")
         for s in scans])
 
     # null-safe so rows with a null key still pick up their carry
-    carry = carry.select(*[F.col(c).alias(f"_k_{c}") for c in part],
-                         *[f"_carry_{s.name}" for s in scans])
     cond = [staged[c].eqNullSafe(carry[f"_k_{c}"]) for c in part]
     joined = staged.join(carry, cond, "left")
-    out_cols = [staged[c] for c in df.columns if c != _BUCKET]
-    result = joined.select(*out_cols, *[
-        _combine(s.kind, F.col(f"_carry_{s.name}"), F.col(f"_in_{s.name}")).alias(s.name)
+    out_cols = [staged[c] for c in df.columns]
+    return joined.select(*out_cols, *[
+        _combine(s.kind, F.col(f"_carry_{s.name}"),
+                 F.col(f"_exc_{s.name}" if s.exclusive else f"_inc_{s.name}")).alias(s.name)
         for s in scans])
-    return result
 
 
 def row_numbers(df: DataFrame, order_by: Sequence[str], name: str = "rn",

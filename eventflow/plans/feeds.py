@@ -48,7 +48,8 @@ def dual_feed_sliding_sums(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merged feeds (``v*10+1`` and ``v*2+1``), summed over the last 5 rows after every 4th."""
     sess.prepare(spark)
     merged = connect_map(feed(spark, tables_dir, "first"), feed(spark, tables_dir, "second"),
-                         _scaled(10, 1), _scaled(2, 1)).where(F.col("mapped").isNotNull())
+                         _scaled(10, 1), _scaled(2, 1)).where(F.col("mapped").isNotNull()
+                                                              ).select("seq", "mapped")
     w = sliding_count_windows(merged, ["seq"], WINDOW_ROWS, SLIDE_ROWS,
                               F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"),
                               F.sum("mapped").alias("total"))

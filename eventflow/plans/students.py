@@ -163,7 +163,8 @@ def with_clamped_time(spark: SparkSession, tables_dir: str, recs: DataFrame) ->
 def clamped_students(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records with a payload time, plus ``clamped_ms``: the partition's running maximum."""
     recs = decoded_students(spark, tables_dir).where(F.col("timestamp").isNotNull())
-    return with_clamped_time(spark, tables_dir, recs)
+    return with_clamped_time(spark, tables_dir,
+                             recs.select("partition", "offset", "timestamp", "event_time"))
 
 
 def student_clamped_times(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -185,7 +186,8 @@ def student_class_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     sess.prepare(spark)
     recs = decoded_students(spark, tables_dir).where(
         F.col("timestamp").isNotNull() & F.col("sex").isNotNull())
-    c = with_clamped_time(spark, tables_dir, recs)
+    c = with_clamped_time(spark, tables_dir, recs.select("partition", "offset", "timestamp",
+                                                         "sex"))
     start = F.col("clamped_ms") - F.pmod(F.col("clamped_ms"), F.lit(CLASS_WINDOW_MS))
     c = c.withColumn("_ws", start)
     counted = two_class_counts(c, ["sex", "_ws"], F.col("sex") == "man", "man", "woman")

@@ -26,7 +26,14 @@ def tally_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def valued_tallies(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return tally_rows(spark, tables_dir).where(F.col("v").isNotNull())
+    """Rows with a value, copies not yet removed.
+
+    Copies share ``seq`` and ``key``, so the ordered scans drop them inside
+    their own (key, bucket) parts (``drop_copies``) instead of paying for a
+    separate shuffle by ``seq``.
+    """
+    return read_table(spark, tables_dir, "tallies").select("seq", "key", "v").where(
+        F.col("v").isNotNull())
 
 
 def increment_values(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -38,14 +45,15 @@ def increment_values(spark: SparkSession, tables_dir: str) -> DataFrame:
 def keyed_running_average(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per key, never-reset count and sum; from the second row on, the truncated average."""
     sess.prepare(spark)
-    avg = running_average(valued_tallies(spark, tables_dir), ["key"], ["seq"], "v")
+    avg = running_average(valued_tallies(spark, tables_dir), ["key"], ["seq"], "v",
+                          drop_copies=True)
     return avg.select("seq", "key", F.col("n").cast("bigint"), F.col("avg").cast("bigint"))
 
 
 def pairwise_average(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per key, the truncated average of each disjoint consecutive pair of values."""
     sess.prepare(spark)
-    out = pairs(valued_tallies(spark, tables_dir), ["key"], "seq", "v")
+    out = pairs(valued_tallies(spark, tables_dir), ["key"], "seq", "v", drop_copies=True)
     return out.select("seq", "key", F.col("avg").cast("bigint"))
 
 
@@ -53,7 +61,8 @@ def tally_count_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per key, the sum over each full window of 5 consecutive rows."""
     sess.prepare(spark)
     w = count_windows(valued_tallies(spark, tables_dir), ["key"], ["seq"], WINDOW_ROWS,
-                      F.max("seq").alias("last_seq"), F.sum("v").alias("total"))
+                      F.max("seq").alias("last_seq"), F.sum("v").alias("total"),
+                      drop_copies=True)
     return w.select("key", F.col("window_no").cast("bigint"), "last_seq",
                     F.col("total").cast("bigint"))
 
@@ -61,14 +70,15 @@ def tally_count_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def tally_running_grand_total(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running total of all values in arrival order."""
     sess.prepare(spark)
-    out = running_sum(valued_tallies(spark, tables_dir), [], ["seq"], "v", "grand_total")
+    out = running_sum(valued_tallies(spark, tables_dir), [], ["seq"], "v", "grand_total",
+                      drop_copies=True)
     return out.select("seq", "key", F.col("grand_total").cast("bigint"))
 
 
 def tally_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per key: exact row count and approximate median and 99th percentile of the values."""
     sess.prepare(spark)
-    g = valued_tallies(spark, tables_dir).groupBy("key").agg(
+    g = tally_rows(spark, tables_dir).where(F.col("v").isNotNull()).groupBy("key").agg(
         F.count(F.lit(1)).alias("n"), quantiles(F.col("v"), [0.5, 0.99]).alias("_q"))
     return g.select("key", "n", F.col("_q")[0].alias("median"), F.col("_q")[1].alias("p99"))
 

@@ -43,6 +43,16 @@ def parsed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return split_timed_lines(captured_lines(spark, tables_dir))[0]
 
 
+def parsed_lines_with_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid lines before copies are removed, for the ordered scans.
+
+    Copies are whole-row equal and share ``seq``; the scans drop them inside
+    their own parts (``drop_copies``) rather than in a separate shuffle.
+    """
+    lines = read_table(spark, tables_dir, "timed_lines").select("seq", "value")
+    return split_timed_lines(lines)[0].select("seq", "key", "ms")
+
+
 def parse_timed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid lines as ``seq, key, ms, event_time``; invalid ones go to the quarantine."""
     sess.prepare(spark)
@@ -69,20 +79,23 @@ def write_parsed_timed_lines(spark: SparkSession, tables_dir: str, out_dir: str)
 def line_watermark_trace(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per valid line: event time, running maximum (never below 0) and 10 s watermark."""
     sess.prepare(spark)
-    traced = watermark_trace(parsed_lines(spark, tables_dir), ["seq"], "ms", DELAY_MS)
-    return traced.select("seq", "key", "event_time", "running_max", "watermark")
+    traced = watermark_trace(parsed_lines_with_copies(spark, tables_dir), ["seq"], "ms", DELAY_MS,
+                             drop_copies=True)
+    return traced.select("seq", "key", millis_to_timestamp(F.col("ms")).alias("event_time"),
+                         "running_max", "watermark")
 
 
 def marked_lines(spark: SparkSession, tables_dir: str, size_ms: int = WINDOW_MS,
                  delay_ms: int = DELAY_MS) -> DataFrame:
-    return mark_late(parsed_lines(spark, tables_dir), ["seq"], "ms", size_ms, delay_ms)
+    return mark_late(parsed_lines_with_copies(spark, tables_dir), ["seq"], "ms", size_ms,
+                     delay_ms, drop_copies=True)
 
 
 def late_line_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The side output of late lines: those whose 3 s window the watermark already closed."""
     sess.prepare(spark)
     late = marked_lines(spark, tables_dir).where("late")
-    return late.select("seq", "key", "event_time",
+    return late.select("seq", "key", millis_to_timestamp(F.col("ms")).alias("event_time"),
                        millis_to_timestamp(F.col("window_end_ms")).alias("window_end"),
                        millis_to_timestamp(F.col("watermark_before_ms")).alias(
                            "watermark_before"))
@@ -144,8 +157,9 @@ def window_event_times(spark: SparkSession, tables_dir: str) -> DataFrame:
 def watermark_delay_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Smallest whole-second delay keeping late drops within 0.1% of valid lines."""
     sess.prepare(spark)
-    return smallest_delay(parsed_lines(spark, tables_dir), ["seq"], "ms", WINDOW_MS,
-                          max_drop_fraction=0.001, max_delay_s=86_400)
+    lines = parsed_lines_with_copies(spark, tables_dir).select("seq", "ms")
+    return smallest_delay(lines, ["seq"], "ms", WINDOW_MS, max_drop_fraction=0.001,
+                          max_delay_s=86_400, drop_copies=True)
 
 
 def main(argv: list[str] | None = None) -> None:

@@ -119,3 +119,15 @@ def test_session_chain_across_many_buckets(spark):
     got = sessions(df, ["key"], "t", timedelta(seconds=5), [Scan("total", "sum", "v")],
                    bucket=timedelta(seconds=10)).collect()
     assert len(got) == 1 and got[0]["n"] == 30
+
+
+@FAST
+@given(rows=keyed_rows, copies=st.lists(st.integers(0, 59), max_size=15), width=st.integers(1, 7))
+def test_copies_are_dropped_inside_the_scan(spark, rows, copies, width):
+    data = [(i * 3 + 1, k, v) for i, (k, v) in enumerate(rows)]
+    repeated = data + [data[i] for i in copies if i < len(data)]
+    df = spark.createDataFrame(repeated, "seq long, key string, v long")
+    got = running(df, ["seq"], [Scan("s", "sum", "v"), Scan("c", "count"),
+                                Scan("m", "max", "v"), Scan("b", "max", "v", exclusive=True)],
+                  keys=["key"], width=width, drop_copies=True)
+    assert rows_of(got) == sorted(brute_scan(data), key=repr)
