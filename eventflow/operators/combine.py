@@ -29,13 +29,19 @@ def connected_side(tagged: DataFrame, side_col: str, side: str,
 
 
 def lookup(df: DataFrame, small: DataFrame, on: str | Sequence[str] | Column,
-           how: str = "left", max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+           how: str = "left", max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+           materialize: bool = False) -> DataFrame:
     """Enrich ``df`` with a small table.
 
     The small side is counted first: within ``max_broadcast_rows`` it is
     broadcast (no shuffle of ``df``), beyond it the join is an ordinary
-    shuffle join so nothing unbounded is replicated to every executor.
+    shuffle join so nothing unbounded is replicated to every executor.  With
+    ``materialize`` a small side derived from a large input (an aggregate)
+    is checkpointed to the shared checkpoint folder first, so counting it and
+    joining it do not compute it twice.
     """
+    if materialize:
+        small = small.checkpoint(eager=True)
     rows = small.count()
     right = F.broadcast(small) if rows <= max_broadcast_rows else small
     return df.join(right, on, how)

@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 
 DEFAULT_ROWS_PER_BUCKET = 2_000_000
 _BUCKET = "_scan_bucket"
+_PART = "_scan_part"
 
 
 @dataclass(frozen=True)
@@ -122,13 +123,23 @@ def running(df: DataFrame, order_by: Sequence[str], scans: Sequence[Scan],
     part = keys + coarse
     ordered = [F.col(c).asc_nulls_first() for c in order_by]
 
-    staged = df.withColumn(_BUCKET, F.expr(f"`{last}` div {int(width)}"))
+    # One struct column names the part.  Windows partition on it and the carry
+    # joins on it with plain equality (struct fields may be null and still
+    # match), so the join reuses the window's hash partitioning instead of
+    # shuffling the rows again.
+    staged = (df.withColumn(_BUCKET, F.expr(f"`{last}` div {int(width)}"))
+                .withColumn(_PART, F.struct(*[F.col(c).alias(f"p{i}")
+                                              for i, c in enumerate(part)])))
     if drop_copies:
-        same = Window.partitionBy(*part, *order_by).orderBy(*ordered)
-        staged = staged.withColumn("_copy", F.row_number().over(same)).where(
-            F.col("_copy") == 1).drop("_copy")
-    upto = Window.partitionBy(*part).orderBy(*ordered).rowsBetween(Window.unboundedPreceding, 0)
-    before = Window.partitionBy(*part).orderBy(*ordered).rowsBetween(Window.unboundedPreceding, -1)
+        # a copy directly follows its original in the part's order; comparing
+        # with the previous row uses the same partitioning as the scan itself
+        position = F.struct(*[F.col(c) for c in order_by])
+        previous = F.lag(position).over(Window.partitionBy(_PART).orderBy(*ordered))
+        staged = (staged.withColumn("_copy", F.coalesce(previous.eqNullSafe(position),
+                                                        F.lit(False)))
+                        .where(~F.col("_copy")).drop("_copy"))
+    upto = Window.partitionBy(_PART).orderBy(*ordered).rowsBetween(Window.unboundedPreceding, 0)
+    before = Window.partitionBy(_PART).orderBy(*ordered).rowsBetween(Window.unboundedPreceding, -1)
     for s in scans:
         staged = staged.withColumn(f"_inc_{s.name}", _agg(s.kind, _value(s)).over(upto))
         if s.exclusive:
@@ -142,20 +153,19 @@ def running(df: DataFrame, order_by: Sequence[str], scans: Sequence[Scan],
     others = [f.name for f in df.schema.fields
               if f.name not in order_by and not f.dataType.typeName().startswith("map")]
     last_row = F.struct(*[F.col(c) for c in order_by + others])
-    totals = staged.groupBy(*part).agg(*[
+    totals = staged.groupBy(_PART).agg(*[
         F.max_by(F.col(f"_inc_{s.name}"), last_row).alias(f"_tot_{s.name}") for s in scans])
-    prior = (Window.partitionBy(*keys) if keys else Window.partitionBy(F.lit(0)))
-    prior = prior.orderBy(*[F.col(c).asc_nulls_first() for c in coarse]).rowsBetween(
-        Window.unboundedPreceding, -1)
-    carry = totals.select(*[F.col(c).alias(f"_k_{c}") for c in part], *[
+    key_fields = [F.col(f"{_PART}.p{i}") for i in range(len(keys))]
+    coarse_fields = [F.col(f"{_PART}.p{i}").asc_nulls_first()
+                     for i in range(len(keys), len(part))]
+    prior = Window.partitionBy(*key_fields) if keys else Window.partitionBy(F.lit(0))
+    prior = prior.orderBy(*coarse_fields).rowsBetween(Window.unboundedPreceding, -1)
+    carry = totals.select(_PART, *[
         _agg(s.kind, F.col(f"_tot_{s.name}")).over(prior).alias(f"_carry_{s.name}")
         for s in scans])
 
-    # null-safe so rows with a null key still pick up their carry
-    cond = [staged[c].eqNullSafe(carry[f"_k_{c}"]) for c in part]
-    joined = staged.join(carry, cond, "left")
-    out_cols = [staged[c] for c in df.columns]
-    return joined.select(*out_cols, *[
+    joined = staged.join(carry, _PART, "left")
+    return joined.select(*[F.col(c) for c in df.columns], *[
         _combine(s.kind, F.col(f"_carry_{s.name}"),
                  F.col(f"_exc_{s.name}" if s.exclusive else f"_inc_{s.name}")).alias(s.name)
         for s in scans])

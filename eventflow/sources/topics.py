@@ -20,6 +20,11 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.combine import lookup
+
+# topic partitions whose start table is broadcast; beyond this, a shuffle join
+MAX_BROADCAST_PARTITIONS = 1_000_000
+
 RECORD_COLUMNS = ["key", "value", "topic", "partition", "offset", "timestamp", "timestampType"]
 POSITION = ["topic", "partition", "offset"]
 
@@ -74,16 +79,26 @@ def from_time(log: DataFrame, start: datetime | str) -> DataFrame:
     is at or after ``start``; that record and every later offset of the
     partition are returned, whatever their own times.  Partitions with no
     such record return nothing.  The per-partition start table has one row
-    per topic partition; the join lets adaptive execution broadcast it once
-    its measured size is known.
+    per topic partition and is broadcast once its size is checked.
     """
     start_col = F.to_timestamp(F.lit(start)) if isinstance(start, str) else F.lit(start)
     starts = (log.where(F.col("timestamp") >= start_col)
                  .groupBy("topic", "partition")
                  .agg(F.min("offset").alias("_start_offset")))
-    return (log.join(starts, ["topic", "partition"], "inner")
-               .where(F.col("offset") >= F.col("_start_offset"))
-               .drop("_start_offset"))
+    return (_join_positions(log, starts)
+            .where(F.col("offset") >= F.col("_start_offset"))
+            .drop("_start_offset"))
+
+
+def _join_positions(log: DataFrame, per_partition: DataFrame) -> DataFrame:
+    """Join a table with one row per topic partition onto the log.
+
+    A log has few partitions, so the per-partition table is broadcast after
+    its size is checked (the log is never shuffled by its handful of
+    partitions); an unexpectedly large one falls back to a shuffle join.
+    """
+    return lookup(log, per_partition, ["topic", "partition"], "inner",
+                  max_broadcast_rows=MAX_BROADCAST_PARTITIONS, materialize=True)
 
 
 def from_earliest(log: DataFrame) -> DataFrame:
@@ -98,9 +113,9 @@ def from_latest(log: DataFrame) -> DataFrame:
     live topic this is the ``latest`` start position.
     """
     ends = log.groupBy("topic", "partition").agg(F.max("offset").alias("_end_offset"))
-    return (log.join(ends, ["topic", "partition"], "inner")
-               .where(F.col("offset") > F.col("_end_offset"))
-               .drop("_end_offset"))
+    return (_join_positions(log, ends)
+            .where(F.col("offset") > F.col("_end_offset"))
+            .drop("_end_offset"))
 
 
 def values_as_text(log: DataFrame) -> DataFrame:
