@@ -293,6 +293,15 @@ def write_student_topic(rows: DataFrame, out_dir: str) -> None:
     rows.write.mode("errorifexists").parquet(out_dir)
 
 
+def write_student_topic_kafka(rows: DataFrame, options: dict[str, str]) -> None:
+    """Produce output-topic rows to Kafka (options from ``kafka_sink_options``).
+
+    Each row's ``topic`` column names its topic; ``key`` stays null.  Needs the
+    Spark Kafka connector on the classpath.
+    """
+    rows.select("key", "value", "topic").write.format("kafka").options(**options).save()
+
+
 _RECORDS = """
 SELECT topic, "partition", "offset", any_value(value) AS value, any_value("timestamp") AS ts
 FROM student_log GROUP BY topic, "partition", "offset"

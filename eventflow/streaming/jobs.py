@@ -25,9 +25,9 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from .. import session as sess
 from ..functions import decode_students, is_decoded, window_report
 from ..functions import parse_timed_lines as parse_timed
-from ..operators import count_rows_streaming, two_class_counts
+from ..operators import count_rows_streaming
 from ..plans.categories import keep_even
-from ..plans.students import DECODED_COLUMNS, STUDENTS, latest_students, publish_rows
+from ..plans.students import DECODED_COLUMNS, STUDENTS, publish_rows
 from ..sources import stream_table
 from ..sources.topics import drop_replays, select_topics
 from . import runner, state
@@ -315,7 +315,7 @@ def stream_topic_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return runner.read_output(spark, run.output)
 
 
-def _decoded_split(batch: DataFrame) -> dict[str, DataFrame]:
+def split_decoded(batch: DataFrame) -> dict[str, DataFrame]:
     return {"records": batch.where(is_decoded(F.col("status"))).select(*DECODED_COLUMNS),
             "quarantine": batch.where(~is_decoded(F.col("status"))).select(
                 "topic", "partition", "offset", "value", "status")}
@@ -327,7 +327,7 @@ def student_ingest_restartable(spark: SparkSession, tables_dir: str) -> DataFram
     run = StreamRun.fresh(spark, "student_ingest_restartable")
     stream = decoded_student_stream(stream_table(spark, tables_dir, "student_log"))
     runner.run_to_end(stream, None, run.checkpoint,
-                      foreach_batch=idempotent_batch_sink(run.output, _decoded_split))
+                      foreach_batch=idempotent_batch_sink(run.output, split_decoded))
     return spark.read.parquet(f"{run.output}/records").select(*DECODED_COLUMNS)
 
 
@@ -340,6 +340,18 @@ def stream_student_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
     return runner.read_output(spark, run.output)
 
 
+def publish_to_kafka(rows: DataFrame, options: dict[str, str], checkpoint: str,
+                     trigger: str = "5 seconds"):
+    """Continuously produce output-topic rows to Kafka; the checkpoint makes restarts resume.
+
+    Kafka's sink is at-least-once: after a failure a batch may be produced
+    again, and consumers deduplicate by the source position in the payload.
+    """
+    return runner.start(rows.select("key", "value", "topic"), None, checkpoint,
+                        available_now=False, processing_time=trigger, fmt="kafka",
+                        options=options)
+
+
 def stream_student_class_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Men and others per sex and 5 s clamped-time window, continuously."""
     sess.prepare(spark)
@@ -351,12 +363,12 @@ def stream_student_class_counts(spark: SparkSession, tables_dir: str) -> DataFra
 __all__ = [
     "bounded_replay", "closed_sessions_stream", "count_window_stream",
     "cumulative_counts_stream", "decoded_student_stream", "dedup_topic_stream",
-    "even_values_stream", "idempotent_batch_sink", "latest_students",
+    "even_values_stream", "idempotent_batch_sink", "publish_to_kafka", "split_decoded",
     "line_window_counts_stream", "line_window_report_stream", "read_versioned",
     "running_average_stream", "stream_closed_sessions", "stream_count_window_sums",
     "stream_cumulative_counts", "stream_even_category_values", "stream_latest_category_upsert",
     "stream_line_window_counts", "stream_line_window_report", "stream_running_average",
     "stream_student_class_counts", "stream_student_publish", "stream_topic_dedup",
-    "student_class_counts_stream", "student_ingest_restartable", "two_class_counts",
+    "student_class_counts_stream", "student_ingest_restartable",
     "upsert_latest_sink",
 ]

@@ -34,7 +34,7 @@ def start(df: DataFrame, output: str | None, checkpoint: str, output_mode: str =
     w = w.format(fmt).options(**(options or {}))
     if partition_by:
         w = w.partitionBy(*partition_by)
-    return w.start(output)
+    return w.start(output) if output else w.start()
 
 
 def run_to_end(df: DataFrame, output: str | None, checkpoint: str, **kw) -> StreamingQuery:

@@ -108,7 +108,7 @@ def test_ingest_resumes_without_loss_or_repeats(spark, sf001, tmp_path):
     out = str(tmp_path / "tables")
     _, _ = run_in_two_parts(spark, tmp_path, f"{sf001}/student_log.parquet",
                             ["topic", "partition", "offset"], jobs.decoded_student_stream,
-                            foreach_batch=jobs.idempotent_batch_sink(out, jobs._decoded_split))
+                            foreach_batch=jobs.idempotent_batch_sink(out, jobs.split_decoded))
     got = spark.read.parquet(f"{out}/records").drop("batch")
     expected = students.student_decode_log(spark, sf001)
     assert got.count() == expected.count()
@@ -154,3 +154,13 @@ def test_bounded_replay_again_adds_nothing(spark, sf001, tmp_path):
         runner.run_to_end(stream_folder(spark, inbox, schema), out, ckpt)
     got = spark.read.parquet(out)
     assert rows_of(got) == rows_of(spark.read.parquet(src))
+
+
+def test_publish_stream_equals_batch(spark, sf001, tmp_path):
+    out, _ = run_in_two_parts(spark, tmp_path, f"{sf001}/student_log.parquet",
+                              ["topic", "partition", "offset"],
+                              lambda log: students.publish_rows(
+                                  jobs.decoded_student_stream(log).where(
+                                      "status in ('ok', 'incomplete')")))
+    got = spark.read.parquet(out)
+    assert rows_of(got) == rows_of(students.student_publish(spark, sf001))
