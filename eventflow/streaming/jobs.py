@@ -30,7 +30,7 @@ from ..plans.categories import keep_even
 from ..plans.students import DECODED_COLUMNS, STUDENTS, publish_rows
 from ..sources import stream_table
 from ..sources.topics import drop_replays, select_topics
-from . import runner, state
+from . import runner, sinks, state
 
 
 @dataclass
@@ -168,46 +168,6 @@ def student_class_counts_stream(log: DataFrame, size: str = "5 seconds",
 
 # --- sinks that merge -------------------------------------------------------------------
 
-def upsert_latest_sink(table: str, keys: list[str], order: str,
-                       values: list[str]) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` sink keeping each key's row with the largest ``order`` in ``table``.
-
-    The table is a Parquet folder partitioned by ``version``.  Batch ``b``
-    merges its rows into the newest version before ``b`` and writes the
-    result as version ``b`` (overwriting only that partition), so delivering
-    a batch again rewrites the same version: the sink is idempotent per batch
-    id.  The current table is the newest version.
-    """
-    cols = keys + [order] + values
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        latest = F.max_by(F.struct(*[F.col(c) for c in [order] + values]), F.col(order))
-        updates = batch.select(*cols)
-        try:
-            existing = spark.read.parquet(table).where(F.col("version") < batch_id)
-            newest = existing.agg(F.max("version")).first()[0]
-            if newest is not None:
-                updates = updates.unionByName(existing.where(F.col("version") == newest)
-                                              .select(*cols))
-        except Exception as e:  # the first batch finds no table yet
-            if "PATH_NOT_FOUND" not in str(e) and "UNABLE_TO_INFER_SCHEMA" not in str(e):
-                raise
-        merged = updates.groupBy(*keys).agg(latest.alias("_l")).select(
-            *keys, *[F.col(f"_l.{c}").alias(c) for c in [order] + values])
-        (merged.withColumn("version", F.lit(batch_id))
-               .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-               .partitionBy("version").parquet(table))
-    return merge
-
-
-def read_versioned(spark: SparkSession, table: str) -> DataFrame:
-    """The newest version of a table written by :func:`upsert_latest_sink`."""
-    df = spark.read.parquet(table)
-    newest = df.agg(F.max("version")).scalar()
-    return df.where(F.col("version") == newest).drop("version")
-
-
 def idempotent_batch_sink(folder: str, split: Callable[[DataFrame], dict[str, DataFrame]]
                           ) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` sink writing several outputs per batch, each into
@@ -253,10 +213,27 @@ def stream_latest_category_upsert(spark: SparkSession, tables_dir: str) -> DataF
     sess.prepare(spark)
     values = stream_table(spark, tables_dir, "category_values").where(F.col("v").isNotNull())
     run = StreamRun.fresh(spark, "stream_latest_category_upsert")
-    sink = upsert_latest_sink(run.output, ["category"], "seq", ["v"])
+    sink = sinks.upsert_latest_sink(run.output, ["category"], "seq", ["v"])
     runner.run_to_end(values.select("category", "seq", "v"), None, run.checkpoint,
                       foreach_batch=sink, output_mode="append")
-    return read_versioned(spark, run.output).select("category", "seq", "v")
+    return sinks.read_latest_version(spark, run.output).select("category", "seq", "v")
+
+
+def stream_category_rolling_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-category and grand running totals over arriving category values.
+
+    The latest total of each category is kept in a versioned keyed table;
+    every result row is handed to a sink (here one that writes each batch's
+    rows into its own partition, so a repeated batch replaces its rows).
+    """
+    sess.prepare(spark)
+    values = stream_table(spark, tables_dir, "category_values")
+    run = StreamRun.fresh(spark, "stream_category_rolling_totals")
+    emit = idempotent_batch_sink(run.output, lambda results: {"totals": results})
+    sink = sinks.rolling_totals_sink(f"{run.checkpoint}_totals", emit)
+    runner.run_to_end(values, None, run.checkpoint, foreach_batch=sink)
+    return spark.read.parquet(f"{run.output}/totals").select(
+        "seq", "category", "key_total", "grand_total")
 
 
 def stream_running_average(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -364,11 +341,11 @@ __all__ = [
     "bounded_replay", "closed_sessions_stream", "count_window_stream",
     "cumulative_counts_stream", "decoded_student_stream", "dedup_topic_stream",
     "even_values_stream", "idempotent_batch_sink", "publish_to_kafka", "split_decoded",
-    "line_window_counts_stream", "line_window_report_stream", "read_versioned",
+    "stream_category_rolling_totals",
+    "line_window_counts_stream", "line_window_report_stream",
     "running_average_stream", "stream_closed_sessions", "stream_count_window_sums",
     "stream_cumulative_counts", "stream_even_category_values", "stream_latest_category_upsert",
     "stream_line_window_counts", "stream_line_window_report", "stream_running_average",
     "stream_student_class_counts", "stream_student_publish", "stream_topic_dedup",
     "student_class_counts_stream", "student_ingest_restartable",
-    "upsert_latest_sink",
 ]

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from eventflow.plans import categories, students, tallies, value_lines
 from eventflow.sources import stream_folder
-from eventflow.streaming import jobs, runner
+from eventflow.streaming import jobs, runner, sinks
 
 from .helpers import rows_of
 
@@ -93,14 +93,14 @@ def test_even_values_stream_with_metrics(spark, sf001, tmp_path):
 
 def test_upsert_sink_is_idempotent(spark, sf001, tmp_path):
     table = str(tmp_path / "latest")
-    sink = jobs.upsert_latest_sink(table, ["category"], "seq", ["v"])
+    sink = sinks.upsert_latest_sink(table, ["category"], "seq", ["v"])
     values = (spark.read.parquet(f"{sf001}/category_values.parquet")
               .where(F.col("v").isNotNull()).select("category", "seq", "v"))
     first, second = values.where("seq % 2 = 0"), values.where("seq % 2 = 1")
     sink(first, 0)
     sink(second, 1)
     sink(second, 1)  # the same batch delivered again
-    got = jobs.read_versioned(spark, table).select("category", "seq", "v")
+    got = sinks.read_latest_version(spark, table).select("category", "seq", "v")
     assert rows_of(got) == rows_of(categories.latest_value_per_category(spark, sf001))
 
 
@@ -164,3 +164,14 @@ def test_publish_stream_equals_batch(spark, sf001, tmp_path):
                                       "status in ('ok', 'incomplete')")))
     got = spark.read.parquet(out)
     assert rows_of(got) == rows_of(students.student_publish(spark, sf001))
+
+
+def test_rolling_totals_sink_continues_across_batches(spark, sf001, tmp_path):
+    out = str(tmp_path / "emitted")
+    emit = jobs.idempotent_batch_sink(out, lambda results: {"totals": results})
+    sink = sinks.rolling_totals_sink(str(tmp_path / "latest_totals"), emit)
+    run_in_two_parts(spark, tmp_path, f"{sf001}/category_values.parquet", ["seq"],
+                     lambda values: values, foreach_batch=sink)
+    got = spark.read.parquet(f"{out}/totals").select("seq", "category", "key_total",
+                                                     "grand_total")
+    assert rows_of(got) == rows_of(categories.category_rolling_totals(spark, sf001))
