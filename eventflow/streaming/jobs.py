@@ -54,9 +54,19 @@ def even_values_stream(values: DataFrame) -> DataFrame:
     return count_rows_streaming(keep_even(read), "kept")
 
 
-def dedup_topic_stream(log: DataFrame) -> DataFrame:
-    """Each (topic, partition, offset) once; seen positions live in the checkpointed state."""
-    return drop_replays(log)
+def dedup_topic_stream(log: DataFrame, within: str | None = None) -> DataFrame:
+    """Each (topic, partition, offset) once; seen positions live in the checkpointed state.
+
+    By default every position ever seen is kept, which is exact but grows
+    with the log.  With ``within`` (e.g. ``"1 hour"``) positions are kept only
+    until the record-time watermark passes them: state stays bounded, replays
+    arriving later than that are dropped as late (they are copies anyway), but
+    so would be a new record stamped more than ``within`` behind the newest.
+    """
+    if within is None:
+        return drop_replays(log)
+    return log.withWatermark("timestamp", within).dropDuplicatesWithinWatermark(
+        ["topic", "partition", "offset"])
 
 
 def decoded_student_stream(log: DataFrame) -> DataFrame:
