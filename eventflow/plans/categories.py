@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from .. import session as sess
 from ..operators import Scan, count_rows, latest_per_key, lookup, running, tumbling
-from ..operators.ordered import DEFAULT_ROWS_PER_BUCKET, bucket_width
+from ..operators.ordered import DEFAULT_ROWS_PER_BUCKET, width_of
 from ..sources import read_table
 
 
@@ -94,7 +94,7 @@ def category_rolling_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     sess.prepare(spark)
     values = category_values(spark, tables_dir).where(F.col("v").isNotNull()).select(
         "seq", "category", "v")
-    width = bucket_width(values, "seq", DEFAULT_ROWS_PER_BUCKET)
+    width = width_of(values, "seq", DEFAULT_ROWS_PER_BUCKET)
     grand = running(values, ["seq"], [Scan("grand_total", "sum", "v")], width=width)
     keyed = running(grand, ["seq"], [Scan("key_total", "sum", "v")], keys=["category"],
                     width=width)

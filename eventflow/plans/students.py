@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import session as sess
@@ -23,7 +23,7 @@ from ..functions import decode_students, encode_student, is_decoded
 from ..functions.parsing import millis_to_timestamp
 from ..operators import (Scan, count_rows, count_windows, distinct_estimate, first_copies,
                          quantiles, running, two_class_counts)
-from ..operators.ordered import DEFAULT_ROWS_PER_BUCKET, bucket_width
+from ..operators.ordered import DEFAULT_ROWS_PER_BUCKET, width_of
 from ..sources import read_table
 from ..sources.topics import drop_replays, from_offsets, from_time, select_topics
 
@@ -144,14 +144,14 @@ def student_latest_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return latest_students(recs)
 
 
-def offset_bucket_width(spark: SparkSession, tables_dir: str) -> int:
+def offset_bucket_width(spark: SparkSession, tables_dir: str) -> Column:
     """Bucket width for scans over student offsets, sized from the raw log.
 
     Reading only ``offset`` of the student topic is a pruned, pushed-down scan;
     sizing from the decoded records would decode every payload twice.
     """
     raw = select_topics(topic_log(spark, tables_dir), topics=[STUDENTS]).select("offset")
-    return bucket_width(raw, "offset", DEFAULT_ROWS_PER_BUCKET)
+    return width_of(raw, "offset", DEFAULT_ROWS_PER_BUCKET)
 
 
 def with_clamped_time(spark: SparkSession, tables_dir: str, recs: DataFrame) -> DataFrame:
