@@ -24,7 +24,6 @@ just before it (exclusive, e.g. "the watermark before this line").
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -72,28 +71,6 @@ def _combine(kind: str, carry: Column, within: Column) -> Column:
     return F.greatest(carry, within) if kind == "max" else F.least(carry, within)
 
 
-@dataclass(frozen=True)
-class ScanStats:
-    """Row count and range of the bucketed order column."""
-
-    rows: int
-    lo: int | None
-    hi: int | None
-
-    def width(self, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> int:
-        if not self.rows or self.lo is None:
-            return 1
-        buckets = max(1, math.ceil(self.rows / rows_per_bucket))
-        return max(1, math.ceil((self.hi - self.lo + 1) / buckets))
-
-
-def scan_stats(df: DataFrame, column: str) -> ScanStats:
-    """One small aggregate job: rows, smallest and largest value of ``column``."""
-    r = df.agg(F.count(F.lit(1)).alias("n"), F.min(column).alias("lo"),
-               F.max(column).alias("hi")).first()
-    return ScanStats(r["n"], r["lo"], r["hi"])
-
-
 def width_of(df: DataFrame, column: str, rows_per_bucket: int) -> Column:
     """Bucket width as a scalar subquery, so sizing runs inside the plan, not on the driver."""
     stats = df.agg(F.count(F.lit(1)).alias("n"), F.min(column).alias("lo"),
@@ -103,11 +80,6 @@ def width_of(df: DataFrame, column: str, rows_per_bucket: int) -> Column:
     return stats.select(F.coalesce(width, F.lit(1)).cast("bigint")).scalar()
 
 
-def bucket_width(df: DataFrame, column: str, rows_per_bucket: int) -> int:
-    """Bucket width for ``column`` so a bucket holds about ``rows_per_bucket`` rows."""
-    return scan_stats(df, column).width(rows_per_bucket)
-
-
 def running(df: DataFrame, order_by: Sequence[str], scans: Sequence[Scan],
             keys: Sequence[str] = (), rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
             width: int | Column | None = None, drop_copies: bool = False) -> DataFrame:
