@@ -71,18 +71,32 @@ def _combine(kind: str, carry: Column, within: Column) -> Column:
     return F.greatest(carry, within) if kind == "max" else F.least(carry, within)
 
 
-def width_of(df: DataFrame, column: str, rows_per_bucket: int) -> Column:
-    """Bucket width as a scalar subquery, so sizing runs inside the plan, not on the driver."""
-    stats = df.agg(F.count(F.lit(1)).alias("n"), F.min(column).alias("lo"),
-                   F.max(column).alias("hi"))
-    buckets = F.greatest(F.lit(1), F.ceil(F.col("n") / F.lit(rows_per_bucket)))
-    width = F.greatest(F.lit(1), F.ceil((F.col("hi") - F.col("lo") + 1) / buckets))
-    return stats.select(F.coalesce(width, F.lit(1)).cast("bigint")).scalar()
+def bucket_width(df: DataFrame, column: str,
+                 rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> int:
+    """Bucket width for ``column`` so a bucket holds about ``rows_per_bucket`` rows.
+
+    Runs one small aggregate job (count, min, max of one pruned column) and
+    returns a number.  A literal width keeps the plan below the window's
+    exchange identical in both branches of the scan, which is what lets Spark
+    reuse that shuffle; a scalar subquery there can defeat the reuse.
+    """
+    return scan_size(df, column, rows_per_bucket)[1]
+
+
+def scan_size(df: DataFrame, column: str,
+              rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> tuple[int, int]:
+    """``(rows, bucket width)`` of ``df`` from one small aggregate job."""
+    r = df.agg(F.count(F.lit(1)).alias("n"), F.min(column).alias("lo"),
+               F.max(column).alias("hi")).first()
+    if not r["n"] or r["lo"] is None:
+        return 0, 1
+    buckets = max(1, -(-r["n"] // rows_per_bucket))
+    return r["n"], max(1, -(-(r["hi"] - r["lo"] + 1) // buckets))
 
 
 def running(df: DataFrame, order_by: Sequence[str], scans: Sequence[Scan],
             keys: Sequence[str] = (), rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-            width: int | Column | None = None, drop_copies: bool = False) -> DataFrame:
+            width: int | None = None, drop_copies: bool = False) -> DataFrame:
     """Add running aggregates per ``keys`` (all rows when empty) in ``order_by`` order.
 
     Pass only the columns the caller uses afterwards: the part totals are read
@@ -93,15 +107,13 @@ def running(df: DataFrame, order_by: Sequence[str], scans: Sequence[Scan],
     with ``drop_copies`` rows of a key equal in all ``order_by`` columns are
     whole-row copies and only one is kept.  Copies meet in the same part, so
     this needs no shuffle of its own.  The last ``order_by`` column must be
-    integral; it is cut into buckets of ``width`` (sized from the data by a
-    scalar subquery when not given, so building the plan runs no job).
+    integral; it is cut into buckets of ``width`` (sized from the data by
+    :func:`bucket_width` when not given).
     """
     keys, order_by = list(keys), list(order_by)
     last = order_by[-1]
     if width is None:
-        width_col = width_of(df, last, rows_per_bucket)
-    else:
-        width_col = width if isinstance(width, Column) else F.lit(int(width))
+        width = bucket_width(df, last, rows_per_bucket)
     coarse = order_by[:-1] + [_BUCKET]
     part = keys + coarse
     ordered = [F.col(c).asc_nulls_first() for c in order_by]
@@ -110,9 +122,7 @@ def running(df: DataFrame, order_by: Sequence[str], scans: Sequence[Scan],
     # joins on it with plain equality (struct fields may be null and still
     # match), so the join reuses the window's hash partitioning instead of
     # shuffling the rows again.
-    staged = (df.withColumn("_scan_width", width_col)
-                .withColumn(_BUCKET, F.expr(f"`{last}` div _scan_width"))
-                .drop("_scan_width")
+    staged = (df.withColumn(_BUCKET, F.expr(f"`{last}` div {int(width)}"))
                 .withColumn(_PART, F.struct(*[F.col(c).alias(f"p{i}")
                                               for i, c in enumerate(part)])))
     if drop_copies:

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .ordered import row_numbers
+from .ordered import row_numbers, scan_size
 
 
 def window_start_ms(ms: Column, size_ms: int) -> Column:
@@ -69,7 +69,9 @@ def sliding_count_windows(df: DataFrame, order_by: Sequence[str], size: int, sli
     copied to the at most ``ceil(size/slide)`` windows that cover it; a row
     that falls in no window (``slide > size``) is dropped.
     """
-    total = df.agg(F.count(F.lit(1))).scalar()
+    rows, width = scan_size(df, order_by[-1])
+    total = F.lit(rows)
+    scan_kw.setdefault("width", width)
     numbered = row_numbers(df, order_by, "_r", **scan_kw)
     first_j = F.expr(f"(_r + {slide} - 1) div {slide}")
     last_j = F.expr(f"(_r + {size} - 1) div {slide}")

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import Scan, latest_per_key, lookup, running
-from ..operators.ordered import DEFAULT_ROWS_PER_BUCKET, width_of
+from ..operators.ordered import DEFAULT_ROWS_PER_BUCKET, bucket_width
 
 VERSION = "version"
 
@@ -93,7 +93,7 @@ def rolling_totals_sink(totals_table: str, emit: Callable[[DataFrame, int], None
                 previous = spark.createDataFrame(
                     [], f"`{key}` {key_type}, `{order}` bigint, key_total bigint")
             grand_before = previous.agg(F.coalesce(F.sum("key_total"), F.lit(0))).first()[0]
-            width = width_of(rows, order, DEFAULT_ROWS_PER_BUCKET)
+            width = bucket_width(rows, order, DEFAULT_ROWS_PER_BUCKET)
             scanned = running(rows, [order], [Scan("_g", "sum", value)], width=width)
             scanned = running(scanned, [order], [Scan("_k", "sum", value)], keys=[key],
                               width=width)
