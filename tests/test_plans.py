@@ -50,3 +50,29 @@ def test_offsets_filter_is_pushed_and_columns_pruned(spark, sf0001):
 def test_lookup_is_broadcast(spark, sf0001):
     plan = plan_of(categories.category_lookup(spark, sf0001))
     assert "BroadcastHashJoin" in plan
+
+
+SCAN_JOBS = [tallies.keyed_running_average, tallies.tally_count_windows,
+             timed_lines.line_window_report, timed_lines.watermark_delay_search,
+             categories.category_rolling_totals, students.student_clamped_times]
+
+
+def simple_plan_of(df) -> str:
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain()
+    return buf.getvalue()
+
+
+@pytest.mark.parametrize("job", SCAN_JOBS, ids=[j.__name__ for j in SCAN_JOBS])
+def test_ordered_scans_read_and_shuffle_their_input_once(spark, sf0001, job):
+    df = job(spark, sf0001)
+    df.collect()
+    final = simple_plan_of(df).split("+- == Initial Plan ==")[0]
+    assert "isFinalPlan=true" in final
+    # the scan's window shuffle is computed once and reused by the totals branch
+    assert "ReusedExchange" in final
+    # apart from the small sizing and lookup jobs, each input file is read once
+    scans = [line.split("Location:")[1].split("]")[0] for line in final.splitlines()
+             if "FileScan" in line and "Location:" in line]
+    assert scans and len(scans) == len(set(scans))
