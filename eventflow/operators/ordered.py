@@ -94,6 +94,22 @@ def scan_size(df: DataFrame, column: str,
     return r["n"], max(1, -(-(r["hi"] - r["lo"] + 1) // buckets))
 
 
+def with_parts(df: DataFrame, order_by: Sequence[str], keys: Sequence[str],
+               width: int) -> DataFrame:
+    """Add the scan's bucket and part columns (``_scan_bucket``, ``_scan_part``).
+
+    One struct column names the part.  Windows partition on it and the carry
+    joins on it with plain equality (struct fields may be null and still
+    match), so the join reuses the window's hash partitioning instead of
+    shuffling the rows again.
+    """
+    order_by = list(order_by)
+    part = list(keys) + order_by[:-1] + [_BUCKET]
+    return (df.withColumn(_BUCKET, F.expr(f"`{order_by[-1]}` div {int(width)}"))
+              .withColumn(_PART, F.struct(*[F.col(c).alias(f"p{i}")
+                                            for i, c in enumerate(part)])))
+
+
 def running(df: DataFrame, order_by: Sequence[str], scans: Sequence[Scan],
             keys: Sequence[str] = (), rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
             width: int | None = None, drop_copies: bool = False) -> DataFrame:
@@ -118,13 +134,7 @@ def running(df: DataFrame, order_by: Sequence[str], scans: Sequence[Scan],
     part = keys + coarse
     ordered = [F.col(c).asc_nulls_first() for c in order_by]
 
-    # One struct column names the part.  Windows partition on it and the carry
-    # joins on it with plain equality (struct fields may be null and still
-    # match), so the join reuses the window's hash partitioning instead of
-    # shuffling the rows again.
-    staged = (df.withColumn(_BUCKET, F.expr(f"`{last}` div {int(width)}"))
-                .withColumn(_PART, F.struct(*[F.col(c).alias(f"p{i}")
-                                              for i, c in enumerate(part)])))
+    staged = with_parts(df, order_by, keys, width)
     if drop_copies:
         # a copy directly follows its original in the part's order; comparing
         # with the previous row uses the same partitioning as the scan itself

@@ -21,6 +21,21 @@ RUNTIME_SETTINGS = {
 }
 
 
+# Settings for large inputs on a cluster, applied at session start.  Keyed
+# stream state lives in RocksDB (off-heap, spills to local disk, checkpointed
+# incrementally) instead of executor heap; shuffle partitions start high and
+# adaptive execution coalesces them to about 256 MB each.
+LARGE_SCALE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.shuffle.partitions": "20000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+    "spark.sql.files.maxPartitionBytes": "256m",
+}
+
+
 def prepare(spark: SparkSession) -> SparkSession:
     """Apply the runtime settings every job relies on and return the session."""
     for key, value in RUNTIME_SETTINGS.items():
@@ -30,16 +45,19 @@ def prepare(spark: SparkSession) -> SparkSession:
 
 
 def build_session(app_name: str = "eventflow", master: str | None = None,
-                  shuffle_partitions: int | None = None, **extra: str) -> SparkSession:
+                  shuffle_partitions: int | None = None, large: bool = False,
+                  **extra: str) -> SparkSession:
     """Create (or fetch) a session with the settings the jobs expect.
 
-    On a cluster, leave ``master`` unset and let the launcher decide.
+    On a cluster, leave ``master`` unset and let the launcher decide, and pass
+    ``large=True`` for :data:`LARGE_SCALE_SETTINGS`.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     builder = builder.config("spark.ui.enabled", "false")
-    for key, value in RUNTIME_SETTINGS.items():
+    settings = dict(RUNTIME_SETTINGS, **(LARGE_SCALE_SETTINGS if large else {}))
+    for key, value in settings.items():
         builder = builder.config(key, value)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))

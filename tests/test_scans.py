@@ -13,6 +13,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from eventflow.operators import Scan, running, sessions
+from eventflow.operators.ordered import bucket_width, with_parts
 
 from .helpers import rows_of
 
@@ -131,3 +132,21 @@ def test_copies_are_dropped_inside_the_scan(spark, rows, copies, width):
                                 Scan("m", "max", "v"), Scan("b", "max", "v", exclusive=True)],
                   keys=["key"], width=width, drop_copies=True)
     assert rows_of(got) == sorted(brute_scan(data), key=repr)
+
+
+def test_hot_key_is_spread_over_many_parts(spark):
+    # one key holds a third of 30,000 rows; buckets target 1,000 rows
+    rows = [(i, "hot" if i % 3 == 0 else f"k{i % 97}", i % 7) for i in range(30_000)]
+    df = spark.createDataFrame(rows, "seq long, key string, v long")
+    width = bucket_width(df, "seq", rows_per_bucket=1_000)
+    parts = with_parts(df, ["seq"], ["key"], width)
+    hot = parts.where("key = 'hot'").groupBy("_scan_part").count().collect()
+    assert len(hot) >= 25
+    assert max(r["count"] for r in hot) <= 1_000
+    got = running(df, ["seq"], [Scan("s", "sum", "v")], keys=["key"], width=width)
+    total = {}
+    expected = []
+    for seq, key, v in rows:
+        total[key] = total.get(key, 0) + v
+        expected.append((seq, key, v, total[key]))
+    assert rows_of(got) == sorted(expected, key=repr)
