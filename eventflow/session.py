@@ -23,13 +23,14 @@ RUNTIME_SETTINGS = {
 
 # Settings for large inputs on a cluster, applied at session start.  Keyed
 # stream state lives in RocksDB (off-heap, spills to local disk, checkpointed
-# incrementally) instead of executor heap; shuffle partitions start high and
-# adaptive execution coalesces them to about 256 MB each.
+# incrementally) instead of executor heap.  Shuffle partitions start high
+# enough for tens of terabytes of shuffled, projected rows at about 256 MB
+# each; adaptive execution coalesces them where a shuffle is smaller.
 LARGE_SCALE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.shuffle.partitions": "20000",
+    "spark.sql.shuffle.partitions": "100000",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
     "spark.sql.files.maxPartitionBytes": "256m",
