@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 
 import pyarrow.compute as pc
+import pytest
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
@@ -66,14 +67,18 @@ def run_in_two_parts(spark, tmp_path, src, order, build, **sink):
     return out, queries
 
 
-def test_running_average_stream(spark, sf001, tmp_path):
+@pytest.mark.parametrize("tables", ["sf001", "odd"])
+def test_running_average_stream(spark, request, tables, tmp_path):
+    sf001 = request.getfixturevalue(tables)
     out, _ = run_in_two_parts(spark, tmp_path, f"{sf001}/tallies.parquet", ["seq"],
                               jobs.running_average_stream)
     got = spark.read.parquet(out).select("seq", "key", "n", "avg")
     assert rows_of(got) == rows_of(tallies.keyed_running_average(spark, sf001))
 
 
-def test_count_window_stream(spark, sf001, tmp_path):
+@pytest.mark.parametrize("tables", ["sf001", "odd"])
+def test_count_window_stream(spark, request, tables, tmp_path):
+    sf001 = request.getfixturevalue(tables)
     out, _ = run_in_two_parts(spark, tmp_path, f"{sf001}/tallies.parquet", ["seq"],
                               jobs.count_window_stream)
     got = spark.read.parquet(out).select("key", "window_no", "last_seq", "total")
@@ -104,7 +109,9 @@ def test_upsert_sink_is_idempotent(spark, sf001, tmp_path):
     assert rows_of(got) == rows_of(categories.latest_value_per_category(spark, sf001))
 
 
-def test_ingest_resumes_without_loss_or_repeats(spark, sf001, tmp_path):
+@pytest.mark.parametrize("tables", ["sf001", "odd"])
+def test_ingest_resumes_without_loss_or_repeats(spark, request, tables, tmp_path):
+    sf001 = request.getfixturevalue(tables)
     out = str(tmp_path / "tables")
     _, _ = run_in_two_parts(spark, tmp_path, f"{sf001}/student_log.parquet",
                             ["topic", "partition", "offset"], jobs.decoded_student_stream,
@@ -134,7 +141,9 @@ def test_window_counts_stream_emit_closed_windows(spark, sf001, tmp_path):
     assert rows_of(got) == rows_of(expected)
 
 
-def test_cumulative_counts_stream(spark, sf001, tmp_path):
+@pytest.mark.parametrize("tables", ["sf001", "odd"])
+def test_cumulative_counts_stream(spark, request, tables, tmp_path):
+    sf001 = request.getfixturevalue(tables)
     src = f"{sf001}/value_lines.parquet"
     last = spark.read.parquet(src).agg(F.max("received_at")).first()[0]
     out, _ = run_in_two_parts(spark, tmp_path, src, ["seq"], jobs.cumulative_counts_stream)
@@ -166,7 +175,9 @@ def test_publish_stream_equals_batch(spark, sf001, tmp_path):
     assert rows_of(got) == rows_of(students.student_publish(spark, sf001))
 
 
-def test_rolling_totals_sink_continues_across_batches(spark, sf001, tmp_path):
+@pytest.mark.parametrize("tables", ["sf001", "odd"])
+def test_rolling_totals_sink_continues_across_batches(spark, request, tables, tmp_path):
+    sf001 = request.getfixturevalue(tables)
     out = str(tmp_path / "emitted")
     emit = jobs.idempotent_batch_sink(out, lambda results: {"totals": results})
     sink = sinks.rolling_totals_sink(str(tmp_path / "latest_totals"), emit)
