@@ -2,6 +2,6 @@
 
 ``tables_dir`` is a folder holding the input tables as ``<name>.parquet``.
 Modules are grouped by the table a job reads; each module also holds the
-reference results of its jobs as DuckDB SQL constants (``<JOB>_SQL``) used by
+expected results of its jobs as DuckDB SQL constants (``<JOB>_SQL``) used by
 the tests.
 """

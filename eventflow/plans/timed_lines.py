@@ -174,7 +174,7 @@ def main(argv: list[str] | None = None) -> None:
     write_line_window_report(spark, args.input, args.output, args.window_ms, args.delay_ms)
 
 
-# Reference results in DuckDB SQL over the same tables (views named as the tables).
+# Expected results in DuckDB SQL over the same tables (views named as the tables).
 _VALID_TIMED_LINES = """
 WITH d AS (SELECT seq, any_value(value) AS value FROM timed_lines GROUP BY seq),
 p AS (SELECT seq, value, string_split(value, ',') AS f FROM d),

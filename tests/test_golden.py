@@ -133,7 +133,7 @@ def test_parse_lines(spark):
     assert_same_rows(ints, [(1, "a", 1000), (4, "", 5), (6, "b", -12)])
 
 
-def test_watermark_fixture(spark):
+def test_watermark_drops_rows_of_closed_windows(spark):
     base = 1_700_000_001_000
     times = [0, 2000, 1000, 14000, 500, 3500, 30000]
     df = spark.createDataFrame([(i + 1, "a", base + t) for i, t in enumerate(times)],

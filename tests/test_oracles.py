@@ -1,4 +1,4 @@
-"""Every job that has reference SQL returns exactly what DuckDB returns.
+"""Every job that has expected-result SQL returns exactly what DuckDB returns.
 
 Runs over the sf0.01 tables and over the odd tables (nulls, repeated rows,
 repeated keys).
@@ -19,7 +19,7 @@ CASES = [(m, name[:-4].lower()) for m in MODULES for name in dir(m)
 
 @pytest.mark.parametrize("tables", ["sf001", "odd"])
 @pytest.mark.parametrize("module,job", CASES, ids=[c[1] for c in CASES])
-def test_matches_reference_sql(spark, request, tables, module, job):
+def test_matches_expected_sql(spark, request, tables, module, job):
     folder = request.getfixturevalue(tables)
     df = getattr(module, job)(spark, folder)
     cols, expected = duck_rows(folder, getattr(module, f"{job.upper()}_SQL"))

@@ -20,7 +20,7 @@ UNQUOTED_NAME = re.compile(r'([{,]\s*)([A-Za-z_][A-Za-z0-9_]*)\s*:')
 
 
 def brute_decode(value: bytes | None):
-    """Reference decoder: returns (status, name, timestamp, sex, age)."""
+    """Brute-force decoder: returns (status, name, timestamp, sex, age)."""
     if value is None:
         return ("null", None, None, None, None)
     try:
