@@ -229,15 +229,22 @@ def topic_read_from_time(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def topic_partition_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per topic partition: records, offset range, missing offsets, replayed rows, time range."""
+    """Per topic partition: records, offset range, missing offsets, replayed rows, time range.
+
+    Distinct offsets are counted exactly with offset bitmaps: each task
+    builds one bitmap per (topic, partition, block of 32,768 offsets), so the
+    shuffle carries a few kilobytes per block instead of a row per offset.
+    """
     sess.prepare(spark)
-    log = topic_log(spark, tables_dir)
-    per_offset = log.groupBy("topic", "partition", "offset").agg(
-        F.count(F.lit(1)).alias("_rows"), F.min("timestamp").alias("_t0"),
-        F.max("timestamp").alias("_t1"))
-    g = per_offset.groupBy("topic", "partition").agg(
-        F.count(F.lit(1)).alias("records"), F.min("offset").alias("first_offset"),
-        F.max("offset").alias("last_offset"), F.sum("_rows").alias("_rows"),
+    log = topic_log(spark, tables_dir).select("topic", "partition", "offset", "timestamp")
+    blocks = log.groupBy("topic", "partition", F.bitmap_bucket_number("offset").alias("_block")
+                         ).agg(F.bitmap_construct_agg(F.bitmap_bit_position("offset")).alias("_seen"),
+                               F.count(F.lit(1)).alias("_rows"),
+                               F.min("offset").alias("_first"), F.max("offset").alias("_last"),
+                               F.min("timestamp").alias("_t0"), F.max("timestamp").alias("_t1"))
+    g = blocks.groupBy("topic", "partition").agg(
+        F.sum(F.bitmap_count("_seen")).alias("records"), F.min("_first").alias("first_offset"),
+        F.max("_last").alias("last_offset"), F.sum("_rows").alias("_rows"),
         F.min("_t0").alias("first_time"), F.max("_t1").alias("last_time"))
     return g.select("topic", "partition", "records", "first_offset", "last_offset",
                     (F.col("last_offset") - F.col("first_offset") + 1 - F.col("records")).alias(

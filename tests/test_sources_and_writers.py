@@ -81,3 +81,25 @@ def test_window_report_entry_point(spark, sf0001, tmp_path):
     assert sorted(lines) == sorted(expected)
     late = spark.read.parquet(f"{out}/_late").count()
     assert late == timed_lines.late_line_audit(spark, sf0001).count()
+
+
+def test_partition_report_counts_offsets_across_bitmap_blocks(spark, tmp_path):
+    import datetime as dt
+
+    import pyarrow as pa
+
+    # a made-up log: offsets around bitmap block edges, with replays and a gap
+    offsets = [0, 1, 1, 32767, 32768, 32768, 32769, 65536, 70000]
+    t0 = dt.datetime(2025, 3, 3, 8, 0, 0)
+    table = pa.table({
+        "key": pa.array([None] * len(offsets), pa.binary()),
+        "value": pa.array([b"x"] * len(offsets), pa.binary()),
+        "topic": ["t"] * len(offsets), "partition": pa.array([0] * len(offsets), pa.int32()),
+        "offset": pa.array(offsets, pa.int64()),
+        "timestamp": pa.array([t0 + dt.timedelta(seconds=i) for i in range(len(offsets))],
+                              pa.timestamp("us", tz="UTC")),
+        "timestampType": pa.array([0] * len(offsets), pa.int32())})
+    pq.write_table(table, str(tmp_path / "student_log.parquet"))
+    r = students.topic_partition_report(spark, str(tmp_path)).collect()[0]
+    assert (r["records"], r["first_offset"], r["last_offset"]) == (7, 0, 70000)
+    assert r["replayed"] == 2 and r["missing"] == 70001 - 7
