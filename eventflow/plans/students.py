@@ -52,15 +52,19 @@ def decode_records(records: DataFrame) -> DataFrame:
 
 
 def student_records(spark: SparkSession, tables_dir: str,
-                    topics: tuple[str, ...] = (STUDENTS,)) -> DataFrame:
-    """Decoded records of ``topics``, one per position, with ``status``."""
+                    topics: tuple[str, ...] = (STUDENTS,), replays: bool = False) -> DataFrame:
+    """Decoded records of ``topics`` with ``status``, one per position.
+
+    ``replays=True`` skips removing consumer replays (a shuffle by position)
+    for callers whose result a whole-row copy cannot change, such as maxima.
+    """
     log = select_topics(topic_log(spark, tables_dir), topics=list(topics))
-    return decode_records(drop_replays(log))
+    return decode_records(log if replays else drop_replays(log))
 
 
-def decoded_students(spark: SparkSession, tables_dir: str) -> DataFrame:
+def decoded_students(spark: SparkSession, tables_dir: str, replays: bool = False) -> DataFrame:
     """Valid student records of the main topic (``DECODED_COLUMNS``)."""
-    recs = student_records(spark, tables_dir)
+    recs = student_records(spark, tables_dir, replays=replays)
     return recs.where(is_decoded(F.col("status"))).select(*DECODED_COLUMNS, "record_time")
 
 
@@ -109,11 +113,14 @@ def student_log_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     are all kept.
     """
     sess.prepare(spark)
-    log = drop_replays(select_topics(topic_log(spark, tables_dir), topics=[STUDENTS, RETRIES]))
+    log = select_topics(topic_log(spark, tables_dir), topics=[STUDENTS, RETRIES])
     log = log.select("topic", "partition", "offset", "timestamp", "value")
+    # Replays are whole-row copies, so they fall into the same (topic, value)
+    # group as their original and the minimum picks one: a single shuffle,
+    # partially aggregated, handles replays and retries together.
     valued = first_copies(log.where(F.col("value").isNotNull()), ["topic", "value"],
                           ["partition", "offset"], ["timestamp"])
-    empty = log.where(F.col("value").isNull())
+    empty = drop_replays(log.where(F.col("value").isNull()))
     cols = ["topic", "partition", "offset", "timestamp", "value"]
     return valued.select(*cols).unionByName(empty.select(*cols))
 
@@ -137,9 +144,13 @@ def merge_students(table: DataFrame, updates: DataFrame) -> DataFrame:
 
 
 def student_latest_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """A table of each student's latest record."""
+    """A table of each student's latest record.
+
+    The latest record is a maximum, which a replayed copy cannot change, so
+    replays are not removed first: one partially aggregated shuffle by name.
+    """
     sess.prepare(spark)
-    recs = decoded_students(spark, tables_dir).where(
+    recs = decoded_students(spark, tables_dir, replays=True).where(
         F.col("name").isNotNull() & F.col("timestamp").isNotNull())
     return latest_students(recs)
 
