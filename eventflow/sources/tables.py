@@ -7,8 +7,6 @@ the Parquet scan.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -31,15 +29,15 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str,
     the stream never infers it.
     """
     path = table_path(tables_dir, name)
-    schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
+    batch = spark.read.parquet(path)
+    reader = spark.readStream.schema(batch.schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if path.startswith("file:") or "://" not in path:
-        local = path[len("file:"):] if path.startswith("file:") else path
-        if os.path.isfile(local):
-            return reader.option("pathGlobFilter", os.path.basename(local)).parquet(
-                os.path.dirname(local))
+    files = batch.inputFiles()
+    base = path.rstrip("/").rsplit("/", 1)
+    if len(files) == 1 and files[0].rstrip("/").endswith("/" + base[-1]):
+        # the table is one file: stream its folder, keeping only that file
+        return reader.option("pathGlobFilter", base[-1]).parquet(base[0] or "/")
     return reader.parquet(path)
 
 
