@@ -8,6 +8,7 @@ broadcast once it has measured the real size of a side.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -71,12 +72,16 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
     Stream checkpoints, stream outputs and lineage cuts go below it so that
-    they survive the loss of any executor.  Raises when the session names no
-    such folder: a machine-local fallback would break on a cluster.
+    they survive the loss of any executor.  On a cluster the session must
+    name one (``spark.checkpoint.dir``); a machine-local fallback would break
+    there.  Only a local-mode session, where one machine runs everything,
+    gets a fresh temporary folder when none is named.
     """
-    path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        path = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    path = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not path and sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="eventflow-"))
+        path = sc.getCheckpointDir()
     if not path:
         raise RuntimeError(
             "set spark.checkpoint.dir (or SparkContext.setCheckpointDir) to a shared folder")
