@@ -76,3 +76,18 @@ def test_ordered_scans_read_and_shuffle_their_input_once(spark, sf0001, job):
     scans = [line.split("Location:")[1].split("]")[0] for line in final.splitlines()
              if "FileScan" in line and "Location:" in line]
     assert scans and len(scans) == len(set(scans))
+
+
+ALL_BATCH_JOBS = BATCH_JOBS + [
+    kiosks.closed_kiosk_sessions, tallies.tally_running_grand_total,
+    timed_lines.line_watermark_trace, feeds.dual_feed_sliding_sums]
+
+
+@pytest.mark.parametrize("job", ALL_BATCH_JOBS, ids=[j.__name__ for j in ALL_BATCH_JOBS])
+def test_single_partition_exchanges_only_move_aggregates(spark, sf0001, job):
+    # anything funnelled into one partition is already reduced to a small table
+    lines = simple_plan_of(job(spark, sf0001)).splitlines()
+    for i, line in enumerate(lines):
+        if "Exchange SinglePartition" in line:
+            below = " ".join(lines[i + 1:i + 3])
+            assert "Aggregate" in below, below
