@@ -112,7 +112,7 @@ def test_publish_round_trip(spark, sf001):
     joined = pub.join(dec, (pub["source_partition"] == dec["partition"])
                       & (pub["source_offset"] == dec["offset"]))
     assert joined.count() == dec.count() == pub.count()
-    for r in joined.limit(2000).collect():
+    for r in joined.collect():
         fields = {k: r[k] for k in ("name", "timestamp", "sex", "age") if r[k] is not None}
         assert json.loads(bytes(r["value"]).decode("utf-8")) == fields
         assert r["topic"] == "students.out" and r["key"] is None
