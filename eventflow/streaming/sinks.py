@@ -116,3 +116,56 @@ def rolling_totals_sink(totals_table: str, emit: Callable[[DataFrame, int], None
         finally:
             rows.unpersist()
     return apply
+
+
+def running_average_sink(state_table: str, emit: Callable[[DataFrame, int], None],
+                         key: str = "key", order: str = "seq", value: str = "v",
+                         min_rows: int = 2) -> Callable[[DataFrame, int], None]:
+    """Per-key never-reset count and sum across batches, without per-key Python.
+
+    The alternative to keyed state for streams where one key may hold a large
+    share of the rows: within a batch the running count and sum come from the
+    bucketed prefix scan, which spreads a hot key over many tasks; each key's
+    count, sum and last position are kept in ``state_table`` and added as
+    carries.  Rows equal in ``order`` are copies and count once, also across
+    batches (rows at or before a key's last position are skipped).  Rows from
+    the ``min_rows``-th of a key on are handed to ``emit`` as
+    ``order, key, n, avg`` (``avg`` truncated toward zero).  The trade-off:
+    each batch reads the state table, while keyed state reads only the keys
+    present in the batch.
+    """
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        rows = batch.where(F.col(value).isNotNull()).select(order, key, value)
+        previous = version_before(spark, state_table, batch_id)
+        if previous is None:
+            key_type = rows.schema[key].dataType.simpleString()
+            previous = spark.createDataFrame(
+                [], f"`{key}` {key_type}, n bigint, total bigint, last bigint")
+        base = previous.select(key, F.col("n").alias("_n0"), F.col("total").alias("_s0"),
+                               F.col("last").alias("_last"))
+        fresh = (lookup(rows, base, key, "left")
+                 .where(F.col("_last").isNull() | (F.col(order) > F.col("_last")))
+                 .select(order, key, value, "_n0", "_s0")).persist()
+        try:
+            width = bucket_width(fresh, order, DEFAULT_ROWS_PER_BUCKET)
+            scanned = running(fresh, [order], [Scan("_n", "count"), Scan("_s", "sum", value)],
+                              keys=[key], width=width, drop_copies=True)
+            n = F.col("_n") + F.coalesce(F.col("_n0"), F.lit(0))
+            total = F.col("_s") + F.coalesce(F.col("_s0"), F.lit(0))
+            totals = scanned.select(order, key, n.alias("n"), total.alias("_total")).persist()
+            try:
+                emit(totals.where(F.col("n") >= min_rows).select(
+                    order, key, "n", F.expr("_total div n").alias("avg")), batch_id)
+                latest = totals.groupBy(key).agg(
+                    F.max_by(F.struct("n", "_total", order), F.col(order)).alias("_l"))
+                updated = latest.select(key, F.col("_l.n").alias("n"),
+                                        F.col("_l._total").alias("total"),
+                                        F.col(f"_l.{order}").alias("last"))
+                kept = previous.join(updated.select(key), key, "left_anti")
+                write_version(kept.unionByName(updated), state_table, batch_id)
+            finally:
+                totals.unpersist()
+        finally:
+            fresh.unpersist()
+    return apply

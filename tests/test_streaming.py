@@ -186,3 +186,15 @@ def test_rolling_totals_sink_continues_across_batches(spark, request, tables, tm
     got = spark.read.parquet(f"{out}/totals").select("seq", "category", "key_total",
                                                      "grand_total")
     assert rows_of(got) == rows_of(categories.category_rolling_totals(spark, sf001))
+
+
+@pytest.mark.parametrize("tables", ["sf001", "odd"])
+def test_running_average_sink_equals_batch(spark, request, tables, tmp_path):
+    folder = request.getfixturevalue(tables)
+    out = str(tmp_path / "emitted")
+    emit = jobs.idempotent_batch_sink(out, lambda results: {"avg": results})
+    sink = sinks.running_average_sink(str(tmp_path / "state"), emit)
+    run_in_two_parts(spark, tmp_path, f"{folder}/tallies.parquet", ["seq"], lambda t: t,
+                     foreach_batch=sink)
+    got = spark.read.parquet(f"{out}/avg").select("seq", "key", "n", "avg")
+    assert rows_of(got) == rows_of(tallies.keyed_running_average(spark, folder))
