@@ -28,6 +28,8 @@ def _missing(e: Exception) -> bool:
 
 def version_before(spark: SparkSession, table: str, batch_id: int) -> DataFrame | None:
     """The newest version of ``table`` written before batch ``batch_id`` (None if none)."""
+    if batch_id <= 0:
+        return None
     try:
         df = spark.read.parquet(table)
     except Exception as e:  # no version written yet
