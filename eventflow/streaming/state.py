@@ -39,31 +39,43 @@ def truncating_div(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.where((a < 0) ^ (b < 0), -q, q)
 
 
-def _new_rows(batches: Iterator[pd.DataFrame], order: str, last) -> pd.DataFrame:
+def _new_rows(batches: Iterator[pd.DataFrame], order: str, last,
+              columns: tuple[str, ...]) -> dict[str, np.ndarray] | None:
+    """The key's new rows as NumPy arrays, sorted by ``order``, copies and seen rows removed.
+
+    Works on plain arrays: for the many small groups of a batch, pandas
+    per-call overhead would dominate.
+    """
     frames = [b for b in batches if len(b)]
     if not frames:
-        return pd.DataFrame()
-    pdf = pd.concat(frames, ignore_index=True).sort_values(order, kind="stable")
-    pdf = pdf.drop_duplicates(order, keep="first")
+        return None
+    pdf = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+    cols = {c: pdf[c].to_numpy() for c in columns}
+    idx = np.argsort(cols[order], kind="stable")
+    o = cols[order][idx]
+    keep = np.ones(len(o), dtype=bool)
+    keep[1:] = o[1:] != o[:-1]
     if last is not None:
-        pdf = pdf[pdf[order] > last]
-    return pdf
+        keep &= o > last
+    if not keep.any():
+        return None
+    idx = idx[keep]
+    return {c: a[idx] for c, a in cols.items()}
 
 
 def running_average(key, batches, state):
     """Never-reset count and sum per key; emit the truncated average from the 2nd row on."""
     n0, total0, last = state.get if state.exists else (0, 0, None)
-    pdf = _new_rows(batches, "seq", last)
-    pdf = pdf[pdf["v"].notna()] if len(pdf) else pdf
-    if not len(pdf):
+    rows = _new_rows(batches, "seq", last, ("seq", "v"))
+    if rows is None:
         return
-    v = pdf["v"].to_numpy(dtype=np.int64)
+    v = rows["v"].astype(np.int64)
     n = n0 + np.arange(1, len(v) + 1, dtype=np.int64)
     total = total0 + np.cumsum(v)
     keep = n >= 2
-    state.update((int(n[-1]), int(total[-1]), int(pdf["seq"].iloc[-1])))
+    state.update((int(n[-1]), int(total[-1]), int(rows["seq"][-1])))
     if keep.any():
-        yield pd.DataFrame({"seq": pdf["seq"].to_numpy()[keep], "key": key[0],
+        yield pd.DataFrame({"seq": rows["seq"][keep], "key": key[0],
                             "n": n[keep], "avg": truncating_div(total[keep], n[keep])})
 
 
@@ -71,12 +83,11 @@ def count_windows(size: int):
     """State function summing each key's consecutive windows of ``size`` rows."""
     def apply(key, batches, state):
         rows0, partial0, windows0, last = state.get if state.exists else (0, 0, 0, None)
-        pdf = _new_rows(batches, "seq", last)
-        pdf = pdf[pdf["v"].notna()] if len(pdf) else pdf
-        if not len(pdf):
+        rows = _new_rows(batches, "seq", last, ("seq", "v"))
+        if rows is None:
             return
-        v = pdf["v"].to_numpy(dtype=np.int64)
-        seq = pdf["seq"].to_numpy(dtype=np.int64)
+        v = rows["v"].astype(np.int64)
+        seq = rows["seq"].astype(np.int64)
         pos = rows0 + np.arange(1, len(v) + 1, dtype=np.int64)  # position in the open run
         run = (pos - 1) // size  # 0 for the run already open, then later runs
         totals = np.zeros(int(run[-1]) + 1, dtype=np.int64)
@@ -84,13 +95,12 @@ def count_windows(size: int):
         totals[0] += partial0
         ends = pos % size == 0
         done = run[ends]
-        out = pd.DataFrame({"key": key[0], "window_no": windows0 + done + 1,
-                            "last_seq": seq[ends], "total": totals[done]})
         left = int(pos[-1] % size)
         partial = int(totals[run[-1]]) if left else 0
         state.update((left, partial, int(windows0 + len(done)), int(seq[-1])))
-        if len(out):
-            yield out
+        if len(done):
+            yield pd.DataFrame({"key": key[0], "window_no": windows0 + done + 1,
+                                "last_seq": seq[ends], "total": totals[done]})
     return apply
 
 
@@ -104,41 +114,42 @@ def cumulative_window_counts(size_us: int):
         else:
             total, open_windows, last = 0, {}, None
         if not state.hasTimedOut:
-            pdf = _new_rows(batches, "seq", last)
-            if len(pdf):
-                starts = pdf["t_us"].to_numpy(dtype=np.int64)
+            rows = _new_rows(batches, "seq", last, ("seq", "t_us"))
+            if rows is not None:
+                starts = rows["t_us"].astype(np.int64)
                 starts = starts - np.mod(starts, size_us)
                 ws, counts = np.unique(starts, return_counts=True)
                 for w, c in zip(ws.tolist(), counts.tolist()):
                     open_windows[w] = open_windows.get(w, 0) + c
-                last = int(pdf["seq"].iloc[-1])
+                last = int(rows["seq"][-1])
         watermark_us = state.getCurrentWatermarkMs() * 1000
         closed = sorted(w for w in open_windows if w + size_us <= watermark_us)
-        rows = []
+        out_w, out_n, out_c = [], [], []
         for w in closed:
             n = open_windows.pop(w)
             total += n
-            rows.append((key[0], w, n, total))
+            out_w.append(w)
+            out_n.append(n)
+            out_c.append(total)
         state.update((int(total), json.dumps({str(k): v for k, v in open_windows.items()}),
                       last))
         if open_windows:
             # fire again once the watermark reaches the end of the oldest open window
             state.setTimeoutTimestamp(int((min(open_windows) + size_us) // 1000) - 1)
-        if rows:
-            yield pd.DataFrame(rows, columns=["key", "window_start_us", "n", "cumulative"])
+        if out_w:
+            yield pd.DataFrame({"key": key[0], "window_start_us": out_w, "n": out_n,
+                                "cumulative": out_c})
     return apply
 
 
 def clamp_to_running_max(key, batches, state):
     """Replace each row's ``ms`` by the partition's running maximum, in offset order."""
     max0, last = state.get if state.exists else (None, None)
-    pdf = _new_rows(batches, "offset", last)
-    if not len(pdf):
+    rows = _new_rows(batches, "offset", last, ("partition", "offset", "sex", "timestamp"))
+    if rows is None:
         return
-    ms = pdf["timestamp"].to_numpy(dtype=np.int64)
-    clamped = np.maximum.accumulate(ms)
+    clamped = np.maximum.accumulate(rows["timestamp"].astype(np.int64))
     if max0 is not None:
         clamped = np.maximum(clamped, max0)
-    state.update((int(clamped[-1]), int(pdf["offset"].iloc[-1])))
-    out = pdf.assign(clamped_ms=clamped)
-    yield out
+    state.update((int(clamped[-1]), int(rows["offset"][-1])))
+    yield pd.DataFrame({**rows, "clamped_ms": clamped})
