@@ -168,3 +168,40 @@ def test_clamped_time_and_class_counts(spark):
     assert_same_rows(out, [("man", 0, "man", 1), ("man", 0, "woman", 0),
                            ("man", 5000, "man", 1), ("man", 5000, "woman", 0),
                            ("woman", 5000, "man", 0), ("woman", 5000, "woman", 1)])
+
+
+def _brute_parse(value: str, lo: int, hi: int):
+    """A line is valid when its second comma field is ASCII digits with an optional '-'."""
+    fields = value.split(",")
+    while fields and fields[-1] == "":
+        fields.pop()
+    if len(fields) < 2:
+        return None
+    second = fields[1]
+    body = second[1:] if second.startswith("-") else second
+    if not body or any(ch not in "0123456789" for ch in body):
+        return None
+    number = int(second)
+    return (fields[0], number) if lo <= number <= hi else None
+
+
+def test_line_parsing_matches_the_rule_on_random_text(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    alphabet = st.sampled_from(list("0123456789-+,. aé٣\n") + ["99999999999999999999"])
+    lines = st.lists(st.lists(alphabet, max_size=12).map("".join), min_size=1, max_size=40)
+
+    @settings(max_examples=10, deadline=None)
+    @given(lines)
+    def check(values):
+        df = spark.createDataFrame(list(enumerate(values)), "seq long, value string")
+        got_ms = {r["seq"]: (r["key"], r["ms"])
+                  for r in parse_timed_lines(df).where("valid").collect()}
+        got_v = {r["seq"]: (r["key"], r["v"])
+                 for r in parse_value_lines(df).where("valid").collect()}
+        for i, v in enumerate(values):
+            assert got_ms.get(i) == _brute_parse(v, -2**63, 2**63 - 1), repr(v)
+            assert got_v.get(i) == _brute_parse(v, -2**31, 2**31 - 1), repr(v)
+
+    check()
