@@ -136,6 +136,26 @@ def count_window_stream(tallies: DataFrame, size: int = 5) -> DataFrame:
         "append", GroupStateTimeout.NoTimeout)
 
 
+def pairwise_average_stream(tallies: DataFrame) -> DataFrame:
+    """Per key, the truncated average of each disjoint consecutive pair, state cleared on emit."""
+    rows = tallies.select("seq", "key", "v").where(F.col("v").isNotNull())
+    return rows.groupBy("key").applyInPandasWithState(
+        state.pairwise_average, state.PAIRWISE_OUTPUT, state.PAIRWISE_STATE,
+        "append", GroupStateTimeout.NoTimeout)
+
+
+def sliding_sums_stream(rows: DataFrame, size: int = 5, slide: int = 4) -> DataFrame:
+    """Unkeyed sums of the last ``size`` rows after every ``slide`` rows (``seq, v`` input).
+
+    An unkeyed count window has one state group and runs serially; the batch
+    form (``operators.sliding_count_windows``) is parallel.
+    """
+    one = rows.select(F.lit(0).alias("_all"), "seq", "v").where(F.col("v").isNotNull())
+    return one.groupBy("_all").applyInPandasWithState(
+        state.sliding_count_windows(size, slide), state.SLIDING_OUTPUT, state.SLIDING_STATE,
+        "append", GroupStateTimeout.NoTimeout)
+
+
 def cumulative_counts_stream(lines: DataFrame, size_us: int = 5_000_000) -> DataFrame:
     """Whole-line keys per arrival window with never-reset totals, windows written once closed."""
     keyed = (lines.select(F.col("value").alias("key"), "seq", "received_at",
@@ -350,6 +370,7 @@ def stream_student_class_counts(spark: SparkSession, tables_dir: str) -> DataFra
 __all__ = [
     "bounded_replay", "closed_sessions_stream", "count_window_stream",
     "cumulative_counts_stream", "decoded_student_stream", "dedup_topic_stream",
+    "pairwise_average_stream", "sliding_sums_stream",
     "even_values_stream", "idempotent_batch_sink", "publish_to_kafka", "split_decoded",
     "stream_category_rolling_totals",
     "line_window_counts_stream", "line_window_report_stream",

@@ -31,6 +31,10 @@ COUNT_WINDOW_OUTPUT = "key long, window_no long, last_seq long, total long"
 CUMULATIVE_STATE = "total long, open_windows string, last_seq long"
 CUMULATIVE_OUTPUT = "key string, window_start_us long, n long, cumulative long"
 CLAMP_STATE = "max_ms long, last_offset long"
+PAIRWISE_STATE = "pending_seq long, pending_v long, last_seq long"
+PAIRWISE_OUTPUT = "seq long, key long, avg long"
+SLIDING_STATE = "rows long, recent string, last_seq long"
+SLIDING_OUTPUT = "window_no long, first_seq long, last_seq long, total long"
 
 
 def truncating_div(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -153,3 +157,52 @@ def clamp_to_running_max(key, batches, state):
         clamped = np.maximum(clamped, max0)
     state.update((int(clamped[-1]), int(rows["offset"][-1])))
     yield pd.DataFrame({**rows, "clamped_ms": clamped})
+
+
+def pairwise_average(key, batches, state):
+    """Average of disjoint consecutive pairs per key; the state holds at most one pending row."""
+    pending_seq, pending_v, last = state.get if state.exists else (None, None, None)
+    rows = _new_rows(batches, "seq", last, ("seq", "v"))
+    if rows is None:
+        return
+    seq = rows["seq"].astype(np.int64)
+    v = rows["v"].astype(np.int64)
+    if pending_seq is not None:
+        seq = np.concatenate([[pending_seq], seq])
+        v = np.concatenate([[pending_v], v])
+    pairs = len(v) // 2
+    firsts, seconds = v[0:2 * pairs:2], v[1:2 * pairs:2]
+    if len(v) % 2:
+        state.update((int(seq[-1]), int(v[-1]), int(seq[-1])))
+    else:
+        state.update((None, None, int(seq[-1])))
+    if pairs:
+        yield pd.DataFrame({"seq": seq[1:2 * pairs:2], "key": key[0],
+                            "avg": truncating_div(firsts + seconds, np.full(pairs, 2))})
+
+
+def sliding_count_windows(size: int, slide: int):
+    """State function for an unkeyed count window of ``size`` rows after every ``slide`` rows.
+
+    All rows share one group, so this runs serially, as an unkeyed count
+    window does; the state holds the row count and the last ``size - 1``
+    rows.  The batch job computes the same windows in parallel.
+    """
+    def apply(key, batches, state):
+        seen, recent_json, last = state.get if state.exists else (0, "[]", None)
+        rows = _new_rows(batches, "seq", last, ("seq", "v"))
+        if rows is None:
+            return
+        recent = [tuple(x) for x in json.loads(recent_json)]
+        out = []
+        for s_, v_ in zip(rows["seq"].tolist(), rows["v"].tolist()):
+            seen += 1
+            recent.append((s_, v_))
+            if seen % slide == 0:
+                window = recent[-min(size, seen):]
+                out.append((seen // slide, window[0][0], s_, sum(x[1] for x in window)))
+            recent = recent[-(size - 1):] if size > 1 else []
+        state.update((seen, json.dumps(recent), int(rows["seq"][-1])))
+        if out:
+            yield pd.DataFrame(out, columns=["window_no", "first_seq", "last_seq", "total"])
+    return apply

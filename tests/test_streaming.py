@@ -15,7 +15,7 @@ import pytest
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from eventflow.plans import categories, students, tallies, value_lines
+from eventflow.plans import categories, feeds, students, tallies, value_lines
 from eventflow.sources import stream_folder
 from eventflow.streaming import jobs, runner, sinks
 
@@ -198,3 +198,22 @@ def test_running_average_sink_equals_batch(spark, request, tables, tmp_path):
                      foreach_batch=sink)
     got = spark.read.parquet(f"{out}/avg").select("seq", "key", "n", "avg")
     assert rows_of(got) == rows_of(tallies.keyed_running_average(spark, folder))
+
+
+@pytest.mark.parametrize("tables", ["sf001", "odd"])
+def test_pairwise_average_stream(spark, request, tables, tmp_path):
+    folder = request.getfixturevalue(tables)
+    out, _ = run_in_two_parts(spark, tmp_path, f"{folder}/tallies.parquet", ["seq"],
+                              jobs.pairwise_average_stream)
+    got = spark.read.parquet(out).select("seq", "key", "avg")
+    assert rows_of(got) == rows_of(tallies.pairwise_average(spark, folder))
+
+
+def test_sliding_sums_stream(spark, sf001, tmp_path):
+    def mapped(feed):
+        return feed.select("seq", F.when(F.col("feed") == "first", F.col("v") * 10 + 1)
+                           .otherwise(F.col("v") * 2 + 1).cast("bigint").alias("v"))
+    out, _ = run_in_two_parts(spark, tmp_path, f"{sf001}/dual_feed.parquet", ["seq"],
+                              lambda df: jobs.sliding_sums_stream(mapped(df)))
+    got = spark.read.parquet(out).select("window_no", "first_seq", "last_seq", "total")
+    assert rows_of(got) == rows_of(feeds.dual_feed_sliding_sums(spark, sf001))
