@@ -103,3 +103,9 @@ def test_partition_report_counts_offsets_across_bitmap_blocks(spark, tmp_path):
     r = students.topic_partition_report(spark, str(tmp_path)).collect()[0]
     assert (r["records"], r["first_offset"], r["last_offset"]) == (7, 0, 70000)
     assert r["replayed"] == 2 and r["missing"] == 70001 - 7
+
+
+def test_sequence_source_counts_from_one(spark):
+    from eventflow.sources import sequence
+
+    assert [r["v"] for r in sequence(spark, 5).orderBy("v").collect()] == [1, 2, 3, 4, 5]
