@@ -7,8 +7,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# small tables up to this many rows are broadcast; larger ones are shuffle-joined
+# small tables within both limits are broadcast; larger ones are shuffle-joined
 DEFAULT_BROADCAST_ROWS = 1_000_000
+DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
 def connect_map(first: DataFrame, second: DataFrame,
@@ -30,21 +31,26 @@ def connected_side(tagged: DataFrame, side_col: str, side: str,
 
 def lookup(df: DataFrame, small: DataFrame, on: str | Sequence[str] | Column,
            how: str = "left", max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+           max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
            materialize: bool = False) -> DataFrame:
     """Enrich ``df`` with a small table.
 
-    The small side is counted first: within ``max_broadcast_rows`` it is
-    broadcast (no shuffle of ``df``), beyond it the join is an ordinary
-    shuffle join so nothing unbounded is replicated to every executor.  With
-    ``materialize`` a small side derived from a large input (an aggregate)
-    is checkpointed to the shared checkpoint folder first, so counting it and
-    joining it do not compute it twice.
+    The small side is measured first (rows, and bytes as the length of each
+    row written as JSON): within both limits it is broadcast (no shuffle of
+    ``df``), beyond either the join is an ordinary shuffle join, so nothing
+    unbounded is replicated to every executor.  With ``materialize`` a small
+    side derived from a large input (an aggregate) is checkpointed to the
+    shared checkpoint folder first, so measuring it and joining it do not
+    compute it twice.
     """
     if materialize:
         small = small.checkpoint(eager=True)
-    rows = small.count()
-    right = F.broadcast(small) if rows <= max_broadcast_rows else small
-    return df.join(right, on, how)
+    size = small.agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sum(F.octet_length(F.to_json(F.struct(*[F.col(c) for c in small.columns])))
+              ).alias("bytes")).first()
+    fits = size["rows"] <= max_broadcast_rows and (size["bytes"] or 0) <= max_broadcast_bytes
+    return df.join(F.broadcast(small) if fits else small, on, how)
 
 
 def first_copies(df: DataFrame, keys: Sequence[str], order: Sequence[str],

@@ -91,3 +91,19 @@ def test_single_partition_exchanges_only_move_aggregates(spark, sf0001, job):
         if "Exchange SinglePartition" in line:
             below = " ".join(lines[i + 1:i + 3])
             assert "Aggregate" in below, below
+
+
+def test_lookup_falls_back_to_a_shuffle_join_beyond_its_limits(spark, sf0001):
+    from eventflow.operators import lookup
+
+    values = spark.read.parquet(f"{sf0001}/category_values.parquet").select("seq", "category")
+    info = spark.read.parquet(f"{sf0001}/category_info.parquet")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        # only lookup's own hint can broadcast now
+        assert "BroadcastHashJoin" in simple_plan_of(lookup(values, info, "category"))
+        too_big = simple_plan_of(lookup(values, info, "category", max_broadcast_bytes=1))
+        assert "BroadcastHashJoin" not in too_big and "SortMergeJoin" in too_big
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
