@@ -61,8 +61,12 @@ def sessions(df: DataFrame, keys: Sequence[str], time_col: str, gap: timedelta,
     size_us = max(_micros(bucket), 2 * gap_us)
     t = F.col(time_col)
 
+    # The explicit not-null filter on the bucket keeps both branches below the
+    # first-level shuffle identical (otherwise Catalyst infers it for one
+    # branch only), so Spark runs that shuffle once and reuses it.
     level1 = (df.where(t.isNotNull())
                 .withColumn("_b", F.floor(F.unix_micros(t) / F.lit(size_us)).cast("bigint"))
+                .where(F.col("_b").isNotNull())
                 .groupBy(*keys, "_b", F.session_window(t, _interval(gap)).alias("_sw"))
                 .agg(F.min(t).alias("_first"), F.max(t).alias("_last"),
                      F.count(F.lit(1)).alias("n"),
@@ -74,7 +78,7 @@ def sessions(df: DataFrame, keys: Sequence[str], time_col: str, gap: timedelta,
     edge = (first_us < lo + F.lit(gap_us)) | (last_us >= lo + F.lit(size_us - gap_us))
     flagged = level1.withColumn("_edge", edge)
 
-    interior = flagged.where(~F.col("_edge"))
+    interior = flagged.where(~F.coalesce(F.col("_edge"), F.lit(True)))
     order = Window.partitionBy(*keys).orderBy("_first").rowsBetween(Window.unboundedPreceding, -1)
     upto = Window.partitionBy(*keys).orderBy("_first").rowsBetween(Window.unboundedPreceding, 0)
     merged = (flagged.where(F.col("_edge"))

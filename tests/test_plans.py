@@ -54,7 +54,8 @@ def test_lookup_is_broadcast(spark, sf0001):
 
 SCAN_JOBS = [tallies.keyed_running_average, tallies.tally_count_windows,
              timed_lines.line_window_report, timed_lines.watermark_delay_search,
-             categories.category_rolling_totals, students.student_clamped_times]
+             categories.category_rolling_totals, students.student_clamped_times,
+             kiosks.session_burst_sums, value_lines.value_line_arrival_sessions]
 
 
 def simple_plan_of(df) -> str:
