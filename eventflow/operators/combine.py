@@ -23,6 +23,21 @@ def connect_map(first: DataFrame, second: DataFrame,
     return on_first(first).unionByName(on_second(second))
 
 
+def connect_tagged(tagged: DataFrame, side_col: str, functions: dict[str, Column],
+                   name: str) -> DataFrame:
+    """Merge feeds stored in one table, each row through its own feed's function.
+
+    The single-table form of :func:`connect_map`: one scan and one projection
+    (a ``CASE`` on ``side_col``) instead of one filtered scan per feed, which
+    would read interleaved feeds twice.  Rows of other sides get null.
+    """
+    expr = None
+    for side, fn in functions.items():
+        cond = F.col(side_col) == side
+        expr = F.when(cond, fn) if expr is None else expr.when(cond, fn)
+    return tagged.withColumn(name, expr)
+
+
 def connected_side(tagged: DataFrame, side_col: str, side: str,
                    transform: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Take one side of merged feeds (rows where ``side_col == side``) and transform it alone."""

@@ -11,17 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import session as sess
-from ..operators import connect_map, connected_side, sliding_count_windows
+from ..operators import connect_tagged, connected_side, sliding_count_windows
 from ..sources import read_table
 
 WINDOW_ROWS, SLIDE_ROWS = 5, 4
 
 
-def feed(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """One feed; the predicate on ``feed`` reaches the Parquet scan."""
-    return read_table(spark, tables_dir, "dual_feed").where(F.col("feed") == name)
-
-
 def _scaled(factor: int, plus: int = 0):
     def apply(df: DataFrame) -> DataFrame:
         return df.select("seq", "feed", "pos",
@@ -29,11 +24,21 @@ def _scaled(factor: int, plus: int = 0):
     return apply
 
 
+def _mapped(v_first: int, v_second: int, plus: int = 0) -> dict:
+    v = F.col("v").cast("bigint")
+    return {"first": v * v_first + plus, "second": v * v_second + plus}
+
+
 def merged_feed_values(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Both feeds merged, ``first`` times 10 and ``second`` times 2, duplicates kept."""
+    """Both feeds merged, ``first`` times 10 and ``second`` times 2, duplicates kept.
+
+    Both feeds live in one table, so they are merged in a single scan, each
+    row through its own feed's function.
+    """
     sess.prepare(spark)
-    return connect_map(feed(spark, tables_dir, "first"), feed(spark, tables_dir, "second"),
-                       _scaled(10), _scaled(2))
+    rows = read_table(spark, tables_dir, "dual_feed").select("seq", "feed", "pos", "v")
+    return connect_tagged(rows, "feed", _mapped(10, 2), "mapped").select(
+        "seq", "feed", "pos", "mapped")
 
 
 def second_feed_values(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -47,9 +52,9 @@ def second_feed_values(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dual_feed_sliding_sums(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merged feeds (``v*10+1`` and ``v*2+1``), summed over the last 5 rows after every 4th."""
     sess.prepare(spark)
-    merged = connect_map(feed(spark, tables_dir, "first"), feed(spark, tables_dir, "second"),
-                         _scaled(10, 1), _scaled(2, 1)).where(F.col("mapped").isNotNull()
-                                                              ).select("seq", "mapped")
+    rows = read_table(spark, tables_dir, "dual_feed").select("seq", "feed", "v")
+    merged = (connect_tagged(rows, "feed", _mapped(10, 2, 1), "mapped")
+              .where(F.col("mapped").isNotNull()).select("seq", "mapped"))
     w = sliding_count_windows(merged, ["seq"], WINDOW_ROWS, SLIDE_ROWS,
                               F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"),
                               F.sum("mapped").alias("total"))

@@ -115,14 +115,14 @@ def student_log_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     sess.prepare(spark)
     log = select_topics(topic_log(spark, tables_dir), topics=[STUDENTS, RETRIES])
     log = log.select("topic", "partition", "offset", "timestamp", "value")
-    # Replays are whole-row copies, so they fall into the same (topic, value)
-    # group as their original and the minimum picks one: a single shuffle,
-    # partially aggregated, handles replays and retries together.
-    valued = first_copies(log.where(F.col("value").isNotNull()), ["topic", "value"],
-                          ["partition", "offset"], ["timestamp"])
-    empty = drop_replays(log.where(F.col("value").isNull()))
-    cols = ["topic", "partition", "offset", "timestamp", "value"]
-    return valued.select(*cols).unionByName(empty.select(*cols))
+    # One scan and one partially aggregated shuffle: records with a payload
+    # group by (topic, payload), so retries and replays (whole-row copies)
+    # meet their original and the smallest position wins; a record without a
+    # payload is grouped by its own position, so only its replays merge.
+    alone = F.when(F.col("value").isNull(), F.struct("partition", "offset")).alias("_alone")
+    kept = first_copies(log.withColumn("_alone", alone), ["topic", "value", "_alone"],
+                        ["partition", "offset"], ["timestamp"])
+    return kept.select("topic", "partition", "offset", "timestamp", "value")
 
 
 def latest_students(records: DataFrame) -> DataFrame:
