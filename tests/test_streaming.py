@@ -217,3 +217,15 @@ def test_sliding_sums_stream(spark, sf001, tmp_path):
                               lambda df: jobs.sliding_sums_stream(mapped(df)))
     got = spark.read.parquet(out).select("window_no", "first_seq", "last_seq", "total")
     assert rows_of(got) == rows_of(feeds.dual_feed_sliding_sums(spark, sf001))
+
+
+def test_bounded_topic_dedup_stream(spark, sf001, tmp_path):
+    # the bounded form assumes records arrive roughly in record-time order
+    out, _ = run_in_two_parts(spark, tmp_path, f"{sf001}/student_log.parquet",
+                              ["timestamp", "topic", "partition", "offset"],
+                              lambda log: jobs.dedup_topic_stream(log, within="1 hour"))
+    got = spark.read.parquet(out).select("topic", "partition", "offset")
+    log = spark.read.parquet(f"{sf001}/student_log.parquet")
+    expected = log.select("topic", "partition", "offset").distinct()
+    assert got.count() == expected.count()
+    assert rows_of(got) == rows_of(expected)
