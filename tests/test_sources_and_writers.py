@@ -23,6 +23,7 @@ def test_read_lines_splits_on_newline_only(spark, tmp_path):
 
 
 def _log(spark):
+    # a made-up topic log: a replayed record, a null payload and look-alike topics
     rows = [("campus.students", 0, 1, b"a"), ("campus.students", 0, 1, b"a"),
             ("campus.students", 1, 5, None), ("campus.students.retry", 0, 2, b"b"),
             ("campus.studentsX", 0, 1, b"c"), ("campus.audit", 0, 9, b"login x")]
