@@ -19,6 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventflow.operators.combine import lookup
 from eventflow.session import run_dir
 
 from .texts import without
@@ -233,6 +234,7 @@ def pack(pieces: DataFrame, length: str, capacity: int) -> DataFrame:
     earlier = (Window.partitionBy("_pack_length").orderBy("_pack_part")
                .rowsBetween(Window.unboundedPreceding, -1))
     base = per_part.select("_pack_length", "_pack_part", F.coalesce(F.sum("_pack_n").over(earlier), F.lit(0)).alias("_pack_base"))
-    ranked = (stored.withColumn("_pack_part", F.col("_pack_at.part")).join(base, ["_pack_length", "_pack_part"])
+    ranked = (lookup(stored.withColumn("_pack_part", F.col("_pack_at.part")), base, ["_pack_length", "_pack_part"],
+                     "inner", materialize=True)
               .withColumn("_pack_to", place("_pack_length", F.col("_pack_base") + F.col("_pack_at.rank"))))
     return ranked.select(*kept.columns, "_pack_to.sequence_id", "_pack_to.offset")

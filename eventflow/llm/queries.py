@@ -16,7 +16,10 @@ from pyspark.sql import functions as F
 from eventflow.session import run_dir
 from eventflow.sources import read_table
 
-from . import byte_bpe, packing, secret_scan, token_files, word_tokens
+from . import (
+    byte_bpe, chat_format, line_dedup, packing, quality_rules, secret_scan, simhash, token_files, toxicity, vector_dedup,
+    word_tokens,
+)
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -71,3 +74,71 @@ def document_token_files(spark: SparkSession, tables_dir: str, tokenizers: str |
     return token_files.read_token_files(spark, folder).select(
         F.col("key").alias("doc_id"), "start", F.expr("octet_length(ids) div 4").alias("n_tokens"),
         F.crc32("ids").alias("ids_crc32"))
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str, threshold: float = 0.7) -> DataFrame:
+    """A toxicity score for every document, learnt from two thirds of the labels.
+
+    Documents whose CRC-32 of the id leaves 1 when divided by 3 are held out:
+    their labels are never read, so they measure the model.
+    """
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, tables_dir, "labels").where(~held_out)
+    model = toxicity.train(documents, labels, "doc_id", "text", "toxic")
+    scored = documents.select("doc_id", held_out.alias("held_out"),
+                              toxicity.toxicity_score(spark, "text", model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's SimHash over three-word shingles and its group of documents within 3 bits."""
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = simhash.near_duplicates(documents, "doc_id", "text", shingle=3, distance=3)
+    return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"),
+                        "component_id")
+
+
+def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding's links to others of its label with a cosine of 0.98 or more, and its group."""
+    vectors = read_table(spark, tables_dir, "embeddings").select("vec_id", "embedding", "label")
+    return vector_dedup.near_vectors(vectors, "vec_id", "embedding", "label", 0.98).drop("embedding", "label")
+
+
+def formatted_conversations(log: DataFrame) -> DataFrame:
+    """Digests of all conversations of an event log, read back from their rendered text and loss mask."""
+    rendered = chat_format.render(chat_format.fold_events(log)).withColumns({
+        "turns": chat_format.read_turns("formatted"),
+        "loss": chat_format.read_loss_text("formatted", "loss_spans")})
+    lines = F.transform("turns", lambda t: F.concat(t.role, F.lit("\n"), t.text, F.lit("\n")))
+    return rendered.select(F.col("conversation").alias("conv_id"), F.size("turns").cast("long").alias("n_turns"),
+                           F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+                           F.length("loss").cast("long").alias("loss_chars"),
+                           F.sha2(F.col("loss"), 256).alias("loss_sha256"),
+                           F.length("formatted").cast("long").alias("formatted_chars"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts over every document and whether it is kept.
+
+    Very short and very repetitive documents fail outright.  The others are
+    judged by rules whose cutoffs come from the labelled documents of the same
+    language.
+    """
+    language = F.coalesce("lang", F.lit("")).alias("lang")
+    path = f"{run_dir(spark, 'quality')}/counts"
+    quality_rules.text_counts(read_table(spark, tables_dir, "documents").select("doc_id", language, "text"),
+                              "text").write.parquet(path)
+    counted = spark.read.parquet(path)
+    failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
+    labels = read_table(spark, tables_dir, "labels").select("doc_id", "quality")
+    cutoffs = quality_rules.choose_cutoffs(counted.where(~failed).join(labels, "doc_id"), "lang", "quality")
+    judged = quality_rules.apply_cutoffs(counted, cutoffs, "lang")
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                         failed.alias("base_failed"), (~failed & F.col("accepted")).alias("kept"))
+
+
+def deduplicated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the lines that repeat an earlier line of the corpus, exactly or nearly."""
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return line_dedup.remove_repeated_lines(documents, "doc_id", "text")
