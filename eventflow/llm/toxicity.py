@@ -106,11 +106,16 @@ class Ftrl:
         return np.where(np.abs(z) > self.l1, (np.sign(z) * self.l1 - z) / scale, 0.0)
 
     def fit(self, rows: list[tuple[np.ndarray, int]]) -> tuple[np.ndarray, np.ndarray]:
-        """Slots and weights that are not zero, from distinct slots and a 0 or 1 for each row."""
+        """Slots and weights that are not zero, from distinct slots and a 0 or 1 for each row.
+
+        Takes the left-out slots from ``rows`` itself, to save memory.
+        """
         seen = np.zeros(SLOTS + 1, np.int32)
         for slots, _ in rows:
             seen[slots] += 1
-        rows = [(slots[seen[slots] >= self.least_rows], label) for slots, label in rows]
+        for i, (slots, label) in enumerate(rows):
+            rows[i] = slots[seen[slots] >= self.least_rows], label
+        del seen
         z, n = np.zeros(SLOTS + 1), np.zeros(SLOTS + 1)
         for _ in range(self.passes):
             for slots, label in rows:
@@ -121,9 +126,8 @@ class Ftrl:
                 rate = (np.sqrt(n[slots] + squared) - np.sqrt(n[slots])) / self.alpha
                 z[slots] += gradient - rate * weights
                 n[slots] += squared
-        weights = self.weights(z, n)
-        kept = np.flatnonzero(weights)
-        return kept, weights[kept]
+        kept = np.flatnonzero(np.abs(z) > self.l1)
+        return kept, self.weights(z[kept], n[kept])
 
 
 def train(documents: DataFrame, labels: DataFrame, key: str, text: str, label: str,
@@ -146,8 +150,11 @@ def train(documents: DataFrame, labels: DataFrame, key: str, text: str, label: s
         features, held = Features(), []
         for batch in batches:
             for text, label, order in zip(*(c.to_pylist() for c in batch.columns)):
-                held.append((order, np.append(np.unique(features.slots([text or ""])[0]), SLOTS), label))
-        slots, weights = settings.fit([row[1:] for row in sorted(held, key=lambda row: row[0])])
+                found = np.append(np.unique(features.slots([text or ""])[0]), SLOTS).astype(np.int32)
+                held.append((order, found, label))
+        held.sort(key=lambda row: row[0])
+        held[:] = [row[1:] for row in held]
+        slots, weights = settings.fit(held)
         yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(weights)], ["slot", "weight"])
 
     model = (rows.select("_text", "_label", "_order").repartition(1)

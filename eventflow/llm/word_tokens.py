@@ -67,7 +67,7 @@ def _to_bytes(ids: list[int]) -> bytes:
     return np.array(ids, dtype=ID_TYPE).tobytes()
 
 
-def text_encoder(tokenizer_json: str, remembered: int = 300_000):
+def text_encoder(tokenizer_json: str, remembered: int = 150_000):
     """A function from a text to its ids as little-endian unsigned 32-bit bytes."""
     from tokenizers import Tokenizer
 
