@@ -34,7 +34,7 @@ def split_key_number(value: Column, number_type: str = "bigint") -> tuple[Column
 
 def millis_to_timestamp(ms: Column) -> Column:
     """Epoch milliseconds as a timestamp, null where Spark cannot represent it."""
-    return F.when(F.abs(ms) <= F.lit(MAX_TIMESTAMP_MILLIS), F.timestamp_millis(ms))
+    return F.when(ms.between(-MAX_TIMESTAMP_MILLIS, MAX_TIMESTAMP_MILLIS), F.timestamp_millis(ms))
 
 
 def parse_timed_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:

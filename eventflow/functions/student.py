@@ -21,10 +21,13 @@ from .parsing import INTEGER_TEXT, millis_to_timestamp
 
 STUDENT_SCHEMA = "name string, timestamp bigint, sex string, age int"
 STUDENT_FIELDS = ["name", "timestamp", "sex", "age"]
-_PARSE_SCHEMA = "name variant, timestamp variant, sex variant, age variant, _corrupt string"
+# the payload and an end mark are parsed as one array, so that text after the payload shows
+_END = "_end"
+_PARSE_SCHEMA = ("array<struct<name: variant, timestamp: variant, sex: variant, age: variant, "
+                 f"{_END}: variant>>")
 _PARSE_OPTIONS = {
     "allowUnquotedFieldNames": "true",
-    "columnNameOfCorruptRecord": "_corrupt",
+    "allowSingleQuotes": "false",
     "mode": "PERMISSIVE",
 }
 _INTEGER_VARIANTS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
@@ -63,14 +66,15 @@ def decode_students(log: DataFrame, value_col: str = "value") -> DataFrame:
     inlining ``from_json`` once per field it inspects.
     """
     payload = F.col(value_col)
-    parsed = log.withColumn("_j", F.from_json(payload.cast("string"), _PARSE_SCHEMA,
-                                              _PARSE_OPTIONS))
+    marked = F.concat(F.lit("["), payload.cast("string"), F.lit(f',{{"{_END}":1}}]'))
+    parsed = (log.withColumn("_all", F.from_json(marked, _PARSE_SCHEMA, _PARSE_OPTIONS))
+              .withColumn("_j", F.get("_all", F.lit(0))))
     name, name_ok = _string_field(F.col("_j.name"))
     sex, sex_ok = _string_field(F.col("_j.sex"))
     ts, ts_ok = _integer_field(F.col("_j.timestamp"), "bigint")
     age, age_ok = _integer_field(F.col("_j.age"), "int")
     well_formed = (F.is_valid_utf8(payload) & F.col("_j").isNotNull()
-                   & F.col("_j._corrupt").isNull())
+                   & (F.size("_all") == 2) & F.get("_all", F.lit(1))[_END].isNotNull())
     valid = F.coalesce(well_formed & name_ok & sex_ok & ts_ok & age_ok, F.lit(False))
     checked = parsed.withColumn("_valid", valid)
     fields = F.struct(

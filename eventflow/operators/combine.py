@@ -7,6 +7,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..session import shared_dir
+
 # small tables within both limits are broadcast; larger ones are shuffle-joined
 DEFAULT_BROADCAST_ROWS = 1_000_000
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
@@ -59,6 +61,7 @@ def lookup(df: DataFrame, small: DataFrame, on: str | Sequence[str] | Column,
     compute it twice.
     """
     if materialize:
+        shared_dir(small.sparkSession)  # sets the checkpoint folder if the session has none yet
         small = small.checkpoint(eager=True)
     size = small.agg(
         F.count(F.lit(1)).alias("rows"),

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ..functions.parsing import millis_to_timestamp
 from .ordered import Scan, running
-from .windows import window_start_ms
+from .windows import window_number, window_start_ms
 
 
 def watermark_trace(df: DataFrame, order_by: Sequence[str], ms_col: str, delay_ms: int,
@@ -43,11 +43,14 @@ def mark_late(df: DataFrame, order_by: Sequence[str], ms_col: str, size_ms: int,
     out = running(df, order_by, [Scan("_before", "max", ms_col, exclusive=True)], **scan_kw)
     start = window_start_ms(F.col(ms_col), size_ms)
     before = F.greatest(F.col("_before"), F.lit(initial_ms))
+    # whole windows are compared, as the end of a window can lie beyond the bigint range
+    late = (window_number(F.col(ms_col), size_ms)
+            < window_number(before - F.lit(delay_ms) + F.lit(1), size_ms))
     return (out.withColumn("window_start_ms", start)
-               .withColumn("window_end_ms", start + F.lit(size_ms))
+               .withColumn("window_end_ms", F.try_add(start, F.lit(size_ms)))
                .withColumn("max_before_ms", before)
                .withColumn("watermark_before_ms", before - F.lit(delay_ms))
-               .withColumn("late", F.col("window_end_ms") - 1 <= F.col("watermark_before_ms"))
+               .withColumn("late", late)
                .drop("_before"))
 
 
@@ -67,12 +70,15 @@ def smallest_delay(df: DataFrame, order_by: Sequence[str], ms_col: str, size_ms:
 
     The bound is ``floor(max_drop_fraction * valid)`` rows.  Returns one row:
     ``delay_seconds, dropped, valid`` (``delay_seconds`` null when no delay in
-    range meets the bound).
+    range meets the bound; without rows delay 0 drops nothing).
     """
     marked = running(df, order_by, [Scan("_before", "max", ms_col, exclusive=True)], **scan_kw)
-    end = window_start_ms(F.col(ms_col), size_ms) + F.lit(size_ms)
     before = F.greatest(F.col("_before"), F.lit(initial_ms))
-    reach = F.floor((before - end + F.lit(1)) / F.lit(1000))
+    # far older rows have the same clamped reach; this keeps the difference within bigint
+    recent = F.greatest(F.col(ms_col), before - F.lit((max_delay_s + 1) * 1000 + 2 * size_ms))
+    end = F.try_add(window_start_ms(recent, size_ms), F.lit(size_ms))
+    reach = F.when((F.col(ms_col) > before) | end.isNull(), F.lit(-1)).otherwise(
+        F.floor((before - end + F.lit(1)) / F.lit(1000)))
     clamped = F.least(F.greatest(reach, F.lit(-1)), F.lit(max_delay_s)).cast("int")
     per_reach = marked.groupBy(clamped.alias("reach")).agg(F.count(F.lit(1)).alias("rows"))
 
@@ -94,7 +100,8 @@ def smallest_delay(df: DataFrame, order_by: Sequence[str], ms_col: str, size_ms:
         F.min_by(F.col("c"), F.when(fits, F.col("c.d"))).alias("b"),
         F.min(F.when(fits, F.col("c.d"))).alias("d"),
         F.coalesce(F.max("valid"), F.lit(0)).alias("valid"))
-    return best.select(F.col("d").cast("int").alias("delay_seconds"),
-                       F.when(F.col("d").isNotNull(), F.col("b.dropped")).cast("bigint").alias(
-                           "dropped"),
+    no_rows = F.when(F.col("valid") == 0, F.lit(0))
+    return best.select(F.coalesce("d", no_rows).cast("int").alias("delay_seconds"),
+                       F.coalesce(F.when(F.col("d").isNotNull(), F.col("b.dropped")),
+                                  no_rows).cast("bigint").alias("dropped"),
                        F.col("valid").cast("bigint").alias("valid"))

@@ -19,8 +19,17 @@ from .ordered import row_numbers, scan_size
 
 
 def window_start_ms(ms: Column, size_ms: int) -> Column:
-    """Start of the epoch-aligned window of ``size_ms`` holding ``ms`` (floor, also below 0)."""
-    return ms - F.pmod(ms, F.lit(size_ms))
+    """Start of the epoch-aligned window of ``size_ms`` holding ``ms`` (floor, also below 0).
+
+    Null for the one window that begins below the bigint range.
+    """
+    return F.try_subtract(ms, F.pmod(ms, F.lit(size_ms)))
+
+
+def window_number(ms: Column, size_ms: int) -> Column:
+    """Number of the epoch-aligned window holding ``ms``, safe over the whole bigint range."""
+    size = F.lit(size_ms)
+    return F.call_function("div", ms, size) - F.when(ms % size < 0, F.lit(1)).otherwise(F.lit(0))
 
 
 def tumbling(df: DataFrame, keys: Sequence[str], time_col: str, size: str,

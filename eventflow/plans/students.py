@@ -22,7 +22,7 @@ from .. import session as sess
 from ..functions import decode_students, encode_student, is_decoded
 from ..functions.parsing import millis_to_timestamp
 from ..operators import (Scan, count_rows, count_windows, distinct_estimate, first_copies,
-                         quantiles, running, two_class_counts)
+                         quantiles, running, two_class_counts, window_start_ms)
 from ..operators.ordered import DEFAULT_ROWS_PER_BUCKET, bucket_width
 from ..sources import read_table
 from ..sources.topics import drop_replays, from_offsets, from_time, select_topics
@@ -199,11 +199,10 @@ def student_class_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("timestamp").isNotNull() & F.col("sex").isNotNull())
     c = with_clamped_time(spark, tables_dir, recs.select("partition", "offset", "timestamp",
                                                          "sex"))
-    start = F.col("clamped_ms") - F.pmod(F.col("clamped_ms"), F.lit(CLASS_WINDOW_MS))
-    c = c.withColumn("_ws", start)
+    c = c.withColumn("_ws", window_start_ms(F.col("clamped_ms"), CLASS_WINDOW_MS))
     counted = two_class_counts(c, ["sex", "_ws"], F.col("sex") == "man", "man", "woman")
     return counted.select("sex", millis_to_timestamp(F.col("_ws")).alias("window_start"),
-                          millis_to_timestamp(F.col("_ws") + CLASS_WINDOW_MS).alias("window_end"),
+                          millis_to_timestamp(F.try_add("_ws", F.lit(CLASS_WINDOW_MS))).alias("window_end"),
                           "label", "n")
 
 

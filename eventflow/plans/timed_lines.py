@@ -18,6 +18,7 @@ from .. import session as sess
 from ..functions import parse_timed_lines as parse_lines
 from ..functions import window_report
 from ..functions.parsing import millis_to_timestamp
+from ..operators.windows import window_start_ms
 from ..operators import count_rows, mark_late, smallest_delay, watermark_trace
 from ..sources import read_table
 
@@ -147,14 +148,9 @@ def write_line_window_report(spark: SparkSession, input_path: str, output_path:
 def window_event_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each key's event times (ms) within each 3 s window, sorted ascending, repeats kept."""
     sess.prepare(spark)
-    good = parsed_lines_with_copies(spark, tables_dir)
-    start = F.col("ms") - F.pmod(F.col("ms"), F.lit(WINDOW_MS))
-    # The job lists each group's times anyway, so copies of a line (same seq)
-    # are removed inside the group, saving a shuffle by seq; equal times of
-    # different lines stay.
-    lines = F.array_distinct(F.collect_list(F.struct("ms", "seq")))
-    g = good.groupBy("key", start.alias("_start")).agg(
-        F.transform(F.array_sort(lines), lambda x: x["ms"]).alias("times"))
+    g = (parsed_lines(spark, tables_dir)
+         .groupBy("key", window_start_ms(F.col("ms"), WINDOW_MS).alias("_start"))
+         .agg(F.sort_array(F.collect_list("ms")).alias("times")))
     return g.select("key", millis_to_timestamp(F.col("_start")).alias("window_start"), "times")
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 
 def _strip_cr(value: Column) -> Column:
-    return F.regexp_replace(value, "\r$", "")
+    return F.regexp_replace(value, r"\r\z", "")
 
 
 def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:

@@ -77,10 +77,11 @@ def decoded_student_stream(log: DataFrame) -> DataFrame:
 
 def line_window_counts_stream(lines: DataFrame, size: str = "5 seconds") -> DataFrame:
     """All lines per arrival window, each window written once when the watermark passes it."""
-    w = (lines.withWatermark("received_at", "0 seconds")
-              .dropDuplicatesWithinWatermark(["seq"])
-              .groupBy(F.window("received_at", size).alias("_w"))
-              .agg(F.count(F.lit(1)).alias("n")))
+    # copies meet in a first aggregation per window: unlike a deduplication, it takes
+    # every row whose window is still open, also one stamped at the watermark
+    once = (lines.withWatermark("received_at", "0 seconds")
+                 .groupBy(F.window("received_at", size).alias("_in"), "seq").agg(F.first("seq").alias("_s")))
+    w = once.groupBy(F.window("_in", size).alias("_w")).agg(F.count(F.lit(1)).alias("n"))
     return w.select(F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"),
                     "n")
 
@@ -94,11 +95,13 @@ def line_window_report_stream(lines: DataFrame, size: str = "3 seconds",
     later.
     """
     parsed = parse_timed(lines).where("valid")
-    w = (parsed.withWatermark("event_time", delay)
-               .dropDuplicatesWithinWatermark(["seq"])
-               .groupBy("key", F.window("event_time", size).alias("_w"))
-               .agg(F.count(F.lit(1)).alias("n"), F.min("event_time").alias("first_time"),
-                    F.max("event_time").alias("last_time")))
+    # copies meet in a first aggregation per window, which takes late rows of open windows
+    once = (parsed.withWatermark("event_time", delay)
+                  .groupBy("key", F.window("event_time", size).alias("_in"), "seq")
+                  .agg(F.min("event_time").alias("_time")))
+    w = (once.groupBy("key", F.window("_in", size).alias("_w"))
+             .agg(F.count(F.lit(1)).alias("n"), F.min("_time").alias("first_time"),
+                  F.max("_time").alias("last_time")))
     out = w.select("key", F.col("_w.start").alias("window_start"),
                    F.col("_w.end").alias("window_end"), "n", "first_time", "last_time")
     return out.withColumn("report", window_report(F.col("key"), F.col("n"), F.col("first_time"),
@@ -158,9 +161,12 @@ def sliding_sums_stream(rows: DataFrame, size: int = 5, slide: int = 4) -> DataF
 
 def cumulative_counts_stream(lines: DataFrame, size_us: int = 5_000_000) -> DataFrame:
     """Whole-line keys per arrival window with never-reset totals, windows written once closed."""
-    keyed = (lines.select(F.col("value").alias("key"), "seq", "received_at",
-                          F.unix_micros("received_at").alias("t_us"))
-                  .withWatermark("received_at", "0 seconds"))
+    # Rows are late by the end of their window, not by their own time.  With a delay of
+    # one window the watermark is the start of the newest window, so open windows take all.
+    t_us = F.unix_micros("received_at")
+    closes = F.timestamp_micros(t_us - F.pmod(t_us, F.lit(size_us)) + size_us)
+    keyed = (lines.select(F.col("value").alias("key"), "seq", closes.alias("closes"), t_us.alias("t_us"))
+                  .withWatermark("closes", f"{size_us} microseconds"))
     out = keyed.groupBy("key").applyInPandasWithState(
         state.cumulative_window_counts(size_us), state.CUMULATIVE_OUTPUT, state.CUMULATIVE_STATE,
         "append", GroupStateTimeout.EventTimeTimeout)

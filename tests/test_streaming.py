@@ -229,3 +229,37 @@ def test_bounded_topic_dedup_stream(spark, sf001, tmp_path):
     expected = log.select("topic", "partition", "offset").distinct()
     assert got.count() == expected.count()
     assert rows_of(got) == rows_of(expected)
+
+
+def arriving(spark, tmp_path, batches, schema, build):
+    """Run a stream over batches that arrive one by one, with a restart between any two."""
+    inbox, out, ckpt = (str(tmp_path / name) for name in ("in", "out", "ckpt"))
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(inbox)
+        runner.run_to_end(build(stream_folder(spark, inbox, spark.read.parquet(inbox).schema)), out, ckpt)
+    return spark.read.parquet(out)
+
+
+def test_report_counts_a_late_line_of_an_open_window(spark, tmp_path):
+    """Lines made up for the test: the third is behind the watermark, but its window is still open."""
+    at = 1_741_000_000_000 // 3000 * 3000
+    lines = [(1, f"k,{at + 2000}"), (2, f"x,{at + 11_500}"), (3, f"x,{at + 11_600}"), (4, f"k,{at + 100}"),
+             (4, f"k,{at + 100}"), (5, f"x,{at + 60_000}"), (6, f"k,{at + 200}"), (7, f"x,{at + 90_000}")]
+    got = arriving(spark, tmp_path, [[row] for row in lines], "seq long, value string",
+                   jobs.line_window_report_stream)
+    assert [r["n"] for r in got.where("key = 'k'").collect()] == [2]
+
+
+@pytest.mark.parametrize("build,job", [
+    (jobs.line_window_counts_stream, value_lines.line_window_counts),
+    (jobs.cumulative_counts_stream, value_lines.line_cumulative_counts)])
+def test_restart_between_lines_of_equal_time_loses_none(spark, tmp_path, build, job):
+    """Lines made up for the test: the second and third carry the same arrival time."""
+    lines = [(i, f"2025-03-03 08:00:{s:02d}", v) for i, (s, v) in enumerate(
+        [(1, "a,1"), (3, "a,1"), (3, "a,1"), (3, "b,1"), (5, "a,1"), (12, "a,1"), (30, "c,1")])]
+    schema = "seq long, at string, value string"
+    typed = lambda df: df.select("seq", F.to_timestamp("at").alias("received_at"), "value")
+    got = arriving(spark, tmp_path, [[row] for row in lines], schema, lambda df: build(typed(df)))
+    typed(spark.createDataFrame(lines, schema)).write.parquet(f"{tmp_path}/table/value_lines.parquet")
+    closed = job(spark, f"{tmp_path}/table").where("window_end <= timestamp'2025-03-03 08:00:30'")
+    assert rows_of(got.select(*closed.columns)) == rows_of(closed)
