@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from eventflow.operators.combine import lookup
 
+from .texts import without
 from .words import let, window_hashes, words
 
 STEPS = 1000  # cutoffs are multiples of one thousandth
@@ -53,7 +54,7 @@ def text_counts(documents: DataFrame, text: str) -> DataFrame:
         F.size(w).alias("n_words"), F.length(F.array_join(w, "")).alias("word_chars"),
         repeated_words(window_hashes(w, 5), 5).alias("n_repeat_words")))
     names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_loud")
-    counted = documents.withColumn("_counts", F.array(F.struct(
+    counted = without(documents, *names, "_counts").withColumn("_counts", F.array(F.struct(
         of_words.alias("w"), only("#*$%&|<>").alias("n_symbols"), only("A-Z!").alias("n_loud"),
         let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).alias("n_dup_lines"))))
     # a generator keeps Spark from computing the counts again for each column
