@@ -93,12 +93,14 @@ def repeated_lines(documents: DataFrame, key: str, text: str) -> DataFrame:
                     "firsts")
     copies = all_lines.select("doc", "line").join(firsts, ["doc", "line"], "left_anti")
 
-    own = F.struct("doc", "line", "n", "i")
-    rows = (all_lines.join(firsts, ["doc", "line"], "left_semi")
-            .select("doc", "line", "n", F.posexplode("tokens").alias("i", "token")))
-    leaders = stored(rows.groupBy("token").agg(F.min(own).alias("lead"), F.count(F.lit(1)).alias("lines"))
-                     .where("lines > 1").select("token", "lead"), "leaders")
-    shared = stored(lookup(rows, leaders, "token", "inner"), "shared")
+    rows = stored(all_lines.join(firsts, ["doc", "line"], "left_semi")
+                  .select("doc", "line", "n", F.posexplode("tokens").alias("i", "token")), "rows")
+    # most tokens occur in one line only; counting moves nothing but the tokens themselves
+    common = stored(rows.groupBy("token").agg(F.count(F.lit(1)).alias("lines")).where("lines > 1").select("token"),
+                    "common")
+    sharing_rows = stored(lookup(rows, common, "token", "inner", max_broadcast_rows=2_000_000), "sharing_rows")
+    leaders = sharing_rows.groupBy("token").agg(F.min(F.struct("doc", "line", "n", "i")).alias("lead"))
+    shared = stored(sharing_rows.join(leaders, "token"), "shared")
 
     # full token sets, only for lines that share a rare token with another one
     sharing = stored(shared.select("doc", "line").distinct(), "sharing")
