@@ -5,13 +5,18 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # rows handed to the Python code at once; Arrow batches are cut to this size
 ROWS_AT_ONCE = 1000
 
 
+def small_batches(spark: SparkSession) -> None:
+    """Let Spark hand texts to Python in small batches, as a single text can be long."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(ROWS_AT_ONCE))
+
+
 def text_function(return_type: str, prepare: Callable[[], Callable[[list[str]], pa.Array]]):
     """A column function over texts.
 
@@ -19,6 +24,8 @@ def text_function(return_type: str, prepare: Callable[[], Callable[[list[str]],
     of texts into an Arrow array of ``return_type``.  A null text arrives as
     the empty text.
     """
+    small_batches(SparkSession.active())
+
     @F.arrow_udf(return_type)
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         work = prepare()

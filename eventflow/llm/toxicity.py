@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .texts import text_function
+from .texts import small_batches, text_function
 
 SLOTS = 1 << 22
 STRETCH = 1 << 20
@@ -105,18 +105,25 @@ class Ftrl:
         scale = (self.beta + np.sqrt(n)) / self.alpha + self.l2
         return np.where(np.abs(z) > self.l1, (np.sign(z) * self.l1 - z) / scale, 0.0)
 
-    def fit(self, rows: list[tuple[np.ndarray, int]]) -> tuple[np.ndarray, np.ndarray]:
-        """Slots and weights that are not zero, from distinct slots and a 0 or 1 for each row.
+    def fit(self, texts: list[str], labels: list[int]) -> tuple[np.ndarray, np.ndarray]:
+        """Slots and weights that are not zero, from texts and a 0 or 1 for each.
 
-        Takes the left-out slots from ``rows`` itself, to save memory.
+        Most slots occur in one text only.  They are counted first and never
+        kept, so memory holds the others alone.
         """
+        features = Features()
+        own = lambda text: np.append(np.unique(features.slots([text])[0]), SLOTS)
         seen = np.zeros(SLOTS + 1, np.int32)
-        for slots, _ in rows:
-            seen[slots] += 1
-        for i, (slots, label) in enumerate(rows):
-            rows[i] = slots[seen[slots] >= self.least_rows], label
-        del seen
-        z, n = np.zeros(SLOTS + 1), np.zeros(SLOTS + 1)
+        for text in texts:
+            seen[own(text)] += 1
+        known = np.flatnonzero(seen >= self.least_rows)
+        place = np.full(SLOTS + 1, -1, np.int32)
+        place[known] = np.arange(len(known))
+        rows = []
+        for text, label in zip(texts, labels):
+            found = place[own(text)]
+            rows.append((found[found >= 0], label))
+        z, n = np.zeros(len(known)), np.zeros(len(known))
         for _ in range(self.passes):
             for slots, label in rows:
                 weights = self.weights(z[slots], n[slots])
@@ -127,7 +134,7 @@ class Ftrl:
                 z[slots] += gradient - rate * weights
                 n[slots] += squared
         kept = np.flatnonzero(np.abs(z) > self.l1)
-        return kept, self.weights(z[kept], n[kept])
+        return known[kept], self.weights(z[kept], n[kept])
 
 
 def train(documents: DataFrame, labels: DataFrame, key: str, text: str, label: str,
@@ -139,6 +146,7 @@ def train(documents: DataFrame, labels: DataFrame, key: str, text: str, label: s
     whose document is missing do not count.  Without any rows the model is
     empty and every score one half.
     """
+    small_batches(documents.sparkSession)
     spread = F.xxhash64(F.col(key), F.lit(7))
     some = [labels.where(F.col(label) == value).select(F.col(key), F.lit(value).alias("_label"),
                                                        spread.alias("_order"))
@@ -147,14 +155,9 @@ def train(documents: DataFrame, labels: DataFrame, key: str, text: str, label: s
     rows = documents.select(key, F.col(text).alias("_text")).join(F.broadcast(chosen), key)
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        features, held = Features(), []
-        for batch in batches:
-            for text, label, order in zip(*(c.to_pylist() for c in batch.columns)):
-                found = np.append(np.unique(features.slots([text or ""])[0]), SLOTS).astype(np.int32)
-                held.append((order, found, label))
-        held.sort(key=lambda row: row[0])
-        held[:] = [row[1:] for row in held]
-        slots, weights = settings.fit(held)
+        held = sorted((order, label, text or "") for batch in batches
+                      for text, label, order in zip(*(c.to_pylist() for c in batch.columns)))
+        slots, weights = settings.fit([text for _, _, text in held], [label for _, label, _ in held])
         yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(weights)], ["slot", "weight"])
 
     model = (rows.select("_text", "_label", "_order").repartition(1)
