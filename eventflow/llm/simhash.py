@@ -5,7 +5,7 @@ half way.  So every fingerprint emits all variants within half the distance,
 and fingerprints that share a variant are linked.  For an odd ``d`` half the
 distance is not whole; fingerprints an odd number of bits apart have different
 parity, so it is enough that those with an odd number of set bits go one bit
-further.  Any two that meet at a variant, one of them within the smaller
+further, and of the bits that differ at least that many lie in the same half.  Any two that meet at a variant, one of them within the smaller
 radius, are then at most ``d`` bits apart, which is verified all the same.
 A variant has a fixed number of neighbours, so no group grows with the data.
 """
@@ -25,6 +25,7 @@ from .components import connected_components
 from .texts import text_function, without
 
 BITS = 64
+SLICES = 32
 
 
 def simhash(text: str | Column, shingle: int) -> Column:
@@ -80,28 +81,32 @@ def near_fingerprints(prints: DataFrame, distance: int) -> DataFrame:
     """
     near, far = distance // 2, distance - distance // 2
 
-    def variants(radius: int, exactly: bool) -> list[int]:
-        flips = [sum(1 << bit for bit in bits) for n in range(radius if exactly else 0, radius + 1)
-                 for bits in combinations(range(BITS), n)]
-        return np.array(flips, np.uint64)
+    def flips(bits, number: int) -> list[int]:
+        return [sum(1 << bit for bit in some) for some in combinations(bits, number)]
 
-    inner, outer = variants(near, False), variants(far, True) if far > near else np.empty(0, np.uint64)
+    inner = [f for n in range(near + 1) for f in flips(range(BITS), n)]
+    half = BITS // 2
+    outer = flips(range(half), far) + flips(range(half, BITS), far) if far > near else []
+    balls = [(np.array(inner[i::SLICES], np.uint64), np.array(outer[i::SLICES], np.uint64)) for i in range(SLICES)]
 
     def emit(batches):
         for batch in batches:
-            for start in range(0, len(batch), 200):
-                own = batch.column(0).slice(start, 200).to_numpy().view(np.uint64)
-                odd = own[np.array([int(p).bit_count() & 1 for p in own], dtype=bool)]
-                for some, flips, is_far in ((own, inner, False), (odd, outer, True)):
-                    meets = (some[:, None] ^ flips[None, :]).reshape(-1)
+            prints, which = batch.column(0).to_numpy().view(np.uint64), batch.column(1).to_numpy()
+            odd = np.bitwise_count(prints) % 2 == 1
+            for i, (inside, beyond) in enumerate(balls):
+                for some, by, is_far in ((which == i, inside, False), ((which == i) & odd, beyond, True)):
+                    meets = (prints[some][:, None] ^ by[None, :]).reshape(-1)
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(meets.view(np.int64)), pa.array(np.repeat(some, len(flips)).view(np.int64)),
+                        [pa.array(meets.view(np.int64)), pa.array(np.repeat(prints[some], len(by)).view(np.int64)),
                          pa.array(np.full(len(meets), is_far))], ["variant", "print", "far"])
 
+    # the variants of one fingerprint are made in slices, so that many near ones spread evenly over tasks
+    sliced = (_might_have_neighbours(prints, distance)
+              .select("print", F.explode(F.sequence(F.lit(0), F.lit(SLICES - 1))).alias("slice"))
+              .repartition("print", "slice"))
     group = Window.partitionBy("variant").orderBy("far", "print")
     first = F.first(F.struct("far", "print")).over(group)
-    met = (_might_have_neighbours(prints, distance)
-           .mapInArrow(emit, "variant long, print long, far boolean")
+    met = (sliced.mapInArrow(emit, "variant long, print long, far boolean")
            .select("print", first.alias("first")))
     return (met.where(~F.col("first.far") & (F.col("print") != F.col("first.print"))
                       & (F.bit_count(F.col("print").bitwiseXOR(F.col("first.print"))) <= distance))
