@@ -100,4 +100,5 @@ def token_ids(spark: SparkSession, text: str | Column, tokenizer_file: str,
         return lambda texts: pa.array([a + b for a, b in zip(map(encode, texts), repeat(end))],
                                       type=pa.binary())
 
-    return text_function("binary", prepare)(text)
+    # so marked, Spark does not run the function again for each filter on the ids
+    return text_function("binary", prepare).asNondeterministic()(text)
