@@ -27,7 +27,7 @@ from eventflow.operators.combine import lookup
 from eventflow.session import run_dir
 
 from .texts import without
-from .words import let, window_hashes, words
+from .words import let, window_hashes, windows, words
 
 SHINGLE = 5
 COUNTERS = 1 << 14
@@ -35,19 +35,21 @@ COUNTERS = 1 << 14
 SIMILAR = (4, 5)
 
 
-def _tokens(line: Column) -> Column:
-    return F.array_distinct(window_hashes(words(F.lower(line)), SHINGLE))
+def _tokens(found: str) -> Column:
+    return F.array_distinct(window_hashes(F.col(found), SHINGLE))
 
 
 def _lines(documents: DataFrame, key: str, text: str) -> DataFrame:
+    """``doc``, ``line`` and ``words`` of all lines."""
     return (documents.where(F.col(key).isNotNull())
-            .select(F.col(key).alias("doc"), F.posexplode(F.split(text, "\n")).alias("line", "text")))
+            .select(F.col(key).alias("doc"), F.posexplode(F.split(text, "\n")).alias("line", "text"))
+            .select("doc", "line", words(F.lower("text")).alias("words")))
 
 
 def _rarity(lines: DataFrame) -> Column:
     """A constant array with the size in bits of each counter's total, over the tokens of all lines."""
-    slot = F.col("token").bitwiseAND(F.lit(COUNTERS - 1)).alias("slot")
-    counts = (lines.select(F.explode(_tokens(F.col("text"))).alias("token"))
+    slot = F.xxhash64("token").bitwiseAND(F.lit(COUNTERS - 1)).alias("slot")
+    counts = (lines.select(F.explode(windows(F.col("words"), SHINGLE)).alias("token"))
               .groupBy(slot).agg(F.count(F.lit(1)).alias("n")).collect())  # at most one row a counter
     bits = ["0"] * COUNTERS
     for row in counts:
@@ -84,10 +86,9 @@ def repeated_lines(documents: DataFrame, key: str, text: str) -> DataFrame:
     prefix = lambda t: F.struct(F.size(t).alias("n"), F.slice(
         F.sort_array(F.transform(t, ranked)), 1, F.size(t) - F.ceil(F.size(t) * part / whole - 1e-9).cast("int") + 1
     ).alias("tokens"))
-    said = F.array_join(words(F.lower("text")), " ")
     all_lines = stored(lines.select(
-        "doc", "line", let(said, lambda s: F.struct(F.xxhash64(s), F.xxhash64(F.lit(1), s))).alias("said"),
-        F.inline(F.array(let(_tokens(F.col("text")), prefix)))).where("n > 0"), "lines")
+        "doc", "line", F.struct(F.xxhash64("words"), F.xxhash64(F.lit(1), "words")).alias("said"),
+        F.inline(F.array(let(_tokens("words"), prefix)))).where("n > 0"), "lines")
 
     firsts = stored(all_lines.groupBy("said").agg(F.min(F.struct("doc", "line")).alias("first")).select("first.*"),
                     "firsts")
@@ -105,7 +106,7 @@ def repeated_lines(documents: DataFrame, key: str, text: str) -> DataFrame:
     # full token sets, only for lines that share a rare token with another one
     sharing = stored(shared.select("doc", "line").distinct(), "sharing")
     sets = stored(lookup(lines, sharing, ["doc", "line"], "left_semi")
-                  .select("doc", "line", _tokens(F.col("text")).alias("tokens")), "sets")
+                  .select("doc", "line", _tokens("words").alias("tokens")), "sets")
 
     def matching(pairs: DataFrame) -> DataFrame:
         """Lines of ``pairs`` that match the earlier line beside them."""
