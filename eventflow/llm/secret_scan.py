@@ -113,14 +113,18 @@ def guess_cost(value: str, rank: dict[str, int]) -> float:
 
 
 def scan(text: str, rank: dict[str, int], least_cost: float) -> list[tuple[str, int, int]]:
-    """All spans ``(kind, start, end)`` of one text, by start and then kind as listed."""
+    """All spans ``(kind, start, end)`` of one text, by start and then kind as listed.
+
+    Spans may overlap: a known form can end within a value that goes on.
+    """
     found = [(m.start(), i, m.end()) for i, (form, group, least) in enumerate(FORMS.values())
              for m in form.finditer(text) if len(m[group]) >= least]
     for context in CONTEXTS:
         for m in context.finditer(text):
             value = m[1].rstrip(".,;:!?)")
-            start, end = m.start(1), m.start(1) + len(value)
-            if (len(value) > 5 and all(end <= a or start >= b for a, _, b in found)
+            # a last "!" or "?" may belong to the value: it is covered, but not measured
+            start, end = m.start(1), m.start(1) + len(m[1].rstrip(".,;:)"))
+            if (len(value) > 5 and not any(a <= start and end <= b for a, _, b in found)
                     and guess_cost(value, rank) >= least_cost):
                 found.append((start, len(FORMS), end))
     kinds = [*FORMS, GUESS]

@@ -38,6 +38,12 @@ def test_secret_kinds(spark, text, kinds):  # credentials made up for the test
     assert [s.kind for s in row.s] == kinds and ("[secret]" in row[1]) == bool(kinds)
 
 
+def test_secrets_are_hidden_to_their_end(spark):  # credentials made up for the test
+    left = {"password: Tr0ub4dor&3xyzQ! ok": "[secret] ok", "token=abcd1234, ok": "[secret], ok"}
+    rows = spark.createDataFrame([(t,) for t in left], "t string").select("t", secret_scan.redact_secrets(spark, "t", WORDS))
+    assert dict(map(tuple, rows.collect())) == left
+
+
 def test_guess_cost_takes_the_cheapest_way():
     rank = {w: i for i, w in enumerate(WORDS)}
     cost = lambda value: secret_scan.guess_cost(value, rank)
