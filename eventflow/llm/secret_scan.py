@@ -13,7 +13,7 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterable
-from math import log10
+from math import inf, log10
 
 import pyarrow as pa
 from pyspark.sql import Column, SparkSession
@@ -32,8 +32,8 @@ GUESS = "guess"
 CONTEXTS = (
     re.compile(r"""(?i:\b(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|credentials?|api[_\x20-]?key"""
                r"""|(?:private|access|client|auth)[_\x20-]?(?:key|secret|token)))["']?"""
-               r"""\x20{0,3}(?:[:=]|=>|->|(?i:is|was)\x20)\x20{0,3}["']?([^\s"'<>]{6,128})""", re.ASCII),
-    re.compile(r"""[a-z]://[^\s:/@]{1,64}:([^\s@/]{6,128})@"""),
+               r"""\x20{0,3}(?:[:=]|=>|->|(?i:is|was)\x20)\x20{0,3}["']?([^\s"'<>]{6,})""", re.ASCII),
+    re.compile(r"""[a-z]://[^\s:/@]+:([^\s@/]{6,})@"""),
 )
 KEYBOARD = ("1234567890-=", "qwertyuiop[]", "asdfghjkl;'", "zxcvbnm,./")
 _KEYS = {c: (x, y) for y, row in enumerate(KEYBOARD) for x, c in enumerate(row)}
@@ -42,7 +42,6 @@ _DATE = re.compile(r"(?:19|20)\d\d([-/. ]?)(?:0[1-9]|1[0-2])\1(?:0[1-9]|[12]\d|3
                    r"|(?:0[1-9]|[12]\d|3[01])([-/. ]?)(?:0[1-9]|[12]\d|3[01])\2(?:19|20)\d\d")
 _YEAR = re.compile(r"(?:19|20)\d\d")
 _REPEAT = re.compile(r"(.+?)\1+")
-# a value this long needs no cheaper segmentation to count as random, but is still searched in full
 LONGEST_WORD = 24
 
 
@@ -81,35 +80,46 @@ def _step(a: str, b: str) -> tuple[int, int] | None:
     return step if max(map(abs, step)) == 1 else None
 
 
-def guess_cost(value: str, rank: dict[str, int]) -> float:
+def guess_cost(value: str, rank: dict[str, int], enough: float = inf) -> float:
     """The logarithm (base 10) of the guesses for the cheapest segmentation of ``value``.
 
     ``rank`` gives common words, in lower case, their place from 0.  Capital
     letters and look-alike digits make a word dearer.  Each further segment
-    doubles the guesses.
+    doubles the guesses.  The search ends as soon as no segmentation can cost
+    less than ``enough``, which is then the result; so a long random value
+    takes little more time than a short one.
     """
-    low, n = value.lower(), len(value)
+    # the only letter that gets longer in lower case
+    low, n = value.replace("\u0130", "i").lower(), len(value)
     plain = low.translate(_LOOKALIKE)
-    by_end: list[list[tuple[int, float]]] = [[(i - 1, 1.0)] for i in range(n + 1)]
+    stretches: dict[int, list[tuple[int, float]]] = {}
     for start, end, cost in _walks(low):
-        by_end[end].append((start, cost))
-    for pattern, cost in ((_DATE, log10(365 * 130)), (_YEAR, log10(130))):
-        for m in pattern.finditer(low):
-            by_end[m.end()].append((m.start(), cost))
-    for m in _REPEAT.finditer(value):
-        unit = m[1]
-        cost = guess_cost(unit, rank) if len(unit) < n else float(n)
-        by_end[m.end()].append((m.start(), cost + log10(len(m[0]) // len(unit))))
-    best = [0.0] * (n + 1)
-    for end in range(1, n + 1):
-        for start in range(max(0, end - LONGEST_WORD), end - 2):
+        stretches.setdefault(start, []).append((end, cost))
+    best = [0.0] + [inf] * n
+    # no segmentation that costs less than enough has a segment across this place
+    reach = after_repeat = 0
+    for start in range(n):
+        if start > reach:
+            return enough
+        segments = [(start + 1, 1.0), *stretches.get(start, ())]
+        if start >= after_repeat and (m := _REPEAT.match(value, start)):
+            after_repeat = m.end()
+            if best[start] < enough:
+                segments.append((m.end(), guess_cost(m[1], rank, enough) + log10(len(m[0]) // len(m[1]))))
+        if best[start] >= enough:
+            continue
+        for pattern, cost in ((_DATE, log10(365 * 130)), (_YEAR, log10(130))):
+            if m := pattern.match(low, start):
+                segments.append((m.end(), cost))
+        for end in range(start + 3, min(n, start + LONGEST_WORD) + 1):
             for word, extra in ((low, 0.0), (plain, 0.5)):
                 if (place := rank.get(word[start:end])) is not None:
                     capitals = 0.3 * (value[start:end] != low[start:end])
-                    by_end[end].append((start, log10(place + 2) + extra + capitals))
-        best[end] = min(best[start] + cost + (0.3 if start and cost != 1.0 else 0.0)
-                        for start, cost in by_end[end])
-    return best[n]
+                    segments.append((end, log10(place + 2) + extra + capitals))
+        for end, cost in segments:
+            best[end] = min(best[end], best[start] + cost + (0.3 if start and cost != 1.0 else 0.0))
+            reach = max(reach, end)
+    return min(best[n], enough)
 
 
 def scan(text: str, rank: dict[str, int], least_cost: float) -> list[tuple[str, int, int]]:
@@ -125,7 +135,7 @@ def scan(text: str, rank: dict[str, int], least_cost: float) -> list[tuple[str,
             # a last "!" or "?" may belong to the value: it is covered, but not measured
             start, end = m.start(1), m.start(1) + len(m[1].rstrip(".,;:)"))
             if (len(value) > 5 and not any(a <= start and end <= b for a, _, b in found)
-                    and guess_cost(value, rank) >= least_cost):
+                    and guess_cost(value, rank, least_cost) >= least_cost):
                 found.append((start, len(FORMS), end))
     kinds = [*FORMS, GUESS]
     return [(kinds[k], a, b) for a, k, b in sorted(found)]

@@ -40,6 +40,9 @@ def test_secret_kinds(spark, text, kinds):  # credentials made up for the test
 
 def test_secrets_are_hidden_to_their_end(spark):  # credentials made up for the test
     left = {"password: Tr0ub4dor&3xyzQ! ok": "[secret] ok", "token=abcd1234, ok": "[secret], ok"}
+    long = "".join(random.Random(4).choices("ABCdef0123456789&", k=3000))
+    left |= {f"credentials: {long} ok": "credentials: [secret] ok", "credentials: " + "xy" * 1500: "credentials: " + "xy" * 1500,
+             f"ftp://{'u' * 90}:{long}@host": f"ftp://{'u' * 90}:[secret]@host", "passcode: \u0130x9$kQ!2mZp2019": "passcode: [secret]"}
     rows = spark.createDataFrame([(t,) for t in left], "t string").select("t", secret_scan.redact_secrets(spark, "t", WORDS))
     assert dict(map(tuple, rows.collect())) == left
 
