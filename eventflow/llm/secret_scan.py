@@ -28,10 +28,12 @@ FORMS = {
     "hex": (re.compile(r"[0-9a-f]{32,}"), 0, 32),
 }
 GUESS = "guess"
-# a credential's name, a connector and a value; or the password of a URL
+_NAME = (r"(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|credentials?|api[_\x20-]?key"
+         r"|(?:private|access|client|auth)[_\x20-]?(?:key|secret|token))")
+# a credential's name, alone or within a longer name joined by "_" or "-", a connector and a value; or the password
+# of a URL.  What follows a name ends before the next one, so that no stretch of text is searched twice.
 CONTEXTS = (
-    re.compile(r"""(?i:\b(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|credentials?|api[_\x20-]?key"""
-               r"""|(?:private|access|client|auth)[_\x20-]?(?:key|secret|token)))["']?"""
+    re.compile(rf"""(?i:(?<![a-z0-9]){_NAME}(?:[_-](?!{_NAME}(?![a-z0-9]))[a-z0-9]+)*)["']?"""
                r"""\x20{0,3}(?:[:=]|=>|->|(?i:is|was)\x20)\x20{0,3}["']?([^\s"'<>]{6,})""", re.ASCII),
     re.compile(r"""[a-z]://[^\s:/@]+:([^\s@/]{6,})@"""),
 )

@@ -47,6 +47,13 @@ def test_secrets_are_hidden_to_their_end(spark):  # credentials made up for the
     assert dict(map(tuple, rows.collect())) == left
 
 
+@pytest.mark.parametrize("name", [
+    "AWS_SECRET_ACCESS_KEY=", "DB_PWD=", "SECRET_KEY = '", "my-db-password-2: ", "token_passed: ", "token-api key: "])
+def test_secrets_under_joined_names(name):  # credentials made up for the test
+    text = name + "q8#x!0vTz&w"
+    assert [text[a:b] for _, a, b in secret_scan.scan(text, {}, 8.0)] == ["q8#x!0vTz&w"]
+
+
 def test_guess_cost_takes_the_cheapest_way():
     rank = {w: i for i, w in enumerate(WORDS)}
     cost = lambda value: secret_scan.guess_cost(value, rank)
