@@ -1,8 +1,9 @@
 """Removing lines that repeat, exactly or nearly, across a whole corpus.
 
 A line's tokens are its five-word shingles, and two lines match if the Jaccard
-similarity of their token sets reaches a limit.  This is an exact set-similarity
-join, all inside Spark:
+similarity of their token sets reaches a limit.  Lines too short for a shingle
+match if their words are the same.  This is an exact set-similarity join, all
+inside Spark:
 
 1. Equal lines collapse to their first occurrence.
 2. Tokens are ordered by rarity.  The counts come from all lines, folded into a
@@ -67,10 +68,9 @@ def _could_match(n: Column, i: Column, m: Column, j: Column) -> Column:
 def repeated_lines(documents: DataFrame, key: str, text: str) -> DataFrame:
     """The lines to remove: ``doc`` and ``line`` (from 0).
 
-    Lines follow each other by document key and then by position.  Lines of
-    fewer than five words have no token and always stay, and so do those of
-    documents without a key.  Words are parted by ASCII white space and
-    compared in lower case.
+    Lines follow each other by document key and then by position.  Blank lines
+    always stay, and so do those of documents without a key.  Words are parted
+    by ASCII white space and compared in lower case.
     """
     spark, folder = documents.sparkSession, run_dir(documents.sparkSession, "line_dedup")
     part, whole = SIMILAR
@@ -85,10 +85,11 @@ def repeated_lines(documents: DataFrame, key: str, text: str) -> DataFrame:
         t.bitwiseAND(F.lit((1 << 57) - 1)))
     prefix = lambda t: F.struct(F.size(t).alias("n"), F.slice(
         F.sort_array(F.transform(t, ranked)), 1, F.size(t) - F.ceil(F.size(t) * part / whole - 1e-9).cast("int") + 1
-    ).alias("tokens"))
+    ).alias("tokens"), F.size("words").alias("length"))
+    # short lines have no tokens: they only take part in the search for equal lines
     all_lines = stored(lines.select(
         "doc", "line", F.struct(F.xxhash64("words"), F.xxhash64(F.lit(1), "words")).alias("said"),
-        F.inline(F.array(let(_tokens("words"), prefix)))).where("n > 0"), "lines")
+        F.inline(F.array(let(_tokens("words"), prefix)))).where("length > 0").drop("length"), "lines")
 
     firsts = stored(all_lines.groupBy("said").agg(F.min(F.struct("doc", "line")).alias("first")).select("first.*"),
                     "firsts")

@@ -123,6 +123,7 @@ def test_counts_and_cutoffs(spark):
 def test_line_dedup_equals_brute_force(spark):
     rng = random.Random(7)
     lines = [" ".join(rng.choices([f"w{i}" for i in range(50)], k=rng.randint(1, 70))) for _ in range(40)]
+    lines += ["All rights reserved.", "one", "one two three four"]
 
     def changed(line: str) -> str:
         words = line.split(" ")
@@ -138,7 +139,7 @@ def test_line_dedup_equals_brute_force(spark):
         kept = []
         for line in (text or "").split("\n"):
             words = line.lower().split()
-            tokens = {tuple(words[k:k + 5]) for k in range(len(words) - 4)}
+            tokens = {tuple(words[k:k + 5]) for k in range(len(words) - 4)} or {tuple(words)} - {()}
             if not tokens or all(5 * len(tokens & e) < 4 * len(tokens | e) for e in earlier):
                 kept.append(line)
             earlier += [tokens] * bool(tokens)
