@@ -17,8 +17,8 @@ from eventflow.session import run_dir
 from eventflow.sources import read_table
 
 from . import (
-    byte_bpe, chat_format, line_dedup, packing, quality_rules, secret_scan, simhash, token_files, toxicity, vector_dedup,
-    word_tokens,
+    byte_bpe, chat_format, exact_dedup, lexical_search, line_dedup, packing, periodic_runs, quality_rules, secret_scan,
+    simhash, token_files, toxicity, vector_dedup, word_tokens,
 )
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -142,3 +142,35 @@ def deduplicated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without the lines that repeat an earlier line of the corpus, exactly or nearly."""
     documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     return line_dedup.remove_repeated_lines(documents, "doc_id", "text")
+
+
+def repeated_stretches(documents: DataFrame) -> DataFrame:
+    """The periodic runs of every text, its longest one, and the text without their repeats, as digests."""
+    found = documents.select("doc_id", periodic_runs.periodic_runs("text").alias("_found")).select(
+        "doc_id", "_found.runs", "_found.collapsed")
+    # of the longest runs the first, and of those the one with the smallest period
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(
+        r.length.alias("length"), (-r.start).alias("before"), (-r.period).alias("faster"))))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r.start, r.length, r.period), F.lit("\n")))
+    return found.withColumn("longest", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("longest.before")).alias("start"),
+        F.col("longest.length").alias("length"), (-F.col("longest.faster")).alias("period"),
+        F.expr("1000 * longest.length div -longest.faster").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's group of equal texts, letter case of A to Z aside; the newest of a group stays."""
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    # the complement of an id orders the other way round
+    documents = read_table(spark, tables_dir, "documents").select(
+        F.bitwise_not("doc_id").alias("age"), F.translate("text", letters, letters.lower()).alias("text"))
+    found = exact_dedup.exact_duplicates(documents, "age", "text")
+    return found.select(F.bitwise_not("age").alias("doc_id"), F.bitwise_not("owner").alias("keep_id"),
+                        "group_size", "kept", "text_sha256")
+
+
+def benchmark_matches(spark: SparkSession, tables_dir: str, most: int = 50) -> DataFrame:
+    """The documents that share most with each benchmark item, best first."""
+    return lexical_search.ranked_search(read_table(spark, tables_dir, "documents"), "doc_id", "text",
+                                        read_table(spark, tables_dir, "benchmark"), "item_id", "text", most)
