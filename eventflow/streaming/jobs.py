@@ -31,6 +31,7 @@ from ..plans.students import DECODED_COLUMNS, STUDENTS, publish_rows
 from ..sources import stream_table
 from ..sources.topics import drop_replays, select_topics
 from . import runner, sinks, state
+from .tables import StoredTable
 
 
 @dataclass
@@ -252,13 +253,13 @@ def stream_latest_category_upsert(spark: SparkSession, tables_dir: str) -> DataF
     sink = sinks.upsert_latest_sink(run.output, ["category"], "seq", ["v"])
     runner.run_to_end(values.select("category", "seq", "v"), None, run.checkpoint,
                       foreach_batch=sink, output_mode="append")
-    return sinks.read_latest_version(spark, run.output).select("category", "seq", "v")
+    return StoredTable(run.output, "category string, seq long, v int").read(spark)
 
 
 def stream_category_rolling_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-category and grand running totals over arriving category values.
 
-    The latest total of each category is kept in a versioned keyed table;
+    The latest total of each category is kept in a stored keyed table;
     every result row is handed to a sink (here one that writes each batch's
     rows into its own partition, so a repeated batch replaces its rows).
     """

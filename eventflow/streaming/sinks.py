@@ -1,74 +1,36 @@
 """``foreachBatch`` sinks that keep keyed tables, safe to apply a batch twice.
 
-A keyed table here is a Parquet folder partitioned by ``version``.  Batch
-``b`` reads the newest version below ``b``, merges its rows in and writes the
-result as version ``b``, overwriting only that partition.  Delivering batch
-``b`` again therefore rewrites the same version from the same inputs, so
-every sink below is idempotent per batch id.  The current table is the
-newest version.
+The tables are :class:`.tables.StoredTable`: a batch reads and rewrites only
+the buckets its keys fall into, and delivering it again gives the same table.
+Every sink below is therefore idempotent per batch id.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..operators import Scan, latest_per_key, lookup, running
 from ..operators.ordered import DEFAULT_ROWS_PER_BUCKET, bucket_width
+from .tables import StoredTable, hashed
 
-VERSION = "version"
 
+def _column_types(df: DataFrame, columns: Sequence[str]) -> str:
+    return ", ".join(f"`{c}` {df.schema[c].dataType.simpleString()}" for c in columns)
 
-def _missing(e: Exception) -> bool:
-    text = str(e)
-    return "PATH_NOT_FOUND" in text or "UNABLE_TO_INFER_SCHEMA" in text
 
-
-def version_before(spark: SparkSession, table: str, batch_id: int) -> DataFrame | None:
-    """The newest version of ``table`` written before batch ``batch_id`` (None if none)."""
-    if batch_id <= 0:
-        return None
-    try:
-        df = spark.read.parquet(table)
-    except Exception as e:  # no version written yet
-        if _missing(e):
-            return None
-        raise
-    older = df.where(F.col(VERSION) < batch_id)
-    newest = older.agg(F.max(VERSION)).first()[0]
-    if newest is None:
-        return None
-    return older.where(F.col(VERSION) == newest).drop(VERSION)
-
-
-def write_version(df: DataFrame, table: str, batch_id: int) -> None:
-    """Write ``df`` as version ``batch_id`` of ``table``, replacing only that version."""
-    (df.withColumn(VERSION, F.lit(batch_id))
-       .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy(VERSION).parquet(table))
-
-
-def read_latest_version(spark: SparkSession, table: str) -> DataFrame:
-    """The current content of a versioned table."""
-    df = spark.read.parquet(table)
-    newest = df.agg(F.max(VERSION)).scalar()
-    return df.where(F.col(VERSION) == newest).drop(VERSION)
-
-
-def upsert_latest_sink(table: str, keys: Sequence[str], order: str,
+def upsert_latest_sink(path: str, keys: Sequence[str], order: str,
                        values: Sequence[str]) -> Callable[[DataFrame, int], None]:
-    """Keep each key's row with the largest ``order`` in ``table``."""
-    cols = list(keys) + [order] + list(values)
+    """Keep each key's row with the largest ``order`` in the stored table at ``path``."""
+    columns = list(keys) + [order] + list(values)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        updates = batch.select(*cols)
-        current = version_before(batch.sparkSession, table, batch_id)
-        if current is not None:
-            updates = updates.unionByName(current.select(*cols))
-        write_version(latest_per_key(updates, keys, order, values).select(*cols), table,
-                      batch_id)
+        # one row per key is left before anything is stored or compared
+        updates = latest_per_key(batch.select(*columns), keys, order, values).select(*columns)
+        StoredTable(path, _column_types(batch, columns)).upsert(
+            updates, batch_id, hashed(*keys), lambda rows: latest_per_key(rows, keys, order, values))
     return merge
 
 
@@ -77,10 +39,11 @@ def rolling_totals_sink(totals_table: str, emit: Callable[[DataFrame, int], None
                         value: str = "v") -> Callable[[DataFrame, int], None]:
     """Running per-key and grand totals carried across batches; each result row to ``emit``.
 
-    The latest total of every key is kept in ``totals_table`` (one row per
-    key, the keyed form of a map from key to total); the grand total is the
-    sum of those latest totals.  Within a batch the running sums come from the
-    bucketed prefix scan; the stored totals are added as carries.  Rows must
+    The latest total of every key is kept in the stored table ``totals_table``
+    (one row per key, the keyed form of a map from key to total), next to one
+    row with a null key for the grand total.  Within a batch the running sums
+    come from the bucketed prefix scan; the stored totals are added as carries.
+    Rows have a key and must
     arrive in ``order`` across batches.  ``emit(results, batch_id)`` receives
     ``order, key, key_total, grand_total`` and should itself be idempotent
     per batch id.
@@ -89,17 +52,17 @@ def rolling_totals_sink(totals_table: str, emit: Callable[[DataFrame, int], None
         spark = batch.sparkSession
         rows = batch.where(F.col(value).isNotNull()).select(order, key, value).persist()
         try:
-            previous = version_before(spark, totals_table, batch_id)
-            if previous is None:
-                key_type = rows.schema[key].dataType.simpleString()
-                previous = spark.createDataFrame(
-                    [], f"`{key}` {key_type}, `{order}` bigint, key_total bigint")
-            grand_before = previous.agg(F.coalesce(F.sum("key_total"), F.lit(0))).first()[0]
+            table = StoredTable(totals_table, f"{_column_types(rows, [key, order])}, key_total long")
+            no_key = spark.range(1).select(F.lit(None).cast(rows.schema[key].dataType).alias(key))
+            touched = [r[0] for r in rows.select(key).union(no_key).select(hashed(key)).distinct().collect()]
+            previous = table.rows_before(spark, batch_id, touched)
+            grand_before = previous.where(F.col(key).isNull()).agg(
+                F.coalesce(F.sum("key_total"), F.lit(0))).first()[0]
             width = bucket_width(rows, order, DEFAULT_ROWS_PER_BUCKET)
             scanned = running(rows, [order], [Scan("_g", "sum", value)], width=width)
             scanned = running(scanned, [order], [Scan("_k", "sum", value)], keys=[key],
                               width=width)
-            base = previous.select(key, F.col("key_total").alias("_base"))
+            base = previous.where(F.col(key).isNotNull()).select(key, F.col("key_total").alias("_base"))
             results = lookup(scanned, base, key, "left").select(
                 order, key,
                 (F.col("_k") + F.coalesce(F.col("_base"), F.lit(0))).cast("bigint").alias(
@@ -108,11 +71,11 @@ def rolling_totals_sink(totals_table: str, emit: Callable[[DataFrame, int], None
             results = results.persist()
             try:
                 emit(results, batch_id)
-                latest = latest_per_key(
-                    results.select(key, order, "key_total").unionByName(
-                        previous.select(key, order, "key_total")),
-                    [key], order, ["key_total"])
-                write_version(latest.select(key, order, "key_total"), totals_table, batch_id)
+                grand = results.select(F.lit(None).cast(rows.schema[key].dataType).alias(key), order,
+                                       F.col("grand_total").alias("key_total"))
+                latest = lambda df: latest_per_key(df, [key], order, ["key_total"])
+                table.upsert(latest(results.select(key, order, "key_total").union(grand)).select(
+                    key, order, "key_total"), batch_id, hashed(key), latest)
             finally:
                 results.unpersist()
         finally:
@@ -139,11 +102,9 @@ def running_average_sink(state_table: str, emit: Callable[[DataFrame, int], None
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         rows = batch.where(F.col(value).isNotNull()).select(order, key, value)
-        previous = version_before(spark, state_table, batch_id)
-        if previous is None:
-            key_type = rows.schema[key].dataType.simpleString()
-            previous = spark.createDataFrame(
-                [], f"`{key}` {key_type}, n bigint, total bigint, last bigint")
+        table = StoredTable(state_table, f"{_column_types(rows, [key])}, n long, total long, last long")
+        touched = [r[0] for r in rows.select(hashed(key)).distinct().collect()]
+        previous = table.rows_before(spark, batch_id, touched)
         base = previous.select(key, F.col("n").alias("_n0"), F.col("total").alias("_s0"),
                                F.col("last").alias("_last"))
         fresh = (lookup(rows, base, key, "left")
@@ -164,8 +125,8 @@ def running_average_sink(state_table: str, emit: Callable[[DataFrame, int], None
                 updated = latest.select(key, F.col("_l.n").alias("n"),
                                         F.col("_l._total").alias("total"),
                                         F.col(f"_l.{order}").alias("last"))
-                kept = previous.join(updated.select(key), key, "left_anti")
-                write_version(kept.unionByName(updated), state_table, batch_id)
+                table.upsert(updated, batch_id, hashed(key),
+                             lambda df: latest_per_key(df, [key], "last", ["n", "total"]))
             finally:
                 totals.unpersist()
         finally:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from eventflow.plans import categories, feeds, students, tallies, value_lines
 from eventflow.sources import stream_folder
 from eventflow.streaming import jobs, runner, sinks
+from eventflow.streaming.tables import StoredTable
 
 from .helpers import rows_of
 
@@ -105,7 +106,7 @@ def test_upsert_sink_is_idempotent(spark, sf001, tmp_path):
     sink(first, 0)
     sink(second, 1)
     sink(second, 1)  # the same batch delivered again
-    got = sinks.read_latest_version(spark, table).select("category", "seq", "v")
+    got = StoredTable(table, "category string, seq long, v int").read(spark)
     assert rows_of(got) == rows_of(categories.latest_value_per_category(spark, sf001))
 
 
