@@ -31,6 +31,7 @@ from ..plans.students import DECODED_COLUMNS, STUDENTS, publish_rows
 from ..sources import stream_table
 from ..sources.topics import drop_replays, select_topics
 from . import runner, sinks, state
+from .sessions import SessionTable
 from .tables import StoredTable
 
 
@@ -321,6 +322,16 @@ def stream_closed_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return runner.read_output(spark, run.output)
 
 
+def stream_session_burst_sums(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Kiosk session sums that late events still correct; the closed sessions at the end of input."""
+    sess.prepare(spark)
+    run = StreamRun.fresh(spark, "stream_session_burst_sums")
+    table = SessionTable(run.output)
+    runner.run_to_end(stream_table(spark, tables_dir, "session_events"), None, run.checkpoint,
+                      foreach_batch=table.merge)
+    return table.closed(spark)
+
+
 def stream_topic_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The arriving topic log with consumer replays dropped, each record written once."""
     sess.prepare(spark)
@@ -384,6 +395,6 @@ __all__ = [
     "running_average_stream", "stream_closed_sessions", "stream_count_window_sums",
     "stream_cumulative_counts", "stream_even_category_values", "stream_latest_category_upsert",
     "stream_line_window_counts", "stream_line_window_report", "stream_running_average",
-    "stream_student_class_counts", "stream_student_publish", "stream_topic_dedup",
+    "stream_session_burst_sums", "stream_student_class_counts", "stream_student_publish", "stream_topic_dedup",
     "student_class_counts_stream", "student_ingest_restartable",
 ]

@@ -10,14 +10,17 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
+import pyarrow as pa
 import pyarrow.compute as pc
-import pytest
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
-from eventflow.plans import categories, feeds, students, tallies, value_lines
+from eventflow.plans import categories, feeds, kiosks, students, tallies, value_lines
 from eventflow.sources import stream_folder
 from eventflow.streaming import jobs, runner, sinks
+from eventflow.streaming.sessions import SessionTable
 from eventflow.streaming.tables import StoredTable
 
 from .helpers import rows_of
@@ -264,3 +267,39 @@ def test_restart_between_lines_of_equal_time_loses_none(spark, tmp_path, build,
     typed(spark.createDataFrame(lines, schema)).write.parquet(f"{tmp_path}/table/value_lines.parquet")
     closed = job(spark, f"{tmp_path}/table").where("window_end <= timestamp'2025-03-03 08:00:30'")
     assert rows_of(got.select(*closed.columns)) == rows_of(closed)
+
+
+def test_session_sums_survive_late_events_and_restarts(spark, sf0001, tmp_path):
+    """Events arrive in random order, one file per batch, with a restart after every two."""
+    src, stage, inbox = f"{sf0001}/session_events.parquet", str(tmp_path / "stage"), tmp_path / "in"
+    table = pq.read_table(src)
+    shuffled = table.take(np.random.default_rng(7).permutation(table.num_rows))
+    pq.write_table(shuffled.append_column("place", pa.array(range(table.num_rows))), f"{tmp_path}/shuffled.parquet")
+    files = split_table(f"{tmp_path}/shuffled.parquet", stage, ["place"], 6)
+    inbox.mkdir()
+    sessions = SessionTable(str(tmp_path / "sessions"), period_ms=60_000)
+    for i in range(0, len(files), 2):
+        arrive(files[i:i + 2], str(inbox))
+        runner.run_to_end(stream_folder(spark, str(inbox), spark.read.parquet(src).schema, max_files_per_trigger=1),
+                          None, str(tmp_path / "ckpt"), foreach_batch=sessions.merge)
+    assert rows_of(sessions.closed(spark)) == rows_of(kiosks.closed_kiosk_sessions(spark, sf0001))
+
+
+def test_late_events_extend_join_and_add_sessions(spark, tmp_path):
+    """Events made up for the test; every batch is delivered twice."""
+    sessions = SessionTable(str(tmp_path / "sessions"), period_ms=10_000)
+    batches = [[("k", 1_000, 1), ("k", 9_000, 1), ("x", 100_000, 1)], [("k", 5_000, 2), ("k", None, 9)],
+               [("k", 40_000, 3), (None, 7_000, 1)], [("k", 35_500, 4), ("k", 14_000, None)],
+               [("k", 95_100, 1), ("k", 14_000, 5)]]
+    seen = []
+    for i, events in enumerate(batches):
+        for _ in range(2):
+            sessions.merge(spark.createDataFrame(events, "key string, ms long, v int"), i)
+        seen.append({(r["key"], r["session_start"].timestamp(), r["n"], r["total"])
+                     for r in sessions.closed(spark).collect()})
+    assert seen[0] == {("k", 1, 1, 1), ("k", 9, 1, 1)}
+    assert seen[1] == {("k", 1, 3, 4)}
+    assert seen[2] == seen[1] | {("k", 40, 1, 3), (None, 7, 1, 1)}
+    assert seen[3] == seen[1] | {("k", 35.5, 2, 7), (None, 7, 1, 1)}
+    # the last one ends after the latest event and is still open
+    assert seen[4] == {("k", 1, 4, 9), ("k", 35.5, 2, 7), (None, 7, 1, 1)}
