@@ -14,6 +14,8 @@ with ``try_variant_get``; all of it runs inside the JVM.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,13 +23,15 @@ from .parsing import INTEGER_TEXT, millis_to_timestamp
 
 STUDENT_SCHEMA = "name string, timestamp bigint, sex string, age int"
 STUDENT_FIELDS = ["name", "timestamp", "sex", "age"]
-# the payload and an end mark are parsed as one array, so that text after the payload shows
+# The payload and an end mark are parsed as one array, so that text after the payload shows.
+# The mark holds a hash of the payload, so no payload can bring its own.
 _END = "_end"
 _PARSE_SCHEMA = ("array<struct<name: variant, timestamp: variant, sex: variant, age: variant, "
                  f"{_END}: variant>>")
 _PARSE_OPTIONS = {
     "allowUnquotedFieldNames": "true",
     "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
     "mode": "PERMISSIVE",
 }
 _INTEGER_VARIANTS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
@@ -66,7 +70,7 @@ def decode_students(log: DataFrame, value_col: str = "value") -> DataFrame:
     inlining ``from_json`` once per field it inspects.
     """
     payload = F.col(value_col)
-    marked = F.concat(F.lit("["), payload.cast("string"), F.lit(f',{{"{_END}":1}}]'))
+    marked = F.concat(F.lit("["), payload.cast("string"), F.lit(f',{{"{_END}":"'), F.md5(payload), F.lit('"}]'))
     parsed = (log.withColumn("_all", F.from_json(marked, _PARSE_SCHEMA, _PARSE_OPTIONS))
               .withColumn("_j", F.get("_all", F.lit(0))))
     name, name_ok = _string_field(F.col("_j.name"))
@@ -74,7 +78,8 @@ def decode_students(log: DataFrame, value_col: str = "value") -> DataFrame:
     ts, ts_ok = _integer_field(F.col("_j.timestamp"), "bigint")
     age, age_ok = _integer_field(F.col("_j.age"), "int")
     well_formed = (F.is_valid_utf8(payload) & F.col("_j").isNotNull()
-                   & (F.size("_all") == 2) & F.get("_all", F.lit(1))[_END].isNotNull())
+                   & (F.size("_all") == 2)
+                   & (F.try_variant_get(F.get("_all", F.lit(1))[_END], "$", "string") == F.md5(payload)))
     valid = F.coalesce(well_formed & name_ok & sex_ok & ts_ok & age_ok, F.lit(False))
     checked = parsed.withColumn("_valid", valid)
     fields = F.struct(
@@ -109,9 +114,9 @@ def encode_student(name: Column, timestamp: Column, sex: Column, age: Column) ->
 
 
 def to_record(df: DataFrame, name: str = "name", age: str = "age", sex: str = "sex",
-              timestamp: str = "timestamp") -> DataFrame:
-    """Reorder (name, age, sex, timestamp) tuples into the student record layout."""
+              timestamp: str = "timestamp", keep: Sequence[str] = ()) -> DataFrame:
+    """Reorder (name, age, sex, timestamp) tuples into the student record layout, before the columns to ``keep``."""
     return df.select(F.col(name).cast("string").alias("name"),
                      F.col(timestamp).cast("bigint").alias("timestamp"),
                      F.col(sex).cast("string").alias("sex"),
-                     F.col(age).cast("int").alias("age"))
+                     F.col(age).cast("int").alias("age"), *keep)

@@ -26,6 +26,7 @@ from ..operators import (Scan, count_rows, count_windows, distinct_estimate, fir
 from ..operators.ordered import DEFAULT_ROWS_PER_BUCKET, bucket_width
 from ..sources import read_table
 from ..sources.topics import drop_replays, from_offsets, from_time, select_topics
+from ..streaming.tables import StoredTable, hashed
 
 STUDENTS = "campus.students"
 RETRIES = "campus.students.retry"
@@ -38,6 +39,8 @@ START_TIME = datetime(2025, 3, 3, 12, 0, 0, tzinfo=timezone.utc)
 CLAMP_DELAY_MS = 5_000
 CLASS_WINDOW_MS = 5_000
 
+LATEST_SCHEMA = "name string, timestamp long, sex string, age int, partition int, offset long"
+
 DECODED_COLUMNS = ["topic", "partition", "offset", "name", "timestamp", "sex", "age",
                    "event_time"]
 
@@ -143,16 +146,22 @@ def merge_students(table: DataFrame, updates: DataFrame) -> DataFrame:
     return latest_students(table.select(*cols).unionByName(updates.select(*cols)))
 
 
+def upsert_students(path: str, records: DataFrame, batch_id: int) -> None:
+    """Merge decoded records into the stored table of latest records at ``path``."""
+    known = records.where(F.col("name").isNotNull() & F.col("timestamp").isNotNull())
+    StoredTable(path, LATEST_SCHEMA).upsert(latest_students(known), batch_id, hashed("name"), latest_students)
+
+
 def student_latest_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """A table of each student's latest record.
+    """A stored table of each student's latest record, merged from the log.
 
     The latest record is a maximum, which a replayed copy cannot change, so
     replays are not removed first: one partially aggregated shuffle by name.
     """
     sess.prepare(spark)
-    recs = decoded_students(spark, tables_dir, replays=True).where(
-        F.col("name").isNotNull() & F.col("timestamp").isNotNull())
-    return latest_students(recs)
+    path = sess.run_dir(spark, "student_latest_upsert")
+    upsert_students(path, decoded_students(spark, tables_dir, replays=True), 0)
+    return StoredTable(path, LATEST_SCHEMA).read(spark)
 
 
 def offset_bucket_width(spark: SparkSession, tables_dir: str) -> int:
@@ -184,7 +193,7 @@ def student_clamped_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     c = clamped_students(spark, tables_dir)
     return c.select("partition", "offset", "event_time",
                     millis_to_timestamp(F.col("clamped_ms")).alias("clamped_time"),
-                    millis_to_timestamp(F.col("clamped_ms") - CLAMP_DELAY_MS).alias("watermark"),
+                    millis_to_timestamp(F.try_subtract("clamped_ms", F.lit(CLAMP_DELAY_MS))).alias("watermark"),
                     (F.col("clamped_ms") > F.col("timestamp")).alias("moved"))
 
 
@@ -264,10 +273,14 @@ def topic_partition_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def lateness_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per partition: how far payload times trail record times (exact max, approximate quantiles)."""
+    """Per partition: how far payload times trail record times (exact max, approximate quantiles).
+
+    A lag beyond the bigint range counts as the largest or smallest bigint.
+    """
     sess.prepare(spark)
     recs = decoded_students(spark, tables_dir).where(F.col("timestamp").isNotNull())
-    lag = F.unix_millis("record_time") - F.col("timestamp")
+    widest = F.when(F.col("timestamp") < 0, F.lit((1 << 63) - 1)).otherwise(F.lit(-(1 << 63)))
+    lag = F.coalesce(F.try_subtract(F.unix_millis("record_time"), F.col("timestamp")), widest)
     g = recs.groupBy("partition").agg(
         F.count(F.lit(1)).alias("n"), F.max(lag).alias("max_lag"),
         quantiles(lag, [0.5, 0.9, 0.99]).alias("_q"))
