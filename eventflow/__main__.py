@@ -33,7 +33,7 @@ def main(argv: list[str] | None = None) -> None:
     b.add_argument("tables_dir")
     b.add_argument("output")
     s = sub.add_parser("stream", help="run a streaming job")
-    s.add_argument("job", choices=sorted(catalog.STREAMS))
+    s.add_argument("job", choices=sorted([*catalog.STREAMS, *catalog.SINKS]))
     s.add_argument("tables_dir")
     s.add_argument("output")
     s.add_argument("checkpoint")
@@ -46,13 +46,17 @@ def main(argv: list[str] | None = None) -> None:
         catalog.BATCH[args.job](spark, args.tables_dir).write.mode("overwrite").parquet(
             args.output)
         return
-    table, build = catalog.STREAMS[args.job]
-    stream = build(stream_table(spark, args.tables_dir, table))
+    if args.job in catalog.SINKS:
+        table, sink = catalog.SINKS[args.job]
+        stream, output, how = stream_table(spark, args.tables_dir, table), None, {"foreach_batch": sink(args.output)}
+    else:
+        table, build = catalog.STREAMS[args.job]
+        stream, output, how = build(stream_table(spark, args.tables_dir, table)), args.output, {}
     if args.once:
-        runner.run_to_end(stream, args.output, args.checkpoint)
+        runner.run_to_end(stream, output, args.checkpoint, **how)
     else:
-        runner.start(stream, args.output, args.checkpoint, available_now=False,
-                     processing_time=args.trigger).awaitTermination()
+        runner.start(stream, output, args.checkpoint, available_now=False,
+                     processing_time=args.trigger, **how).awaitTermination()
 
 
 if __name__ == "__main__":

@@ -3,19 +3,24 @@
 ``BATCH`` maps a job name to its ``(spark, tables_dir) -> DataFrame``
 function.  ``STREAMS`` maps a stream job name to the table it reads and the
 function turning that table's stream into the streaming result, so the
-command line can run it continuously with a trigger interval.
+command line can run it continuously with a trigger interval.  ``SINKS`` maps
+one that keeps tables of its own to its input table and to the function that
+makes its sink from an output folder.
 """
 
 from __future__ import annotations
 
-from .plans import categories, feeds, kiosks, students, tallies, timed_lines, value_lines
+from .plans import categories, feeds, kiosks, student_tables, students, tallies, timed_lines, value_lines
 from .streaming import jobs as stream
+from .streaming import line_report, sinks
+from .streaming.sessions import session_sums_sink
 
 BATCH = {
     "parse_timed_lines": timed_lines.parse_timed_lines,
     "line_watermark_trace": timed_lines.line_watermark_trace,
     "late_line_audit": timed_lines.late_line_audit,
     "line_window_report": timed_lines.line_window_report,
+    "line_report_corrections": timed_lines.line_report_corrections,
     "window_event_times": timed_lines.window_event_times,
     "watermark_delay_search": timed_lines.watermark_delay_search,
     "parse_value_lines": value_lines.parse_value_lines,
@@ -38,8 +43,10 @@ BATCH = {
     "tally_running_grand_total": tallies.tally_running_grand_total,
     "tally_quantiles_approx": tallies.tally_quantiles_approx,
     "session_burst_sums": kiosks.session_burst_sums,
+    "kiosk_concurrency": kiosks.kiosk_concurrency,
     "kiosk_session_summary": kiosks.kiosk_session_summary,
     "closed_kiosk_sessions": kiosks.closed_kiosk_sessions,
+    "trending_kiosks": kiosks.trending_kiosks,
     "merged_feed_values": feeds.merged_feed_values,
     "second_feed_values": feeds.second_feed_values,
     "dual_feed_sliding_sums": feeds.dual_feed_sliding_sums,
@@ -57,6 +64,7 @@ BATCH = {
     "lateness_quantiles": students.lateness_quantiles,
     "distinct_students_per_minute": students.distinct_students_per_minute,
     "student_publish": students.student_publish,
+    "student_history": student_tables.student_history,
 }
 
 STREAMS = {
@@ -68,6 +76,16 @@ STREAMS = {
     "cumulative_counts": ("value_lines", stream.cumulative_counts_stream),
     "line_window_report": ("timed_lines", stream.line_window_report_stream),
     "closed_sessions": ("session_events", stream.closed_sessions_stream),
-    "topic_dedup": ("student_log", stream.dedup_topic_stream),
     "student_class_counts": ("student_log", stream.student_class_counts_stream),
 }
+
+SINKS = {
+    "category_rolling_totals": ("category_values", stream.category_totals_sink),
+    "latest_category_upsert": ("category_values", stream.latest_category_sink),
+    "report_with_late_lines": ("timed_lines", line_report.report_sink),
+    "session_burst_sums": ("session_events", session_sums_sink),
+    "student_ingest": ("student_log", stream.ingest_sink),
+    "student_publish": ("student_log", stream.publish_sink),
+    "tally_running_grand_total": ("tallies", sinks.grand_total_sink),
+    "topic_dedup": ("student_log", stream.topic_dedup_sink),
+}

@@ -21,6 +21,7 @@ from ..functions.parsing import millis_to_timestamp
 from ..operators.windows import window_start_ms
 from ..operators import count_rows, mark_late, smallest_delay, watermark_trace
 from ..sources import read_table
+from ..streaming.tables import StoredTable
 
 WINDOW_MS = 3_000
 DELAY_MS = 10_000
@@ -102,28 +103,78 @@ def late_line_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
                            "watermark_before"))
 
 
-def window_report_frame(marked: DataFrame) -> DataFrame:
-    """Summaries of kept lines per key and window, with the rendered report line."""
-    kept = marked.where(~F.col("late"))
-    g = kept.groupBy("key", "window_start_ms", "window_end_ms").agg(
-        F.count(F.lit(1)).alias("n"), F.min("ms").alias("_first"), F.max("ms").alias("_last"))
-    out = g.select("key",
-                   millis_to_timestamp(F.col("window_start_ms")).alias("window_start"),
-                   millis_to_timestamp(F.col("window_end_ms")).alias("window_end"),
-                   "n",
-                   millis_to_timestamp(F.col("_first")).alias("first_time"),
-                   millis_to_timestamp(F.col("_last")).alias("last_time"))
+def report_rows(windows: DataFrame, *others: str) -> DataFrame:
+    """Report rows, with ``others`` before the counts, of ``key, window_start_ms, window_end_ms, n, first, last``."""
+    out = windows.select("key",
+                         millis_to_timestamp(F.col("window_start_ms")).alias("window_start"),
+                         millis_to_timestamp(F.col("window_end_ms")).alias("window_end"),
+                         *others, "n",
+                         millis_to_timestamp(F.col("first")).alias("first_time"),
+                         millis_to_timestamp(F.col("last")).alias("last_time"))
     return out.withColumn("report", window_report(
         F.col("key"), F.col("n"), F.col("first_time"), F.col("last_time"),
         F.col("window_start"), F.col("window_end")))
 
 
+def window_report_frame(marked: DataFrame) -> DataFrame:
+    """Summaries of kept lines per key and window, with the rendered report line."""
+    kept = marked.where(~F.col("late"))
+    return report_rows(kept.groupBy("key", "window_start_ms", "window_end_ms").agg(
+        F.count(F.lit(1)).alias("n"), F.min("ms").alias("first"), F.max("ms").alias("last")))
+
+
 def line_window_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per key and 3 s event-time window of kept lines: count, first and last time, report."""
     sess.prepare(spark)
     return window_report_frame(marked_lines(spark, tables_dir))
 
 
+def stored_report(path: str) -> StoredTable:
+    """The window report as a stored table, which corrections can be merged into."""
+    return StoredTable(path, "key string, window_start timestamp, window_end timestamp, n long, "
+                             "first_time timestamp, last_time timestamp, report string")
+
+
+def merge_report(path: str, rows: DataFrame, batch_id: int) -> None:
+    """Add report rows to a stored report, or replace those of the same key and window.
+
+    Of two versions of a window the one with more lines is the later one, as
+    lines are only ever added; so rows may be merged again, in any order.
+    """
+    def newest(both: DataFrame) -> DataFrame:
+        later = F.max_by(F.struct("window_end", "n", "first_time", "last_time", "report"), "n")
+        return both.groupBy("key", "window_start").agg(later.alias("_l")).select("key", "window_start", "_l.*")
+
+    day = F.floor(F.unix_micros("window_start") / 86_400_000_000)
+    bucket = F.coalesce(day, F.lit(0)) * 8 + F.pmod(F.xxhash64("key"), F.lit(8))
+    table = stored_report(path)
+    columns = [c.split()[0] for c in table.schema.split(", ")]
+    table.upsert(rows.select(*columns), batch_id, bucket, newest)
+
+
+def line_report_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The windows from which the watermark dropped late lines, restated with all their lines.
+
+    One pass over the lines gives the published figures and the full ones of
+    every window.  The report is stored, and the corrections are merged into it.
+    """
+    sess.prepare(spark)
+    folder = sess.run_dir(spark, "line_report_corrections")
+    in_time = F.when(~F.col("late"), F.col("ms"))
+    (marked_lines(spark, tables_dir).groupBy("key", "window_start_ms", "window_end_ms").agg(
+        F.count(in_time).alias("reported_n"), F.min(in_time).alias("reported_first"),
+        F.max(in_time).alias("reported_last"), F.count(F.lit(1)).alias("n"), F.min("ms").alias("first"),
+        F.max("ms").alias("last")).write.parquet(f"{folder}/windows"))
+    windows = spark.read.parquet(f"{folder}/windows")
+    published = windows.where("reported_n > 0").select(
+        "key", "window_start_ms", "window_end_ms", F.col("reported_n").alias("n"),
+        F.col("reported_first").alias("first"), F.col("reported_last").alias("last"))
+    merge_report(f"{folder}/report", report_rows(published), 0)
+    late = windows.where("n > reported_n")
+    merge_report(f"{folder}/report", report_rows(late), 1)
+    return report_rows(late, "reported_n")
+
+
 def write_line_window_report(spark: SparkSession, input_path: str, output_path: str,
                              window_ms: int = WINDOW_MS, delay_ms: int = DELAY_MS) -> None:
     """Entry point: captured lines (``seq, value`` Parquet) in, report text out.
@@ -245,6 +296,28 @@ SELECT CAST(min(d) AS INTEGER) AS delay_seconds, CAST(arg_min(dropped, d) AS BIG
 FROM c WHERE dropped <= floor(0.001 * (SELECT valid FROM n))
 """
 
+LINE_REPORT_CORRECTIONS_SQL = f"""
+WITH m AS ({_MARKED_TIMED_LINES}),
+g AS (SELECT key, ws, we, count(*) FILTER (NOT late) AS reported_n, count(*) AS n, min(ms) AS f, max(ms) AS l
+      FROM m GROUP BY key, ws, we)
+SELECT key, make_timestamp(ws * 1000) AS window_start, make_timestamp(we * 1000) AS window_end,
+       reported_n, n, make_timestamp(f * 1000) AS first_time, make_timestamp(l * 1000) AS last_time,
+       '(' || key || '),' || n || ',' || strftime(make_timestamp(f * 1000), '%Y-%m-%d %H:%M:%S.%g')
+       || ',' || strftime(make_timestamp(l * 1000), '%Y-%m-%d %H:%M:%S.%g')
+       || ',' || strftime(make_timestamp(ws * 1000), '%Y-%m-%d %H:%M:%S.%g')
+       || ',' || strftime(make_timestamp(we * 1000), '%Y-%m-%d %H:%M:%S.%g') AS report
+FROM g WHERE n > reported_n
+"""
+
+# the report that the stream writes by the end of its input, with the lines dropped from each closed window
+REPORT_WITH_LATE_LINES = f"""
+WITH m AS ({_MARKED_TIMED_LINES})
+SELECT key, make_timestamp(ws * 1000) AS window_start, make_timestamp(we * 1000) AS window_end,
+       count(*) FILTER (NOT late) AS n, make_timestamp(min(ms) FILTER (NOT late) * 1000) AS first_time,
+       make_timestamp(max(ms) FILTER (NOT late) * 1000) AS last_time, count(*) FILTER (late) AS late
+FROM m WHERE we - 1 <= (SELECT greatest(0, max(ms)) FROM m) - 10000 GROUP BY key, ws, we
+"""
+
 
 if __name__ == "__main__":
     main()

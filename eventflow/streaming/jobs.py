@@ -29,9 +29,11 @@ from ..operators import count_rows_streaming
 from ..plans.categories import keep_even
 from ..plans.students import DECODED_COLUMNS, STUDENTS, publish_rows
 from ..sources import stream_table
-from ..sources.topics import drop_replays, select_topics
-from . import runner, sinks, state
+from ..sources.topics import select_topics
+from . import line_report, runner, sinks, state
+from .replays import SeenPositions
 from .sessions import SessionTable
+from .sinks import idempotent_batch_sink
 from .tables import StoredTable
 
 
@@ -56,27 +58,6 @@ def even_values_stream(values: DataFrame) -> DataFrame:
     return count_rows_streaming(keep_even(read), "kept")
 
 
-def dedup_topic_stream(log: DataFrame, within: str | None = None) -> DataFrame:
-    """Each (topic, partition, offset) once; seen positions live in the checkpointed state.
-
-    By default every position ever seen is kept, which is exact but grows
-    with the log.  With ``within`` (e.g. ``"1 hour"``) positions are kept only
-    until the record-time watermark passes them: state stays bounded, replays
-    arriving later than that are dropped as late (they are copies anyway), but
-    so would be a new record stamped more than ``within`` behind the newest.
-    """
-    if within is None:
-        return drop_replays(log)
-    return log.withWatermark("timestamp", within).dropDuplicatesWithinWatermark(
-        ["topic", "partition", "offset"])
-
-
-def decoded_student_stream(log: DataFrame) -> DataFrame:
-    """Valid student records (decoded as in batch) with ``status`` for the quarantine."""
-    recs = drop_replays(select_topics(log, topics=[STUDENTS]))
-    return decode_students(recs.withColumnRenamed("timestamp", "record_time"))
-
-
 def line_window_counts_stream(lines: DataFrame, size: str = "5 seconds") -> DataFrame:
     """All lines per arrival window, each window written once when the watermark passes it."""
     # copies meet in a first aggregation per window: unlike a deduplication, it takes
@@ -206,20 +187,33 @@ def student_class_counts_stream(log: DataFrame, size: str = "5 seconds",
 
 # --- sinks that merge -------------------------------------------------------------------
 
-def idempotent_batch_sink(folder: str, split: Callable[[DataFrame], dict[str, DataFrame]]
-                          ) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` sink writing several outputs per batch, each into
-    ``folder/<name>/batch=<id>``; a repeated batch overwrites its own partition."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            for name, df in split(batch).items():
-                (df.withColumn("batch", F.lit(batch_id))
-                   .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                   .partitionBy("batch").parquet(f"{folder}/{name}"))
-        finally:
-            batch.unpersist()
-    return write
+def topic_dedup_sink(folder: str) -> sinks.Sink:
+    """Write each record of a topic log once to ``folder/records``, however often it is read."""
+    return SeenPositions(f"{folder}/seen").first_only(idempotent_batch_sink(folder, lambda log: {"records": log}))
+
+
+def ingest_sink(folder: str) -> sinks.Sink:
+    """Decode student records into ``folder/records``, each once; corrupt ones go to ``folder/quarantine``."""
+    write = idempotent_batch_sink(folder, split_decoded)
+    return SeenPositions(f"{folder}/seen").first_only(lambda log, batch_id: write(decoded(log), batch_id))
+
+
+def publish_sink(folder: str) -> sinks.Sink:
+    """Write student records as JSON, in the shape of an output topic, to ``folder/records``, each once."""
+    write = idempotent_batch_sink(folder, lambda rows: {"records": rows})
+    return SeenPositions(f"{folder}/seen").first_only(lambda log, batch_id: write(
+        publish_rows(decoded(log).where(is_decoded(F.col("status")))), batch_id))
+
+
+def decoded(log: DataFrame) -> DataFrame:
+    """The student topic's records of a log, decoded, with ``status`` for the quarantine."""
+    return decode_students(select_topics(log, topics=[STUDENTS]).withColumnRenamed("timestamp", "record_time"))
+
+
+def split_decoded(batch: DataFrame) -> dict[str, DataFrame]:
+    return {"records": batch.where(is_decoded(F.col("status"))).select(*DECODED_COLUMNS),
+            "quarantine": batch.where(~is_decoded(F.col("status"))).select(
+                "topic", "partition", "offset", "value", "status")}
 
 
 # --- jobs over stored tables ------------------------------------------------------------
@@ -230,6 +224,12 @@ def _run(spark: SparkSession, job: str, df: DataFrame, **kw) -> tuple[StreamRun,
     return run, q
 
 
+def _run_sink(spark: SparkSession, job: str, stream: DataFrame, sink: Callable[[str], sinks.Sink]) -> str:
+    run = StreamRun.fresh(spark, job)
+    runner.run_to_end(stream, None, run.checkpoint, foreach_batch=sink(run.output))
+    return run.output
+
+
 def bounded_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replay ``session_events`` as a stream into a folder until all input is processed."""
     sess.prepare(spark)
@@ -246,32 +246,32 @@ def stream_even_category_values(spark: SparkSession, tables_dir: str) -> DataFra
     return runner.read_output(spark, run.output)
 
 
+def latest_category_sink(folder: str) -> sinks.Sink:
+    """Keep each category's latest value in the stored table at ``folder``."""
+    merge = sinks.upsert_latest_sink(folder, ["category"], "seq", ["v"])
+    return lambda batch, batch_id: merge(batch.where(F.col("v").isNotNull()), batch_id)
+
+
 def stream_latest_category_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each category's latest value, merged per batch into a keyed table by a repeatable sink."""
     sess.prepare(spark)
-    values = stream_table(spark, tables_dir, "category_values").where(F.col("v").isNotNull())
-    run = StreamRun.fresh(spark, "stream_latest_category_upsert")
-    sink = sinks.upsert_latest_sink(run.output, ["category"], "seq", ["v"])
-    runner.run_to_end(values.select("category", "seq", "v"), None, run.checkpoint,
-                      foreach_batch=sink, output_mode="append")
-    return StoredTable(run.output, "category string, seq long, v int").read(spark)
+    out = _run_sink(spark, "stream_latest_category_upsert", stream_table(spark, tables_dir, "category_values"),
+                    latest_category_sink)
+    return StoredTable(out, "category string, seq long, v int").read(spark)
 
 
-def stream_category_rolling_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per-category and grand running totals over arriving category values.
+def category_totals_sink(folder: str) -> sinks.Sink:
+    """Write every value's running totals to ``folder/totals``; the latest are kept in ``folder/latest``."""
+    emit = idempotent_batch_sink(folder, lambda results: {"totals": results})
+    return sinks.rolling_totals_sink(f"{folder}/latest", emit)
 
-    The latest total of each category is kept in a stored keyed table;
-    every result row is handed to a sink (here one that writes each batch's
-    rows into its own partition, so a repeated batch replaces its rows).
-    """
+
+def stream_category_rolling_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-category and grand running totals over arriving category values."""
     sess.prepare(spark)
-    values = stream_table(spark, tables_dir, "category_values")
-    run = StreamRun.fresh(spark, "stream_category_rolling_totals")
-    emit = idempotent_batch_sink(run.output, lambda results: {"totals": results})
-    sink = sinks.rolling_totals_sink(f"{run.checkpoint}_totals", emit)
-    runner.run_to_end(values, None, run.checkpoint, foreach_batch=sink)
-    return spark.read.parquet(f"{run.output}/totals").select(
-        "seq", "category", "key_total", "grand_total")
+    out = _run_sink(spark, "stream_category_rolling_totals", stream_table(spark, tables_dir, "category_values"),
+                    category_totals_sink)
+    return spark.read.parquet(f"{out}/totals").select("seq", "category", "key_total", "grand_total")
 
 
 def stream_running_average(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -335,34 +335,38 @@ def stream_session_burst_sums(spark: SparkSession, tables_dir: str) -> DataFrame
 def stream_topic_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The arriving topic log with consumer replays dropped, each record written once."""
     sess.prepare(spark)
-    run, _ = _run(spark, "stream_topic_dedup",
-                  dedup_topic_stream(stream_table(spark, tables_dir, "student_log")))
-    return runner.read_output(spark, run.output)
+    out = _run_sink(spark, "stream_topic_dedup", stream_table(spark, tables_dir, "student_log"), topic_dedup_sink)
+    return spark.read.parquet(f"{out}/records").drop("batch")
 
 
-def split_decoded(batch: DataFrame) -> dict[str, DataFrame]:
-    return {"records": batch.where(is_decoded(F.col("status"))).select(*DECODED_COLUMNS),
-            "quarantine": batch.where(~is_decoded(F.col("status"))).select(
-                "topic", "partition", "offset", "value", "status")}
+def stream_tally_running_grand_total(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The running total of all values in arrival order, one total per row, continuously."""
+    sess.prepare(spark)
+    out = _run_sink(spark, "stream_tally_running_grand_total", stream_table(spark, tables_dir, "tallies"),
+                    sinks.grand_total_sink)
+    return spark.read.parquet(f"{out}/totals").select("seq", "key", "grand_total")
+
+
+def stream_report_with_late_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The line window report with, per closed window, how many lines its watermark dropped."""
+    sess.prepare(spark)
+    out = _run_sink(spark, "stream_report_with_late_lines", stream_table(spark, tables_dir, "timed_lines"),
+                    line_report.report_sink)
+    return line_report.report_with_late_lines(spark, out)
 
 
 def student_ingest_restartable(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decoded student records ingested continuously; restarts neither lose nor repeat records."""
     sess.prepare(spark)
-    run = StreamRun.fresh(spark, "student_ingest_restartable")
-    stream = decoded_student_stream(stream_table(spark, tables_dir, "student_log"))
-    runner.run_to_end(stream, None, run.checkpoint,
-                      foreach_batch=idempotent_batch_sink(run.output, split_decoded))
-    return spark.read.parquet(f"{run.output}/records").select(*DECODED_COLUMNS)
+    out = _run_sink(spark, "student_ingest_restartable", stream_table(spark, tables_dir, "student_log"), ingest_sink)
+    return spark.read.parquet(f"{out}/records").select(*DECODED_COLUMNS)
 
 
 def stream_student_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Arriving student records re-encoded as JSON into a topic-shaped folder."""
     sess.prepare(spark)
-    stream = decoded_student_stream(stream_table(spark, tables_dir, "student_log"))
-    rows = publish_rows(stream.where(is_decoded(F.col("status"))))
-    run, _ = _run(spark, "stream_student_publish", rows)
-    return runner.read_output(spark, run.output)
+    out = _run_sink(spark, "stream_student_publish", stream_table(spark, tables_dir, "student_log"), publish_sink)
+    return spark.read.parquet(f"{out}/records").drop("batch")
 
 
 def publish_to_kafka(rows: DataFrame, options: dict[str, str], checkpoint: str,
@@ -370,9 +374,11 @@ def publish_to_kafka(rows: DataFrame, options: dict[str, str], checkpoint: str,
     """Continuously produce output-topic rows to Kafka; the checkpoint makes restarts resume.
 
     Kafka's sink is at-least-once: after a failure a batch may be produced
-    again, and consumers deduplicate by the source position in the payload.
+    again.  Rows with a ``headers`` column carry it along, so consumers can drop
+    such copies by the source position in it (``roster.source_header``).
     """
-    return runner.start(rows.select("key", "value", "topic"), None, checkpoint,
+    columns = [c for c in ("key", "value", "topic", "headers") if c in rows.columns]
+    return runner.start(rows.select(*columns), None, checkpoint,
                         available_now=False, processing_time=trigger, fmt="kafka",
                         options=options)
 
@@ -387,14 +393,15 @@ def stream_student_class_counts(spark: SparkSession, tables_dir: str) -> DataFra
 
 __all__ = [
     "bounded_replay", "closed_sessions_stream", "count_window_stream",
-    "cumulative_counts_stream", "decoded_student_stream", "dedup_topic_stream",
+    "cumulative_counts_stream", 
     "pairwise_average_stream", "sliding_sums_stream",
-    "even_values_stream", "idempotent_batch_sink", "publish_to_kafka", "split_decoded",
-    "stream_category_rolling_totals",
+    "even_values_stream", "idempotent_batch_sink", "ingest_sink", "publish_sink", "topic_dedup_sink", "publish_to_kafka", "split_decoded",
+    "category_totals_sink", "latest_category_sink", "stream_category_rolling_totals",
     "line_window_counts_stream", "line_window_report_stream",
     "running_average_stream", "stream_closed_sessions", "stream_count_window_sums",
     "stream_cumulative_counts", "stream_even_category_values", "stream_latest_category_upsert",
     "stream_line_window_counts", "stream_line_window_report", "stream_running_average",
-    "stream_session_burst_sums", "stream_student_class_counts", "stream_student_publish", "stream_topic_dedup",
+    "stream_report_with_late_lines", "stream_session_burst_sums", "stream_tally_running_grand_total",
+    "stream_student_class_counts", "stream_student_publish", "stream_topic_dedup",
     "student_class_counts_stream", "student_ingest_restartable",
 ]

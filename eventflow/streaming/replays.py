@@ -8,16 +8,15 @@ only around its own offsets.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .sinks import Sink
 from .tables import StoredTable
 
-Sink = Callable[[DataFrame, int], None]
-
 
 def bit_is_set(bitmap: Column, position: Column) -> Column:
     """Whether a bitmap built by ``bitmap_construct_agg`` has the bit at ``position``."""

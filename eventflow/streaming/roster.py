@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from ..functions import decode_students, encode_student, is_decoded
 from ..functions.student import to_record
-from .replays import SeenPositions, Sink
+from .replays import SeenPositions
+from .sinks import Sink
 from .tables import StoredTable, hashed
 from .topic_folder import TopicFolder
 

@@ -17,6 +17,27 @@ from ..operators.ordered import DEFAULT_ROWS_PER_BUCKET, bucket_width
 from .tables import StoredTable, hashed
 
 
+Sink = Callable[[DataFrame, int], None]
+
+
+def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    """Write the rows of a batch to ``path/batch=<id>``, replacing what an earlier delivery wrote there."""
+    (df.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("batch").parquet(path))
+
+
+def idempotent_batch_sink(folder: str, split: Callable[[DataFrame], dict[str, DataFrame]]) -> Sink:
+    """A sink writing several outputs per batch, each into ``folder/<name>``, from one pass over the batch."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            for name, df in split(batch).items():
+                write_batch(df, f"{folder}/{name}", batch_id)
+        finally:
+            batch.unpersist()
+    return write
+
+
 def _column_types(df: DataFrame, columns: Sequence[str]) -> str:
     return ", ".join(f"`{c}` {df.schema[c].dataType.simpleString()}" for c in columns)
 
@@ -132,3 +153,27 @@ def running_average_sink(state_table: str, emit: Callable[[DataFrame, int], None
         finally:
             fresh.unpersist()
     return apply
+
+
+def grand_total_sink(folder: str, key: str = "key", order: str = "seq", value: str = "v") -> Sink:
+    """The running total of all values in ``order``, one row per input row, in ``folder/totals``.
+
+    Rows arrive in ``order``; only copies may come later, so a row at or before
+    the last one counted is a copy.  Rows without a value are left out.
+    """
+    table = StoredTable(f"{folder}/total", "last long, total long")
+    newest = lambda rows: rows.agg(F.max(F.struct("last", "total")).alias("_t")).select("_t.*").where("last IS NOT NULL")
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        last, total = table.rows_before(batch.sparkSession, batch_id).first() or (None, 0)
+        rows = batch.where(F.col(value).isNotNull()).select(order, key, value)
+        fresh = rows if last is None else rows.where(F.col(order) > last)
+        scanned = running(fresh, [order], [Scan("_sum", "sum", value)], drop_copies=True)
+        totals = scanned.select(order, key, (F.col("_sum") + total).cast("long").alias("grand_total")).persist()
+        try:
+            write_batch(totals, f"{folder}/totals", batch_id)
+            table.upsert(newest(totals.select(F.col(order).cast("long").alias("last"),
+                                              F.col("grand_total").alias("total"))), batch_id, F.lit(0), newest)
+        finally:
+            totals.unpersist()
+    return apply

@@ -17,13 +17,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from eventflow.plans import categories, feeds, kiosks, students, tallies, value_lines
-from eventflow.sources import stream_folder
-from eventflow.streaming import jobs, runner, sinks
+from eventflow.plans import categories, feeds, kiosks, students, tallies, timed_lines, value_lines
+from eventflow.sources import drop_replays, stream_folder
+from eventflow.streaming import jobs, line_report, runner, sinks
 from eventflow.streaming.sessions import SessionTable
 from eventflow.streaming.tables import StoredTable
 
-from .helpers import rows_of
+from .helpers import duck_rows, rows_of
 
 
 def split_table(src: str, dest: str, order: list[str], parts: int) -> list[str]:
@@ -118,8 +118,7 @@ def test_ingest_resumes_without_loss_or_repeats(spark, request, tables, tmp_path
     sf001 = request.getfixturevalue(tables)
     out = str(tmp_path / "tables")
     _, _ = run_in_two_parts(spark, tmp_path, f"{sf001}/student_log.parquet",
-                            ["topic", "partition", "offset"], jobs.decoded_student_stream,
-                            foreach_batch=jobs.idempotent_batch_sink(out, jobs.split_decoded))
+                            ["topic", "partition", "offset"], lambda log: log, foreach_batch=jobs.ingest_sink(out))
     got = spark.read.parquet(f"{out}/records").drop("batch")
     expected = students.student_decode_log(spark, sf001)
     assert got.count() == expected.count()
@@ -127,9 +126,10 @@ def test_ingest_resumes_without_loss_or_repeats(spark, request, tables, tmp_path
 
 
 def test_topic_dedup_stream(spark, sf001, tmp_path):
-    out, _ = run_in_two_parts(spark, tmp_path, f"{sf001}/student_log.parquet",
-                              ["topic", "partition", "offset"], jobs.dedup_topic_stream)
-    got = spark.read.parquet(out)
+    out = str(tmp_path / "log")
+    run_in_two_parts(spark, tmp_path, f"{sf001}/student_log.parquet", ["topic", "partition", "offset"],
+                     lambda log: log, foreach_batch=jobs.topic_dedup_sink(out))
+    got = spark.read.parquet(f"{out}/records")
     log = spark.read.parquet(f"{sf001}/student_log.parquet")
     assert got.count() == log.select("topic", "partition", "offset").distinct().count()
     assert rows_of(got.select("topic", "partition", "offset").distinct()) == rows_of(
@@ -170,12 +170,10 @@ def test_bounded_replay_again_adds_nothing(spark, sf001, tmp_path):
 
 
 def test_publish_stream_equals_batch(spark, sf001, tmp_path):
-    out, _ = run_in_two_parts(spark, tmp_path, f"{sf001}/student_log.parquet",
-                              ["topic", "partition", "offset"],
-                              lambda log: students.publish_rows(
-                                  jobs.decoded_student_stream(log).where(
-                                      "status in ('ok', 'incomplete')")))
-    got = spark.read.parquet(out)
+    out = str(tmp_path / "published")
+    run_in_two_parts(spark, tmp_path, f"{sf001}/student_log.parquet", ["topic", "partition", "offset"],
+                     lambda log: log, foreach_batch=jobs.publish_sink(out))
+    got = spark.read.parquet(f"{out}/records").drop("batch")
     assert rows_of(got) == rows_of(students.student_publish(spark, sf001))
 
 
@@ -223,16 +221,46 @@ def test_sliding_sums_stream(spark, sf001, tmp_path):
     assert rows_of(got) == rows_of(feeds.dual_feed_sliding_sums(spark, sf001))
 
 
-def test_bounded_topic_dedup_stream(spark, sf001, tmp_path):
-    # the bounded form assumes records arrive roughly in record-time order
-    out, _ = run_in_two_parts(spark, tmp_path, f"{sf001}/student_log.parquet",
-                              ["timestamp", "topic", "partition", "offset"],
-                              lambda log: jobs.dedup_topic_stream(log, within="1 hour"))
-    got = spark.read.parquet(out).select("topic", "partition", "offset")
-    log = spark.read.parquet(f"{sf001}/student_log.parquet")
-    expected = log.select("topic", "partition", "offset").distinct()
-    assert got.count() == expected.count()
-    assert rows_of(got) == rows_of(expected)
+def test_topic_dedup_stream_when_replays_come_late(spark, sf0001, tmp_path):
+    """Records in record-time order, so that copies and old offsets come in later batches."""
+    out = str(tmp_path / "log")
+    run_in_two_parts(spark, tmp_path, f"{sf0001}/student_log.parquet", ["timestamp", "topic", "partition", "offset"],
+                     lambda log: log, foreach_batch=jobs.topic_dedup_sink(out))
+    got = spark.read.parquet(f"{out}/records").drop("batch")
+    assert rows_of(got) == rows_of(drop_replays(spark.read.parquet(f"{sf0001}/student_log.parquet")))
+
+
+@pytest.mark.parametrize("tables", ["sf0001", "odd"])
+def test_grand_total_stream(spark, request, tables, tmp_path):
+    folder, out = request.getfixturevalue(tables), str(tmp_path / "totals")
+    run_in_two_parts(spark, tmp_path, f"{folder}/tallies.parquet", ["seq"], lambda t: t,
+                     foreach_batch=sinks.grand_total_sink(out))
+    got = spark.read.parquet(f"{out}/totals").select("seq", "key", "grand_total")
+    assert rows_of(got) == rows_of(tallies.tally_running_grand_total(spark, folder))
+
+
+@pytest.mark.parametrize("tables", ["sf0001", "odd"])
+def test_report_accounts_for_late_lines(spark, request, tables, tmp_path):
+    folder, out = request.getfixturevalue(tables), str(tmp_path / "report")
+    run_in_two_parts(spark, tmp_path, f"{folder}/timed_lines.parquet", ["seq"], lambda t: t,
+                     foreach_batch=line_report.report_sink(out))
+    columns, expected = duck_rows(folder, timed_lines.REPORT_WITH_LATE_LINES)
+    got = line_report.report_with_late_lines(spark, out)
+    assert got.columns == columns and rows_of(got) == expected
+    # the side output has each late line once, as the batch audit does
+    late = spark.read.parquet(f"{out}/late").select("seq", "key", "event_time")
+    assert rows_of(late) == rows_of(timed_lines.late_line_audit(spark, folder).select("seq", "key", "event_time"))
+
+
+@pytest.mark.parametrize("tables", ["sf0001", "odd"])
+def test_corrected_report_has_every_line(spark, request, tables, tmp_path):
+    folder, path = request.getfixturevalue(tables), str(tmp_path / "report")
+    timed_lines.merge_report(path, timed_lines.line_window_report(spark, folder), 0)
+    corrections = timed_lines.line_report_corrections(spark, folder)
+    whole = timed_lines.window_report_frame(timed_lines.marked_lines(spark, folder).withColumn("late", F.lit(False)))
+    for batch_id in (1, 2):  # merging them again changes nothing
+        timed_lines.merge_report(path, corrections, batch_id)
+        assert rows_of(timed_lines.stored_report(path).read(spark)) == rows_of(whole)
 
 
 def arriving(spark, tmp_path, batches, schema, build):
@@ -277,7 +305,7 @@ def test_session_sums_survive_late_events_and_restarts(spark, sf0001, tmp_path):
     pq.write_table(shuffled.append_column("place", pa.array(range(table.num_rows))), f"{tmp_path}/shuffled.parquet")
     files = split_table(f"{tmp_path}/shuffled.parquet", stage, ["place"], 6)
     inbox.mkdir()
-    sessions = SessionTable(str(tmp_path / "sessions"), period_ms=60_000)
+    sessions = SessionTable(str(tmp_path / "sessions"))
     for i in range(0, len(files), 2):
         arrive(files[i:i + 2], str(inbox))
         runner.run_to_end(stream_folder(spark, str(inbox), spark.read.parquet(src).schema, max_files_per_trigger=1),
