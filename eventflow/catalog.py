@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from .plans import categories, feeds, kiosks, student_tables, students, tallies, timed_lines, value_lines
 from .streaming import jobs as stream
-from .streaming import line_report, sinks
+from .streaming import line_report, sinks, windows
 from .streaming.sessions import session_sums_sink
 
 BATCH = {
@@ -70,20 +70,20 @@ BATCH = {
 STREAMS = {
     "replay_session_events": ("session_events", lambda df: df),
     "even_category_values": ("category_values", stream.even_values_stream),
-    "running_average": ("tallies", stream.running_average_stream),
-    "count_window_sums": ("tallies", stream.count_window_stream),
     "line_window_counts": ("value_lines", stream.line_window_counts_stream),
-    "cumulative_counts": ("value_lines", stream.cumulative_counts_stream),
     "line_window_report": ("timed_lines", stream.line_window_report_stream),
     "closed_sessions": ("session_events", stream.closed_sessions_stream),
-    "student_class_counts": ("student_log", stream.student_class_counts_stream),
 }
 
 SINKS = {
     "category_rolling_totals": ("category_values", stream.category_totals_sink),
+    "count_window_sums": ("tallies", sinks.count_windows_sink),
+    "cumulative_counts": ("value_lines", windows.cumulative_counts_sink),
     "latest_category_upsert": ("category_values", stream.latest_category_sink),
     "report_with_late_lines": ("timed_lines", line_report.report_sink),
+    "running_average": ("tallies", stream.average_sink),
     "session_burst_sums": ("session_events", session_sums_sink),
+    "student_class_counts": ("student_log", stream.student_counts_sink),
     "student_ingest": ("student_log", stream.ingest_sink),
     "student_publish": ("student_log", stream.publish_sink),
     "tally_running_grand_total": ("tallies", sinks.grand_total_sink),

@@ -30,7 +30,7 @@ from ..plans.categories import keep_even
 from ..plans.students import DECODED_COLUMNS, STUDENTS, publish_rows
 from ..sources import stream_table
 from ..sources.topics import select_topics
-from . import line_report, runner, sinks, state
+from . import line_report, runner, sinks, state, windows
 from .replays import SeenPositions
 from .sessions import SessionTable
 from .sinks import idempotent_batch_sink
@@ -106,22 +106,6 @@ def closed_sessions_stream(events: DataFrame, gap: str = "5 seconds") -> DataFra
 
 # --- keyed state ------------------------------------------------------------------------
 
-def running_average_stream(tallies: DataFrame) -> DataFrame:
-    """Per key never-reset count and sum, one row per input row from the second on."""
-    rows = tallies.select("seq", "key", "v").where(F.col("v").isNotNull())
-    return rows.groupBy("key").applyInPandasWithState(
-        state.running_average, state.RUNNING_AVERAGE_OUTPUT, state.RUNNING_AVERAGE_STATE,
-        "append", GroupStateTimeout.NoTimeout)
-
-
-def count_window_stream(tallies: DataFrame, size: int = 5) -> DataFrame:
-    """Per key, sums over consecutive windows of ``size`` rows, the open window kept in state."""
-    rows = tallies.select("seq", "key", "v").where(F.col("v").isNotNull())
-    return rows.groupBy("key").applyInPandasWithState(
-        state.count_windows(size), state.COUNT_WINDOW_OUTPUT, state.COUNT_WINDOW_STATE,
-        "append", GroupStateTimeout.NoTimeout)
-
-
 def pairwise_average_stream(tallies: DataFrame) -> DataFrame:
     """Per key, the truncated average of each disjoint consecutive pair, state cleared on emit."""
     rows = tallies.select("seq", "key", "v").where(F.col("v").isNotNull())
@@ -142,49 +126,6 @@ def sliding_sums_stream(rows: DataFrame, size: int = 5, slide: int = 4) -> DataF
         "append", GroupStateTimeout.NoTimeout)
 
 
-def cumulative_counts_stream(lines: DataFrame, size_us: int = 5_000_000) -> DataFrame:
-    """Whole-line keys per arrival window with never-reset totals, windows written once closed."""
-    # Rows are late by the end of their window, not by their own time.  With a delay of
-    # one window the watermark is the start of the newest window, so open windows take all.
-    t_us = F.unix_micros("received_at")
-    closes = F.timestamp_micros(t_us - F.pmod(t_us, F.lit(size_us)) + size_us)
-    keyed = (lines.select(F.col("value").alias("key"), "seq", closes.alias("closes"), t_us.alias("t_us"))
-                  .withWatermark("closes", f"{size_us} microseconds"))
-    out = keyed.groupBy("key").applyInPandasWithState(
-        state.cumulative_window_counts(size_us), state.CUMULATIVE_OUTPUT, state.CUMULATIVE_STATE,
-        "append", GroupStateTimeout.EventTimeTimeout)
-    return out.select("key", F.timestamp_micros("window_start_us").alias("window_start"),
-                      F.timestamp_micros(F.col("window_start_us") + size_us).alias("window_end"),
-                      "n", "cumulative")
-
-
-def student_class_counts_stream(log: DataFrame, size: str = "5 seconds",
-                                delay: str = "5 seconds") -> DataFrame:
-    """Men and others per sex and window of clamped time, written once the watermark closes it.
-
-    Each partition's time is clamped to its running maximum in keyed state
-    (partitions are the unit of order), then a watermarked window count runs.
-    """
-    recs = select_topics(log, topics=[STUDENTS])
-    decoded = decode_students(recs.withColumnRenamed("timestamp", "record_time"))
-    valid = decoded.where(is_decoded(F.col("status")) & F.col("timestamp").isNotNull()
-                          & F.col("sex").isNotNull()).select("partition", "offset", "sex",
-                                                             "timestamp")
-    clamped = valid.groupBy("partition").applyInPandasWithState(
-        state.clamp_to_running_max,
-        "partition int, offset long, sex string, timestamp long, clamped_ms long",
-        state.CLAMP_STATE, "append", GroupStateTimeout.NoTimeout)
-    timed = (clamped.withColumn("clamped_time", F.timestamp_millis("clamped_ms"))
-                    .withWatermark("clamped_time", delay))
-    counted = timed.groupBy("sex", F.window("clamped_time", size).alias("_w")).agg(
-        F.count_if(F.col("sex") == "man").alias("_a"),
-        F.count_if(F.col("sex") != "man").alias("_b"))
-    pairs = F.array(F.struct(F.lit("man").alias("label"), F.col("_a").alias("n")),
-                    F.struct(F.lit("woman").alias("label"), F.col("_b").alias("n")))
-    return counted.select("sex", F.col("_w.start").alias("window_start"),
-                          F.col("_w.end").alias("window_end"), F.inline(pairs))
-
-
 # --- sinks that merge -------------------------------------------------------------------
 
 def topic_dedup_sink(folder: str) -> sinks.Sink:
@@ -274,20 +215,25 @@ def stream_category_rolling_totals(spark: SparkSession, tables_dir: str) -> Data
     return spark.read.parquet(f"{out}/totals").select("seq", "category", "key_total", "grand_total")
 
 
+def average_sink(folder: str) -> sinks.Sink:
+    """Write the keyed running average of tallies to ``folder/averages``."""
+    emit = idempotent_batch_sink(folder, lambda results: {"averages": results})
+    return sinks.running_average_sink(f"{folder}/keys", emit)
+
+
 def stream_running_average(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The keyed running average maintained continuously over arriving tallies."""
     sess.prepare(spark)
-    run, _ = _run(spark, "stream_running_average",
-                  running_average_stream(stream_table(spark, tables_dir, "tallies")))
-    return runner.read_output(spark, run.output).select("seq", "key", "n", "avg")
+    out = _run_sink(spark, "stream_running_average", stream_table(spark, tables_dir, "tallies"), average_sink)
+    return spark.read.parquet(f"{out}/averages").select("seq", "key", "n", "avg")
 
 
 def stream_count_window_sums(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per key sums over count windows of 5 rows, continuously."""
     sess.prepare(spark)
-    run, _ = _run(spark, "stream_count_window_sums",
-                  count_window_stream(stream_table(spark, tables_dir, "tallies")))
-    return runner.read_output(spark, run.output).select("key", "window_no", "last_seq", "total")
+    out = _run_sink(spark, "stream_count_window_sums", stream_table(spark, tables_dir, "tallies"),
+                    sinks.count_windows_sink)
+    return spark.read.parquet(f"{out}/windows").select("key", "window_no", "last_seq", "total")
 
 
 def stream_line_window_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -301,9 +247,9 @@ def stream_line_window_counts(spark: SparkSession, tables_dir: str) -> DataFrame
 def stream_cumulative_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whole-line keys per 5 s arrival window with running totals, continuously."""
     sess.prepare(spark)
-    run, _ = _run(spark, "stream_cumulative_counts",
-                  cumulative_counts_stream(stream_table(spark, tables_dir, "value_lines")))
-    return runner.read_output(spark, run.output)
+    out = _run_sink(spark, "stream_cumulative_counts", stream_table(spark, tables_dir, "value_lines"),
+                    windows.cumulative_counts_sink)
+    return spark.read.parquet(f"{out}/counts").drop("batch")
 
 
 def stream_line_window_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -383,25 +329,13 @@ def publish_to_kafka(rows: DataFrame, options: dict[str, str], checkpoint: str,
                         options=options)
 
 
+def student_counts_sink(folder: str) -> sinks.Sink:
+    return windows.class_counts_sink(folder, STUDENTS)
+
+
 def stream_student_class_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Men and others per sex and 5 s clamped-time window, continuously."""
     sess.prepare(spark)
-    run, _ = _run(spark, "stream_student_class_counts",
-                  student_class_counts_stream(stream_table(spark, tables_dir, "student_log")))
-    return runner.read_output(spark, run.output)
-
-
-__all__ = [
-    "bounded_replay", "closed_sessions_stream", "count_window_stream",
-    "cumulative_counts_stream", 
-    "pairwise_average_stream", "sliding_sums_stream",
-    "even_values_stream", "idempotent_batch_sink", "ingest_sink", "publish_sink", "topic_dedup_sink", "publish_to_kafka", "split_decoded",
-    "category_totals_sink", "latest_category_sink", "stream_category_rolling_totals",
-    "line_window_counts_stream", "line_window_report_stream",
-    "running_average_stream", "stream_closed_sessions", "stream_count_window_sums",
-    "stream_cumulative_counts", "stream_even_category_values", "stream_latest_category_upsert",
-    "stream_line_window_counts", "stream_line_window_report", "stream_running_average",
-    "stream_report_with_late_lines", "stream_session_burst_sums", "stream_tally_running_grand_total",
-    "stream_student_class_counts", "stream_student_publish", "stream_topic_dedup",
-    "student_class_counts_stream", "student_ingest_restartable",
-]
+    out = _run_sink(spark, "stream_student_class_counts", stream_table(spark, tables_dir, "student_log"),
+                    student_counts_sink)
+    return windows.class_counts(spark, out)

@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 
 from ..functions import parse_timed_lines
 from ..functions.parsing import millis_to_timestamp
-from ..operators import mark_late
+from ..operators import Scan, mark_late
 from ..operators.windows import window_number
 from .sinks import Sink, write_batch
-from .tables import BUCKET, StoredTable, hashed
+from .windows import OpenWindows, Progress
 
-SPREAD = 16
 WINDOW_MS, DELAY_MS = 3_000, 10_000
+VALUES = [Scan("n", "sum", "n"), Scan("first", "min", "first"), Scan("last", "max", "last")]
 
 
 def report_sink(folder: str, size_ms: int = WINDOW_MS, delay_ms: int = DELAY_MS) -> Sink:
@@ -28,41 +28,26 @@ def report_sink(folder: str, size_ms: int = WINDOW_MS, delay_ms: int = DELAY_MS)
 
     Lines (``seq, value``) arrive in ``seq`` order; only copies may come later.
     """
-    # each bucket also has one row without a window: the last line taken in and the largest time so far
-    table = StoredTable(f"{folder}/open", "key string, window long, n long, first long, last long, seq long, top long")
+    progress = Progress(f"{folder}/progress")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        before = table.rows_before(spark, batch_id)
-        last_seq, top = before.where("window IS NULL").agg(F.max("seq"), F.coalesce(F.max("top"), F.lit(0))).first()
+        before = {"seq": None, "top": 0} | progress.before(spark, batch_id)
         lines = parse_timed_lines(batch).where("valid").select("seq", "key", "ms")
-        fresh = lines if last_seq is None else lines.where(F.col("seq") > last_seq)
-        marked = mark_late(fresh, ["seq"], "ms", size_ms, delay_ms, initial_ms=top, drop_copies=True).select(
+        fresh = lines if before["seq"] is None else lines.where(F.col("seq") > before["seq"])
+        marked = mark_late(fresh, ["seq"], "ms", size_ms, delay_ms, initial_ms=before["top"], drop_copies=True).select(
             "seq", "key", "ms", "late", window_number(F.col("ms"), size_ms).alias("window")).persist()
         try:
-            new_seq, new_top = marked.agg(F.max("seq"), F.max("ms")).first()
-            if new_seq is None:
-                new_seq, new_top = last_seq, top
-            top = max(top, new_top)
+            seq, top = marked.agg(F.max("seq"), F.max("ms")).first()
+            now = before if seq is None else {"seq": seq, "top": max(before["top"], top)}
             write_batch(marked.where("late").select("seq", "key", millis_to_timestamp(F.col("ms")).alias("event_time"),
                                                     "window"), f"{folder}/late", batch_id)
-            taken = marked.where(~F.col("late")).groupBy("key", "window").agg(
+            kept = marked.where(~F.col("late")).groupBy("key", "window").agg(
                 F.count(F.lit(1)).alias("n"), F.min("ms").alias("first"), F.max("ms").alias("last"))
-            windows = (before.where("window IS NOT NULL").select(*taken.columns).union(taken).groupBy("key", "window")
-                       .agg(F.sum("n").alias("n"), F.min("first").alias("first"), F.max("last").alias("last"))).persist()
-            try:
-                closed = F.col("window") < window_number(F.lit(top - delay_ms + 1), size_ms)
-                write_batch(windows.where(closed), f"{folder}/report", batch_id)
-                still_open = windows.where(~closed).select(
-                    "*", F.lit(None).cast("long").alias("seq"), F.lit(None).cast("long").alias("top"),
-                    hashed("key", buckets=SPREAD).alias(BUCKET))
-                progress = spark.range(SPREAD).select(
-                    *[F.lit(None).cast(t).alias(c) for c, t in windows.dtypes],
-                    F.lit(new_seq).cast("long").alias("seq"), F.lit(top).cast("long").alias("top"),
-                    F.col("id").alias(BUCKET))
-                table.merge(spark, batch_id, range(SPREAD), lambda _: still_open.union(progress))
-            finally:
-                windows.unpersist()
+            OpenWindows(f"{folder}/open", VALUES).add(
+                kept, batch_id, (now["top"] - delay_ms + 1) // size_ms,
+                lambda closed: write_batch(closed, f"{folder}/report", batch_id))
+            progress.set(spark, batch_id, now)
         finally:
             marked.unpersist()
     return apply

@@ -177,3 +177,39 @@ def grand_total_sink(folder: str, key: str = "key", order: str = "seq", value: s
         finally:
             totals.unpersist()
     return apply
+
+
+def count_windows_sink(folder: str, size: int = 5, key: str = "key", order: str = "seq", value: str = "v") -> Sink:
+    """Per key, sums over consecutive windows of ``size`` rows, full ones written once to ``folder/windows``.
+
+    Rows of a key arrive in ``order``; one at or before the key's last position
+    is a copy.  Rows without a value are left out.  A hot key is counted in many
+    tasks; of each key only its row count, last position and the sum of its
+    unfinished window are stored.
+    """
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.where(F.col(value).isNotNull()).select(order, key, value)
+        table = StoredTable(f"{folder}/keys", f"{_column_types(rows, [key])}, n long, last long, unfinished long")
+        touched = [r[0] for r in rows.select(hashed(key)).distinct().collect()]
+        before = table.rows_before(batch.sparkSession, batch_id, touched)
+        fresh = lookup(rows, before, key, "left").where(F.col("last").isNull() | (F.col(order) > F.col("last")))
+        counted = running(fresh.select(order, key, value, "n"), [order], [Scan("_i", "count")], keys=[key],
+                          drop_copies=True)
+        window = F.expr(f"(coalesce(n, 0) + _i - 1) div {size} + 1")
+        new = counted.groupBy(key, window.alias("window_no")).agg(
+            F.count(F.lit(1)).alias("rows"), F.max(order).alias("last_seq"), F.sum(value).alias("total"))
+        left_over = before.select(key, F.expr(f"n div {size} + 1").alias("window_no"), (F.col("n") % size).alias("rows"),
+                                  F.col("last").alias("last_seq"), F.col("unfinished").alias("total"))
+        windows = new.union(left_over).groupBy(key, "window_no").agg(
+            F.sum("rows").alias("rows"), F.max("last_seq").alias("last_seq"), F.sum("total").alias("total")).persist()
+        try:
+            write_batch(windows.where(F.col("rows") == size).select(key, "window_no", "last_seq", "total"),
+                        f"{folder}/windows", batch_id)
+            latest = latest_per_key(windows, [key], "window_no", ["rows", "last_seq", "total"])
+            table.upsert(latest.select(
+                key, ((F.col("window_no") - 1) * size + F.col("rows")).alias("n"), F.col("last_seq").alias("last"),
+                F.when(F.col("rows") < size, F.col("total")).otherwise(0).cast("long").alias("unfinished")),
+                batch_id, hashed(key), lambda both: latest_per_key(both, [key], "n", ["last", "unfinished"]))
+        finally:
+            windows.unpersist()
+    return apply

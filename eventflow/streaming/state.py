@@ -24,13 +24,6 @@ from pyspark import cloudpickle
 # NumPy and pandas, not this package on their path.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-RUNNING_AVERAGE_STATE = "n long, total long, last_seq long"
-RUNNING_AVERAGE_OUTPUT = "seq long, key long, n long, avg long"
-COUNT_WINDOW_STATE = "rows long, partial long, windows long, last_seq long"
-COUNT_WINDOW_OUTPUT = "key long, window_no long, last_seq long, total long"
-CUMULATIVE_STATE = "total long, open_windows string, last_seq long"
-CUMULATIVE_OUTPUT = "key string, window_start_us long, n long, cumulative long"
-CLAMP_STATE = "max_ms long, last_offset long"
 PAIRWISE_STATE = "pending_seq long, pending_v long, last_seq long"
 PAIRWISE_OUTPUT = "seq long, key long, avg long"
 SLIDING_STATE = "rows long, recent string, last_seq long"
@@ -67,98 +60,6 @@ def _new_rows(batches: Iterator[pd.DataFrame], order: str, last,
     return {c: a[idx] for c, a in cols.items()}
 
 
-def running_average(key, batches, state):
-    """Never-reset count and sum per key; emit the truncated average from the 2nd row on."""
-    n0, total0, last = state.get if state.exists else (0, 0, None)
-    rows = _new_rows(batches, "seq", last, ("seq", "v"))
-    if rows is None:
-        return
-    v = rows["v"].astype(np.int64)
-    n = n0 + np.arange(1, len(v) + 1, dtype=np.int64)
-    total = total0 + np.cumsum(v)
-    keep = n >= 2
-    state.update((int(n[-1]), int(total[-1]), int(rows["seq"][-1])))
-    if keep.any():
-        yield pd.DataFrame({"seq": rows["seq"][keep], "key": key[0],
-                            "n": n[keep], "avg": truncating_div(total[keep], n[keep])})
-
-
-def count_windows(size: int):
-    """State function summing each key's consecutive windows of ``size`` rows."""
-    def apply(key, batches, state):
-        rows0, partial0, windows0, last = state.get if state.exists else (0, 0, 0, None)
-        rows = _new_rows(batches, "seq", last, ("seq", "v"))
-        if rows is None:
-            return
-        v = rows["v"].astype(np.int64)
-        seq = rows["seq"].astype(np.int64)
-        pos = rows0 + np.arange(1, len(v) + 1, dtype=np.int64)  # position in the open run
-        run = (pos - 1) // size  # 0 for the run already open, then later runs
-        totals = np.zeros(int(run[-1]) + 1, dtype=np.int64)
-        np.add.at(totals, run, v)
-        totals[0] += partial0
-        ends = pos % size == 0
-        done = run[ends]
-        left = int(pos[-1] % size)
-        partial = int(totals[run[-1]]) if left else 0
-        state.update((left, partial, int(windows0 + len(done)), int(seq[-1])))
-        if len(done):
-            yield pd.DataFrame({"key": key[0], "window_no": windows0 + done + 1,
-                                "last_seq": seq[ends], "total": totals[done]})
-    return apply
-
-
-def cumulative_window_counts(size_us: int):
-    """State function counting a key's rows per tumbling window, emitting each window
-    once the watermark has passed its end, together with the key's running total."""
-    def apply(key, batches, state):
-        if state.exists:
-            total, open_json, last = state.get
-            open_windows = {int(k): int(c) for k, c in json.loads(open_json).items()}
-        else:
-            total, open_windows, last = 0, {}, None
-        if not state.hasTimedOut:
-            rows = _new_rows(batches, "seq", last, ("seq", "t_us"))
-            if rows is not None:
-                starts = rows["t_us"].astype(np.int64)
-                starts = starts - np.mod(starts, size_us)
-                ws, counts = np.unique(starts, return_counts=True)
-                for w, c in zip(ws.tolist(), counts.tolist()):
-                    open_windows[w] = open_windows.get(w, 0) + c
-                last = int(rows["seq"][-1])
-        watermark_us = state.getCurrentWatermarkMs() * 1000
-        closed = sorted(w for w in open_windows if w + size_us <= watermark_us)
-        out_w, out_n, out_c = [], [], []
-        for w in closed:
-            n = open_windows.pop(w)
-            total += n
-            out_w.append(w)
-            out_n.append(n)
-            out_c.append(total)
-        state.update((int(total), json.dumps({str(k): v for k, v in open_windows.items()}),
-                      last))
-        if open_windows:
-            # fire again once the watermark reaches the end of the oldest open window
-            state.setTimeoutTimestamp(int((min(open_windows) + size_us) // 1000) - 1)
-        if out_w:
-            yield pd.DataFrame({"key": key[0], "window_start_us": out_w, "n": out_n,
-                                "cumulative": out_c})
-    return apply
-
-
-def clamp_to_running_max(key, batches, state):
-    """Replace each row's ``ms`` by the partition's running maximum, in offset order."""
-    max0, last = state.get if state.exists else (None, None)
-    rows = _new_rows(batches, "offset", last, ("partition", "offset", "sex", "timestamp"))
-    if rows is None:
-        return
-    clamped = np.maximum.accumulate(rows["timestamp"].astype(np.int64))
-    if max0 is not None:
-        clamped = np.maximum(clamped, max0)
-    state.update((int(clamped[-1]), int(rows["offset"][-1])))
-    yield pd.DataFrame({**rows, "clamped_ms": clamped})
-
-
 def pairwise_average(key, batches, state):
     """Average of disjoint consecutive pairs per key; the state holds at most one pending row."""
     pending_seq, pending_v, last = state.get if state.exists else (None, None, None)

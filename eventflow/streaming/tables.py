@@ -19,9 +19,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 BUCKET, SLOT, BATCH = "_bucket", "_slot", "_batch"
-DEFAULT_BUCKETS = 64
+DEFAULT_BUCKETS = 16
 
 
 def hashed(*keys: str, buckets: int = DEFAULT_BUCKETS) -> Column:
@@ -40,30 +41,35 @@ class StoredTable:
     path: str
     schema: str
 
-    def _stored(self, spark: SparkSession) -> DataFrame:
-        layout = f"{self.schema}, {BATCH} long, {BUCKET} long, {SLOT} int"
+    def _stored(self, spark: SparkSession) -> DataFrame | None:
+        """Everything in the folder, or nothing before the first merge."""
         try:
-            return spark.read.schema(layout).parquet(self.path)
+            return spark.read.schema(f"{self.schema}, {BATCH} long, {BUCKET} long, {SLOT} int").parquet(self.path)
         except Exception as error:
-            if _is_missing(error):  # nothing merged yet
-                return spark.createDataFrame([], layout)
+            if _is_missing(error):
+                return None
             raise
 
-    def _slots(self, stored: DataFrame, before: int | None) -> tuple[list[int], list[int]]:
+    def _slots(self, stored: DataFrame | None, before: int | None) -> tuple[list[int], list[int]]:
         """The buckets whose newest state (before a batch) lies in slot 0, and those with slot 1."""
+        if stored is None:
+            return [], []
         if before is not None:
             stored = stored.where(F.col(BATCH) < before)
         newest = stored.groupBy(BUCKET).agg(F.max_by(SLOT, BATCH).alias(SLOT)).collect()
         return tuple([r[BUCKET] for r in newest if r[SLOT] == slot] for slot in (0, 1))
 
-    def _state(self, stored: DataFrame, slots: tuple[list[int], list[int]]) -> DataFrame:
+    def _state(self, spark: SparkSession, stored: DataFrame | None, slots: tuple[list[int], list[int]]) -> DataFrame:
+        if not any(slots):  # an empty range costs no job and lets Spark leave out what joins with it
+            fields = StructType.fromDDL(f"{self.schema}, {BUCKET} long")
+            return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in fields])
         first, second = (F.col(BUCKET).isin(buckets) & (F.col(SLOT) == slot) for slot, buckets in enumerate(slots))
         return stored.where(first | second).drop(BATCH, SLOT)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The rows of the table as the last merge left them."""
         stored = self._stored(spark)
-        return self._state(stored, self._slots(stored, None)).drop(BUCKET)
+        return self._state(spark, stored, self._slots(stored, None)).drop(BUCKET)
 
     def merge(self, spark: SparkSession, batch_id: int, buckets: Iterable[int],
               change: Callable[[DataFrame], DataFrame]) -> None:
@@ -76,10 +82,12 @@ class StoredTable:
         buckets = sorted(set(buckets))
         if not buckets:
             return
-        stored = self._stored(spark).where(F.col(BUCKET).isin(buckets))
+        stored = self._stored(spark)
+        if stored is not None:
+            stored = stored.where(F.col(BUCKET).isin(buckets))
         slots = self._slots(stored, batch_id)
-        columns = [c for c in stored.columns if c not in (BATCH, SLOT)]
-        changed = change(self._state(stored, slots)).select(*columns)
+        state = self._state(spark, stored, slots)
+        changed = change(state).select(*state.columns)
         # the rows of a bucket go to one task, or to several if there are very many
         (changed.withColumn(BATCH, F.lit(batch_id).cast("long"))
          .withColumn(SLOT, F.when(F.col(BUCKET).isin(slots[0]), 1).otherwise(0))
@@ -95,14 +103,17 @@ class StoredTable:
         together and returns one row per key; ``bucket`` depends on the key alone.
         """
         spark = changes.sparkSession
-        changes = changes.withColumn(BUCKET, bucket.cast("long"))
-        touched = [r[0] for r in changes.select(BUCKET).distinct().collect()]
-        self.merge(spark, batch_id, touched, lambda rows: combine(
-            rows.unionByName(changes).drop(BUCKET)).withColumn(BUCKET, bucket.cast("long")))
+        changes = changes.withColumn(BUCKET, bucket.cast("long")).persist()
+        try:
+            touched = [r[0] for r in changes.select(BUCKET).distinct().collect()]
+            self.merge(spark, batch_id, touched, lambda rows: combine(
+                rows.unionByName(changes).drop(BUCKET)).withColumn(BUCKET, bucket.cast("long")))
+        finally:
+            changes.unpersist()
 
     def rows_before(self, spark: SparkSession, batch_id: int, buckets: Iterable[int] | None = None) -> DataFrame:
         """The rows that the table, or some of its buckets, held before a batch."""
         stored = self._stored(spark)
-        if buckets is not None:
+        if stored is not None and buckets is not None:
             stored = stored.where(F.col(BUCKET).isin(sorted(set(buckets))))
-        return self._state(stored, self._slots(stored, batch_id)).drop(BUCKET)
+        return self._state(spark, stored, self._slots(stored, batch_id)).drop(BUCKET)

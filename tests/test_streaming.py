@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from eventflow.plans import categories, feeds, kiosks, students, tallies, timed_lines, value_lines
 from eventflow.sources import drop_replays, stream_folder
-from eventflow.streaming import jobs, line_report, runner, sinks
+from eventflow.streaming import jobs, line_report, runner, sinks, windows
 from eventflow.streaming.sessions import SessionTable
 from eventflow.streaming.tables import StoredTable
 
@@ -74,18 +74,20 @@ def run_in_two_parts(spark, tmp_path, src, order, build, **sink):
 @pytest.mark.parametrize("tables", ["sf001", "odd"])
 def test_running_average_stream(spark, request, tables, tmp_path):
     sf001 = request.getfixturevalue(tables)
-    out, _ = run_in_two_parts(spark, tmp_path, f"{sf001}/tallies.parquet", ["seq"],
-                              jobs.running_average_stream)
-    got = spark.read.parquet(out).select("seq", "key", "n", "avg")
+    out = str(tmp_path / "averages")
+    run_in_two_parts(spark, tmp_path, f"{sf001}/tallies.parquet", ["seq"], lambda t: t,
+                     foreach_batch=jobs.average_sink(out))
+    got = spark.read.parquet(f"{out}/averages").select("seq", "key", "n", "avg")
     assert rows_of(got) == rows_of(tallies.keyed_running_average(spark, sf001))
 
 
 @pytest.mark.parametrize("tables", ["sf001", "odd"])
 def test_count_window_stream(spark, request, tables, tmp_path):
     sf001 = request.getfixturevalue(tables)
-    out, _ = run_in_two_parts(spark, tmp_path, f"{sf001}/tallies.parquet", ["seq"],
-                              jobs.count_window_stream)
-    got = spark.read.parquet(out).select("key", "window_no", "last_seq", "total")
+    out = str(tmp_path / "sums")
+    run_in_two_parts(spark, tmp_path, f"{sf001}/tallies.parquet", ["seq"], lambda t: t,
+                     foreach_batch=sinks.count_windows_sink(out))
+    got = spark.read.parquet(f"{out}/windows").select("key", "window_no", "last_seq", "total")
     assert rows_of(got) == rows_of(tallies.tally_count_windows(spark, sf001))
 
 
@@ -150,8 +152,10 @@ def test_cumulative_counts_stream(spark, request, tables, tmp_path):
     sf001 = request.getfixturevalue(tables)
     src = f"{sf001}/value_lines.parquet"
     last = spark.read.parquet(src).agg(F.max("received_at")).first()[0]
-    out, _ = run_in_two_parts(spark, tmp_path, src, ["seq"], jobs.cumulative_counts_stream)
-    got = spark.read.parquet(out)
+    out = str(tmp_path / "counts")
+    run_in_two_parts(spark, tmp_path, src, ["seq"], lambda lines: lines,
+                     foreach_batch=windows.cumulative_counts_sink(out))
+    got = spark.read.parquet(f"{out}/counts").drop("batch")
     expected = value_lines.line_cumulative_counts(spark, sf001).where(
         F.col("window_end") <= last)
     assert rows_of(got) == rows_of(expected)
@@ -282,21 +286,41 @@ def test_report_counts_a_late_line_of_an_open_window(spark, tmp_path):
     assert [r["n"] for r in got.where("key = 'k'").collect()] == [2]
 
 
-@pytest.mark.parametrize("build,job", [
-    (jobs.line_window_counts_stream, value_lines.line_window_counts),
-    (jobs.cumulative_counts_stream, value_lines.line_cumulative_counts)])
-def test_restart_between_lines_of_equal_time_loses_none(spark, tmp_path, build, job):
+@pytest.mark.parametrize("job", [value_lines.line_window_counts, value_lines.line_cumulative_counts])
+def test_restart_between_lines_of_equal_time_loses_none(spark, tmp_path, job):
     """Lines made up for the test: the second and third carry the same arrival time."""
     lines = [(i, f"2025-03-03 08:00:{s:02d}", v) for i, (s, v) in enumerate(
         [(1, "a,1"), (3, "a,1"), (3, "a,1"), (3, "b,1"), (5, "a,1"), (12, "a,1"), (30, "c,1")])]
     schema = "seq long, at string, value string"
     typed = lambda df: df.select("seq", F.to_timestamp("at").alias("received_at"), "value")
-    got = arriving(spark, tmp_path, [[row] for row in lines], schema, lambda df: build(typed(df)))
+    if job is value_lines.line_window_counts:
+        got = arriving(spark, tmp_path, [[row] for row in lines], schema,
+                       lambda df: jobs.line_window_counts_stream(typed(df)))
+    else:
+        sink = windows.cumulative_counts_sink(str(tmp_path / "out"))
+        for i, row in enumerate(lines):
+            sink(typed(spark.createDataFrame([row], schema)), i)
+        got = spark.read.parquet(f"{tmp_path}/out/counts")
     typed(spark.createDataFrame(lines, schema)).write.parquet(f"{tmp_path}/table/value_lines.parquet")
     closed = job(spark, f"{tmp_path}/table").where("window_end <= timestamp'2025-03-03 08:00:30'")
     assert rows_of(got.select(*closed.columns)) == rows_of(closed)
 
 
+@pytest.mark.parametrize("tables", ["sf0001", "odd"])
+def test_class_counts_stream(spark, request, tables, tmp_path):
+    folder, out = request.getfixturevalue(tables), str(tmp_path / "counts")
+    run_in_two_parts(spark, tmp_path, f"{folder}/student_log.parquet", ["offset", "topic", "partition"],
+                     lambda log: log, foreach_batch=jobs.student_counts_sink(out))
+    assert rows_of(windows.class_counts(spark, out)) == rows_of(students.student_class_counts(spark, folder))
+
+
+def test_closed_sessions_stream(spark, sf0001, tmp_path):
+    """In event order no event is late: the stream writes what the batch job calls closed."""
+    out, _ = run_in_two_parts(spark, tmp_path, f"{sf0001}/session_events.parquet", ["ms", "seq"],
+                              jobs.closed_sessions_stream)
+    assert rows_of(spark.read.parquet(out)) == rows_of(kiosks.closed_kiosk_sessions(spark, sf0001))
+
+
 def test_session_sums_survive_late_events_and_restarts(spark, sf0001, tmp_path):
     """Events arrive in random order, one file per batch, with a restart after every two."""
     src, stage, inbox = f"{sf0001}/session_events.parquet", str(tmp_path / "stage"), tmp_path / "in"
