@@ -123,7 +123,8 @@ def class_counts_sink(folder: str, topic: str, size_ms: int = 5_000) -> Sink:
     def count(log: DataFrame, batch_id: int) -> None:
         found = decode_students(log.withColumnRenamed("timestamp", "record_time")).where(
             is_decoded(F.col("status")) & F.col("timestamp").isNotNull() & F.col("sex").isNotNull())
-        clamped = running(found.select("partition", "offset", "sex", "timestamp"), ["offset"],
+        found = found.select("partition", "offset", "sex", "timestamp").persist()  # so decoded once
+        clamped = running(found, ["offset"],
                           [Scan("_top", "max", "timestamp")], keys=["partition"],
                           width=bucket_width(log, "offset"))  # sized without decoding
         before = tops.rows_before(log.sparkSession, batch_id)
@@ -138,6 +139,7 @@ def class_counts_sink(folder: str, topic: str, size_ms: int = 5_000) -> Sink:
             tops.upsert(highest(timed), batch_id, F.lit(0), highest)
         finally:
             timed.unpersist()
+            found.unpersist()
 
     first = SeenPositions(f"{folder}/seen").first_only(count)
     return lambda log, batch_id: first(select_topics(log, topics=[topic]), batch_id)
