@@ -21,6 +21,7 @@ BATCH = {
     "late_line_audit": timed_lines.late_line_audit,
     "line_window_report": timed_lines.line_window_report,
     "line_report_corrections": timed_lines.line_report_corrections,
+    "sensor_outages": timed_lines.sensor_outages,
     "window_event_times": timed_lines.window_event_times,
     "watermark_delay_search": timed_lines.watermark_delay_search,
     "parse_value_lines": value_lines.parse_value_lines,

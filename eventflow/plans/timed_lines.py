@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import argparse
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .. import session as sess
@@ -19,7 +19,7 @@ from ..functions import parse_timed_lines as parse_lines
 from ..functions import window_report
 from ..functions.parsing import millis_to_timestamp
 from ..operators.windows import window_start_ms
-from ..operators import count_rows, mark_late, smallest_delay, watermark_trace
+from ..operators import Scan, count_rows, lookup, mark_late, running, smallest_delay, watermark_trace
 from ..sources import read_table
 from ..streaming.tables import StoredTable
 
@@ -205,6 +205,36 @@ def window_event_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     return g.select("key", millis_to_timestamp(F.col("_start")).alias("window_start"), "times")
 
 
+def sensor_outages(spark: SparkSession, tables_dir: str, factor: int = 10) -> DataFrame:
+    """Silences of a sensor (a key) that last over ``factor`` times its median gap, also unfinished ones.
+
+    Gaps are differences to the reading before, taken by a bucketed scan, so a
+    sensor with very many readings is spread over tasks.  Its median comes from
+    how often each gap occurs.  Gaps are decimals, as times may be any bigint.
+    """
+    sess.prepare(spark)
+    path = f"{sess.run_dir(spark, 'sensor_outages')}/gaps"
+    readings = parsed_lines_with_copies(spark, tables_dir).select("key", "ms").distinct()
+    exact = lambda c: F.col(c).cast("decimal(20,0)")
+    (running(readings, ["ms"], [Scan("before", "max", "ms", exclusive=True)], keys=["key"])
+     .select("key", "before", "ms", (exact("ms") - exact("before")).cast("decimal(20,0)").alias("gap"))
+     .write.parquet(path))
+    gaps = spark.read.parquet(path)
+    by_gap = Window.partitionBy("key")
+    up_to = F.sum("n").over(by_gap.orderBy("gap").rowsBetween(Window.unboundedPreceding, 0))
+    usual = (gaps.where("gap IS NOT NULL").groupBy("key", "gap").agg(F.count(F.lit(1)).alias("n"))
+             .select("key", "gap", (2 * up_to >= F.sum("n").over(by_gap)).alias("half"))
+             .where("half").groupBy("key").agg(F.min("gap").alias("usual_ms")))
+    finished = gaps.select("key", F.col("before").alias("silent_from"), F.col("ms").alias("silent_until"), "gap")
+    latest = gaps.agg(F.max("ms")).first()[0]
+    lasting = gaps.groupBy("key").agg(F.max("ms").alias("silent_from")).select(
+        "key", "silent_from", F.lit(None).cast("long").alias("silent_until"),
+        (F.lit(latest).cast("decimal(20,0)") - exact("silent_from")).cast("decimal(20,0)").alias("gap"))
+    return (lookup(finished.union(lasting), usual, "key", "inner", materialize=True)
+            .where(F.col("gap") > factor * F.col("usual_ms"))
+            .select("key", "silent_from", "silent_until", "usual_ms"))
+
+
 def watermark_delay_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Smallest whole-second delay keeping late drops within 0.1% of valid lines."""
     sess.prepare(spark)
@@ -309,6 +339,17 @@ SELECT key, make_timestamp(ws * 1000) AS window_start, make_timestamp(we * 1000)
 FROM g WHERE n > reported_n
 """
 
+SENSOR_OUTAGES_SQL = f"""
+WITH r AS (SELECT DISTINCT key, CAST(ms AS HUGEINT) AS ms FROM ({_VALID_TIMED_LINES})),
+g AS (SELECT key, ms, lead(ms) OVER (PARTITION BY key ORDER BY ms) AS next FROM r),
+o AS (SELECT key, next - ms AS gap, row_number() OVER (PARTITION BY key ORDER BY next - ms) AS i,
+        count(*) OVER (PARTITION BY key) AS m FROM g WHERE next IS NOT NULL),
+u AS (SELECT key, gap AS usual FROM o WHERE i = (m + 1) // 2)
+SELECT g.key, CAST(ms AS BIGINT) AS silent_from, CAST(next AS BIGINT) AS silent_until,
+       CAST(usual AS DECIMAL(20, 0)) AS usual_ms
+FROM g JOIN u ON g.key = u.key WHERE coalesce(next, (SELECT max(ms) FROM r)) - ms > 10 * usual
+"""
+
 # the report that the stream writes by the end of its input, with the lines dropped from each closed window
 REPORT_WITH_LATE_LINES = f"""
 WITH m AS ({_MARKED_TIMED_LINES})

@@ -25,7 +25,8 @@ def extreme_lines(spark, tmp_path_factory) -> str:
 
 
 @pytest.mark.parametrize("job", ["parse_timed_lines", "line_watermark_trace", "late_line_audit",
-                                 "line_window_report", "window_event_times", "watermark_delay_search"])
+                                 "line_window_report", "window_event_times", "watermark_delay_search",
+                                 "line_report_corrections", "sensor_outages"])
 def test_extreme_times_do_not_fail(spark, extreme_lines, job):
     assert getattr(timed_lines, job)(spark, extreme_lines).collect()
 
