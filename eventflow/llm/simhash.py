@@ -135,6 +135,5 @@ def near_duplicates(documents: DataFrame, key: str, text: str, shingle: int, dis
     named = prints.join(groups, F.col("print") == F.col("node"), "left").select(
         "print", "least", F.coalesce("component", "print").alias("component"))
     least = named.groupBy("component").agg(F.min("least").alias("component_id"))
-    of_print = named.join(least, "component").select("print", "component_id")
-    return stored.join(of_print, F.col("fingerprint") == F.col("print")).select(
-        *kept.columns, "fingerprint", "component_id")
+    of_print = named.join(least, "component").select(F.col("print").alias("fingerprint"), "component_id")
+    return stored.join(of_print, "fingerprint").select(*kept.columns, "fingerprint", "component_id")

@@ -182,3 +182,9 @@ def test_chat_log_folds_and_reads_back(spark):
         [("user", said), ("assistant", "Hello" + said), ("tool [SAYS] ", said), ("", "")], [("assistant", "b🙂")]]
     assert [r[2] for r in got] == ["Hello" + said, "b🙂"]
     assert chat_format.render(chat_format.fold_events(events.where("false"))).count() == 0
+
+
+def test_simhash_keeps_a_column_named_print(spark):  # a name that the operator uses itself
+    rows = spark.createDataFrame([(1, "a b c d", 7), (2, "a b c d", 8)], "id long, text string, print int")
+    found = simhash.near_duplicates(rows, "id", "text", shingle=3, distance=3)
+    assert sorted((r["id"], r["print"], r["component_id"]) for r in found.collect()) == [(1, 7, 1), (2, 8, 1)]
