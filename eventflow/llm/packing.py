@@ -10,6 +10,7 @@ them their places.
 
 from __future__ import annotations
 
+import logging
 from collections import Counter
 from collections.abc import Iterator
 
@@ -24,6 +25,8 @@ from eventflow.session import run_dir
 
 from .texts import without
 
+log = logging.getLogger(__name__)
+
 Pattern = tuple[tuple[int, ...], int]
 
 
@@ -54,73 +57,119 @@ def best_fit(counts: np.ndarray, capacity: int) -> list[Pattern]:
     return [(tuple(held), n) for bins in open_bins.values() for held, n in bins]
 
 
-def fillings(counts: np.ndarray, room: int, width: int) -> list[tuple[int, ...]]:
-    """Up to ``width`` undominated fillings of ``room``, least waste first.
+def _reachable(counts: np.ndarray, room: int) -> list[int]:
+    """For each length, the sums up to ``room`` of pieces no longer than it, as the set bits of a number."""
+    sums, every, reach = 1, (1 << room + 1) - 1, [1]
+    for size in range(1, room + 1):
+        left, copies = min(int(counts[size]), room // size), 1
+        while left:  # copies in powers of two make every smaller number of them
+            taken = min(copies, left)
+            sums |= sums << taken * size & every
+            left, copies = left - taken, 2 * copies
+        reach.append(sums)
+    return reach
+
+
+def fillings(counts: np.ndarray, room: int) -> Iterator[tuple[int, ...]]:
+    """All undominated fillings of ``room``, least waste first, then larger pieces first.
 
-    Where two pieces cannot fill the room, the largest piece goes in first.
-    Then single pieces and pairs are tried for every amount of waste from
-    nothing up, larger pieces first: a filling with the same waste but smaller
-    pieces would keep the large ones for later and is dominated.
+    A filling is dominated if a piece left over could take the place of
+    some of its pieces and still fit, because the pieces that it replaces are
+    easier to place later on.  Fillings are made when asked for.
     """
-    counts, taken = counts[:room + 1].copy(), []
-    while room:
-        some = np.flatnonzero(counts[:room + 1])
-        if not len(some):
-            return [tuple(taken)]
-        largest = int(some[-1])
-        if 2 * largest >= room:
-            break
-        copies = min(int(counts[largest]), max(1, room // largest - 2))
-        taken += [largest] * copies
-        counts[largest] -= copies
-        room -= copies * largest
-    if not room:
-        return [tuple(taken)]
-    found: list[tuple[int, ...]] = []
-    there = counts[:room + 1] > 0
-    for target in range(room, int(some[0]) - 1, -1):
-        if there[target]:
-            found.append((*taken, target))
-        halves = np.arange((target + 1) // 2, target)
-        pairs = halves[there[halves] & there[target - halves]]
-        for large in pairs[::-1][:width].tolist():
-            if 2 * large != target or counts[large] > 1:
-                found.append((*taken, large, target - large))
-        if len(found) >= width:
-            break
-    return found[:width]
-
-
-def plan_sequences(counts: np.ndarray, capacity: int, width: int = 3,
-                   most_nodes: int = 20_000) -> list[Pattern]:
+    if counts[room] and room:
+        yield (room,)  # it dominates all others
+        return
+    reach = _reachable(counts, room)
+    left = dict(enumerate(counts[:room + 1].tolist()))
+    there = sum(1 << size for size, n in left.items() if n)
+
+    def fill(rest: int, last: int, sums: int, waste: int) -> Iterator[tuple[int, ...]]:
+        nonlocal there
+        if there >> rest + 1 & (1 << waste) - 1:  # one piece would fill more than all that could follow
+            return
+        single = there >> rest & 1
+        if single and rest > last:
+            return
+        sizes = (there if not single else 1 << rest) & (2 << min(last, rest)) - 1
+        while sizes:
+            size = sizes.bit_length() - 1
+            sizes ^= 1 << size
+            if not reach[size] >> rest - size & 1:
+                continue
+            left[size] -= 1
+            there ^= (not left[size]) << size
+            replaced = sums << size  # by a longer piece, or two pieces and more by one of the same length
+            if not ((sums ^ 1) << size & there or any(replaced << more & there for more in range(1, waste + 1))):
+                if size == rest:
+                    if not there & (1 << waste + 1) - 2:  # no piece left over fits beside them
+                        yield (size,)
+                else:
+                    for others in fill(rest - size, size, sums | sums << size, waste):
+                        yield (size, *others)
+            there |= 1 << size
+            left[size] += 1
+
+    for waste in range(room):
+        if reach[room] >> room - waste & 1:
+            yield from fill(room - waste, room, 1, waste)
+    if not there:
+        yield ()
+
+
+def fewest_possible(counts: np.ndarray, capacity: int) -> int:
+    """A lower bound on the sequences needed: pieces over half the capacity never share one.
+
+    For every ``k`` up to half the capacity, pieces over ``capacity - k`` take a
+    sequence each, other large ones too, and what does not fit beside these of
+    the pieces from ``k`` on needs further ones.
+    """
+    number = np.concatenate([[0], np.cumsum(counts)])
+    volume = np.concatenate([[0], np.cumsum(counts * np.arange(len(counts)))])
+    half = capacity // 2
+    k = np.arange(half + 1)
+    large = number[-1] - number[half + 1]
+    beside = (number[capacity - k + 1] - number[half + 1]) * capacity - (volume[capacity - k + 1] - volume[half + 1])
+    more = np.maximum(0, -((beside - (volume[half + 1] - volume[k])) // capacity))
+    return int(large + more.max())
+
+
+def plan_sequences(counts: np.ndarray, capacity: int, most_nodes: int = 20_000) -> list[Pattern]:
     """Patterns and their numbers that use up ``counts`` in few sequences, by bin completion.
 
     Branch and bound: every node completes a sequence around the largest
-    length left and uses that filling as often as the counts allow.  A branch
-    ends when its waste shows that it cannot beat the best solution so far,
-    which at first is the best-fit one.  The search stops at the lower bound
-    (total length over capacity), or after ``most_nodes`` nodes with the best
-    solution found.  ``counts[n]`` is the number of pieces of length ``n``.
+    length left, and uses that filling as often as the counts allow or, failing
+    that, once.  A branch ends when its waste shows that it cannot beat the best
+    solution so far, which at first is the best-fit one.  The search stops at
+    the lower bound on the number of sequences, when all is tried, or after
+    ``most_nodes`` nodes; then it logs that fewer sequences may be possible.
+    ``counts[n]`` is the number of pieces of length ``n``.
     """
     total = int((counts * np.arange(len(counts))).sum())
-    bound = -(-total // capacity)
+    bound = fewest_possible(counts, capacity)
     best = best_fit(counts, capacity)
     fewest = sum(n for _, n in best)
     nodes, path, waste = 0, [], 0
     counts = counts.copy()
-    stack: list[Iterator[tuple[int, ...]]] = []
+    stack: list[Iterator[Pattern]] = []
 
-    def options() -> Iterator[tuple[int, ...]]:
+    def options() -> Iterator[Pattern]:
         largest = int(np.flatnonzero(counts)[-1])
-        counts[largest] -= 1
-        found = [(largest, *f) for f in fillings(counts, capacity - largest, width)]
-        counts[largest] += 1
-        return iter(found or [(largest,)])
+        others, sequences = counts.copy(), -(-int(counts[largest]) // (capacity // largest))
+        others[largest] -= 1
+        least = None
+        for filling in fillings(others, capacity - largest):
+            pattern = (largest, *filling)
+            least = capacity - sum(pattern) if least is None else least
+            if total + waste + max(least * sequences, capacity - sum(pattern)) > (fewest - 1) * capacity:
+                return  # all that follow waste as much or more, and so does each sequence with this length
+            most = min(int(counts[size]) // k for size, k in Counter(pattern).items())
+            yield from ((pattern, n) for n in sorted({most, 1}, reverse=True))
 
     if total:
         stack.append(options())
     while stack and fewest > bound and nodes < most_nodes:
-        pattern = next(stack[-1], None)
+        pattern, n = next(stack[-1], (None, 0))
         if pattern is None:  # all fillings tried: undo the choice that led here
             stack.pop()
             if path:
@@ -130,7 +179,6 @@ def plan_sequences(counts: np.ndarray, capacity: int, width: int = 3,
                     counts[size] += n
             continue
         nodes += 1
-        n = min(int(counts[size]) // k for size, k in Counter(pattern).items())
         lost = waste + n * (capacity - sum(pattern))
         if total + lost > (fewest - 1) * capacity:
             continue
@@ -143,6 +191,8 @@ def plan_sequences(counts: np.ndarray, capacity: int, width: int = 3,
         else:
             best, fewest = list(path), sum(k for _, k in path)
             stack.append(iter(()))
+    if stack and fewest > bound:
+        log.warning("packing: %d sequences found, %d may be possible; the search ended without proof", fewest, bound)
     return best
 
 

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import base64
 import os
-from collections import defaultdict
+from collections import Counter, defaultdict
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -17,7 +18,8 @@ from eventflow.llm import byte_bpe, packing, token_files, word_tokens
 WORDS = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 RANKS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
 TEXTS = [None, "", " \n\t ", "a", "Hello, it's 2024!", "é 힣 ßtraße İstanbul K", "日本語 🙂", "<|endoftext|> </s>",
-         "x\x1cy\x85z", "a" * 20_000, "lorem ipsum, " * 3000, "!?" * 500, "Hello, it's 2024!"]
+         "x\x1cy\x85z", "a" * 20_000, "lorem ipsum, " * 3000, "!?" * 500, "Hello, it's 2024!",
+         "Straße### ẞa%%% don't' the'' a<b> x</s> <unk> (é) K. naïve?!"]
 
 
 @pytest.fixture(scope="module")
@@ -92,6 +94,30 @@ def test_plans_use_all_pieces_in_the_fewest_sequences():
             assert sum(n for _, n in plan) == fewest_bins(sorted(sizes, reverse=True), capacity)
 
 
+@pytest.mark.parametrize("seed", range(4))
+def test_sequences_cut_into_pieces_are_put_together_again(seed):
+    rng, sizes = np.random.default_rng(seed), []
+    for _ in range(30):
+        cuts = np.sort(rng.choice(np.arange(1, 2048), 3, replace=False))
+        sizes += np.diff([0, *cuts, 2048]).tolist()
+    assert sum(n for _, n in packing.plan_sequences(np.bincount(sizes, minlength=2049), 2048)) == 30
+
+
+def test_fillings_are_those_that_no_other_dominates():
+    def dominated(filling, sizes, room):  # a piece left over takes the place of some pieces
+        left = list((Counter(sizes) - Counter(filling)).elements())
+        groups = [g for k in range(len(filling) + 1) for g in combinations(filling, k)]
+        return any(sum(g) <= x and (len(g) != 1 or x > g[0]) and sum(filling) - sum(g) + x <= room for x in left for g in groups)
+
+    rng = np.random.default_rng(4)
+    for _ in range(60):
+        room, sizes = 14, rng.integers(1, 16, 7).tolist()
+        every = {tuple(sorted(c, reverse=True)) for k in range(8) for c in combinations(sizes, k) if sum(c) <= room}
+        found = list(packing.fillings(np.bincount(sizes, minlength=17), room))
+        assert sorted(found) == sorted(f for f in every if not dominated(f, sizes, room))
+        assert [sum(f) for f in found] == sorted(map(sum, found), reverse=True)
+
+
 def test_packed_pieces_lie_without_gaps(spark):
     rows = [(i, n, "x") for i, n in enumerate([8, 3, 3, 5, 2, 6, 1, 1, 4, 4, 4, 8])]
     pieces = spark.createDataFrame(rows, "id long, n int, Offset string").repartition(3)
