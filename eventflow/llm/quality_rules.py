@@ -1,13 +1,13 @@
 """Quality rules whose thresholds keep the share of wrongly rejected texts under control.
 
-Every rule measures a share of a text (symbols, repeated lines, ...) and
-rejects it from some cutoff on.  Labelled documents are the holdout: in each
-stratum a cutoff is allowed only if an exact binomial test shows, at the given
-confidence, that it rejects no more than the allowed share of good texts.
-Cutoffs are tested from the mildest on, so one test level serves them all; it
-is divided by the number of strata and rules (Bonferroni), and the allowed
-share is divided among the rules.  Of the allowed cutoffs the one that tells
-bad from good texts best is taken, or none.
+Every rule measures a share of a text (symbols, repeated lines, ...).  One score
+weighs them together, and texts are rejected from some score on.  The weights
+come from a part of the labelled documents, of all strata.  The rest are the
+holdout: in each stratum a cutoff is allowed only if an exact binomial test
+shows, at the given confidence, that it rejects no more than the allowed share
+of good texts.  Cutoffs are tested from the mildest on, so one test level serves
+them all; it is divided by the number of strata (Bonferroni).  Of the allowed
+cutoffs the one that tells bad from good texts best is taken, or none.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from eventflow.operators.combine import lookup
 from .texts import without
 from .words import let, window_hashes, words
 
-STEPS = 1000  # cutoffs are multiples of one thousandth
+STEPS = 1000  # cutoffs of the score are multiples of one thousandth
 
 
 def repeated_words(hashes: Column, size: int) -> Column:
@@ -88,42 +88,68 @@ def most_failures(n: Column, share: float, level: Column) -> Column:
     return F.aggregate(trials, start, step, lambda seen: seen["most"])
 
 
-def choose_cutoffs(counted: DataFrame, stratum: str, good: str, most_rejected: float = 0.02,
-                   confidence: float = 0.95) -> DataFrame:
-    """One row per stratum: an array ``cutoffs`` of each rule's least rejected step, or null.
+def learn_score(counted: DataFrame, good: str) -> Column:
+    """A score from 0 to 1 out of all rules, higher for worse texts.
 
-    ``counted`` has the counts of labelled texts; ``good`` is 1 for good ones
-    and 0 for bad ones.  Null labels do not count.
+    ``counted`` has the counts of labelled texts; ``good`` is 1 for good ones and
+    0 for bad ones.  A rule weighs more the further its mean for bad texts lies
+    above that for good ones, measured by its variance (a linear discriminant
+    without correlations).  A typical bad text scores one half.  If one kind of
+    text is missing or no rule tells them apart, all score 0.
     """
     rules = rule_shares()
-    steps = F.array(*[F.least(F.floor(share * STEPS), F.lit(STEPS)).cast("int") for share in rules.values()])
-    histogram = (counted.where(F.col(good).isin(0, 1)).select(F.col(stratum).alias("stratum"), good, F.posexplode(steps).alias("rule", "step"))
-                 .groupBy("stratum", "rule", "step")
+    of = lambda found, share, label: found(F.when(F.col(good) == label, share))
+    found = counted.agg(*[F.struct(
+        of(F.avg, share, 0).alias("bad"), of(F.avg, share, 1).alias("good"),
+        (of(F.var_pop, share, 0) + of(F.var_pop, share, 1)).alias("variance")).alias(name)
+        for name, share in rules.items()]).first()
+    weights = {name: max(0.0, r.bad - r.good) / (r.variance + 1e-6)
+               for name, r in found.asDict().items() if r.bad is not None and r.good is not None}
+    typical = sum(w * found[name].bad for name, w in weights.items())
+    parts = [rules[name] * (w / typical / 2) for name, w in weights.items() if w > 0]
+    return F.least(sum(parts, F.lit(0.0)), F.lit(1.0))
+
+
+def choose_cutoffs(counted: DataFrame, stratum: str, good: str, score: Column, most_rejected: float = 0.02,
+                   confidence: float = 0.95) -> DataFrame:
+    """One row ``stratum, cutoff`` for each stratum with a proven cutoff: the least rejected step of ``score``.
+
+    ``counted`` has the counts of labelled texts that ``score`` was not learnt
+    from; ``good`` is 1 for good ones and 0 for bad ones.  Rows without a label
+    or a stratum do not count.
+    """
+    histogram = (counted.where(F.col(good).isin(0, 1) & F.col(stratum).isNotNull())
+                 .groupBy(F.col(stratum).alias("stratum"), F.floor(score * STEPS).cast("int").alias("step"))
                  .agg(F.count_if(F.col(good) == 1).alias("good"), F.count_if(F.col(good) == 0).alias("bad")))
-    # at most one row per stratum, rule and step from here on
-    whole = Window.partitionBy("stratum", "rule")
+    # at most one row per stratum and step from here on
+    whole = Window.partitionBy("stratum")
     from_top = whole.orderBy(F.desc("step"))
-    seen = histogram.select("stratum", "rule", "step", F.sum("good").over(from_top).alias("good"),
+    seen = histogram.select("stratum", "step", F.sum("good").over(from_top).alias("good"),
                             F.sum("bad").over(from_top).alias("bad"), F.sum("good").over(whole).alias("all_good"),
                             F.sum("bad").over(whole).alias("all_bad"))
     strata = histogram.agg(F.count_distinct("stratum").alias("strata"))
-    sizes = (histogram.where("rule = 0").groupBy("stratum").agg(F.sum("good").alias("n"))
-             .join(F.broadcast(strata), F.lit(True)))
-    level = (1 - confidence) / len(rules) / F.col("strata")
-    limits = sizes.select("stratum", most_failures(F.col("n"), most_rejected / len(rules), level).alias("most"))
+    sizes = histogram.groupBy("stratum").agg(F.sum("good").alias("n")).join(F.broadcast(strata), F.lit(True))
+    limits = sizes.select("stratum", most_failures(
+        F.col("n"), most_rejected, (1 - confidence) / F.col("strata")).alias("most"))
     # unknown, and so never chosen, where good or bad texts are missing
     gain = F.try_divide("bad", "all_bad") - 5 * F.try_divide("good", "all_good")
-    best = (seen.join(limits, "stratum").where((F.col("good") <= F.col("most")) & (F.col("step") > 0) & (gain > 0))
-            .groupBy("stratum", "rule").agg(F.max_by("step", F.struct(gain, "step")).alias("cutoff")))
-    return best.groupBy("stratum").agg(F.array(*[
-        F.max(F.when(F.col("rule") == i, F.col("cutoff"))) for i in range(len(rules))]).alias("cutoffs"))
-
-
-def apply_cutoffs(counted: DataFrame, cutoffs: DataFrame, stratum: str) -> DataFrame:
-    """``counted`` with ``accepted``: false if a rule of the row's stratum rejects it."""
-    shares = [F.least(F.floor(share * STEPS), F.lit(STEPS)) for share in rule_shares().values()]
-    rejected = F.lit(False)
-    for i, share in enumerate(shares):
-        rejected = rejected | F.coalesce(share >= F.get("cutoffs", F.lit(i)), F.lit(False))
-    small = cutoffs.withColumnRenamed("stratum", stratum)
-    return lookup(counted, small, stratum, materialize=True).withColumn("accepted", ~rejected).drop("cutoffs")
+    return (seen.join(limits, "stratum").where((F.col("good") <= F.col("most")) & (F.col("step") > 0) & (gain > 0))
+            .groupBy("stratum").agg(F.max_by("step", F.struct(gain, "step")).alias("cutoff")))
+
+
+def judge(counted: DataFrame, labelled: DataFrame, key: str, stratum: str, good: str, most_rejected: float = 0.02,
+          confidence: float = 0.95) -> DataFrame:
+    """``counted`` with ``accepted``: false from the cutoff of the row's stratum on.
+
+    ``labelled`` has the counts of labelled texts, their ``key`` and ``good``.
+    A fifth of them, by a hash of the key, teaches the score; the others test the
+    cutoffs.  Rows whose stratum is null or has no proven cutoff are accepted.
+    Equal rows are judged alike.  A column named ``accepted`` is replaced.
+    """
+    teaches = F.pmod(F.xxhash64(key), F.lit(5)) == 0
+    score = learn_score(labelled.where(teaches), good)
+    cutoffs = choose_cutoffs(labelled.where(~teaches), stratum, good, score, most_rejected, confidence)
+    small = cutoffs.select(F.col("stratum").alias("_stratum"), F.col("cutoff").alias("_cutoff"))
+    rows = without(counted, "accepted", "_stratum", "_cutoff")
+    judged = lookup(rows, small, F.col(stratum) == F.col("_stratum"), materialize=True)
+    return judged.select(*rows.columns, F.coalesce(F.floor(score * STEPS) < F.col("_cutoff"), F.lit(True)).alias("accepted"))

@@ -122,8 +122,8 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts over every document and whether it is kept.
 
     Very short and very repetitive documents fail outright.  The others are
-    judged by rules whose cutoffs come from the labelled documents of the same
-    language.
+    judged by one score of all rules, with a cutoff from the labelled documents
+    of the same language.
     """
     language = F.coalesce("lang", F.lit("")).alias("lang")
     path = f"{run_dir(spark, 'quality')}/counts"
@@ -132,8 +132,7 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     counted = spark.read.parquet(path)
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     labels = read_table(spark, tables_dir, "labels").select("doc_id", "quality")
-    cutoffs = quality_rules.choose_cutoffs(counted.where(~failed).join(labels, "doc_id"), "lang", "quality")
-    judged = quality_rules.apply_cutoffs(counted, cutoffs, "lang")
+    judged = quality_rules.judge(counted, counted.where(~failed).join(labels, "doc_id"), "doc_id", "lang", "quality")
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                          failed.alias("base_failed"), (~failed & F.col("accepted")).alias("kept"))
 

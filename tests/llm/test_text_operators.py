@@ -113,11 +113,27 @@ def test_counts_and_cutoffs(spark):
     counted = spark.range(4000).selectExpr(
         "id", "'s' as lang", "100L as n_words", "500L as word_chars", "if(id % 10 = 0, 60L + id % 7, id % 5) as n_symbols",
         "0L as n_dup_lines", "0L as n_repeat_words", "0L as n_loud", "if(id % 10 = 0, 0, 1) as good")
-    cutoffs = quality_rules.choose_cutoffs(counted, "lang", "good")
-    judged = quality_rules.apply_cutoffs(counted, cutoffs, "lang")
-    assert judged.where("accepted != (good = 1)").count() == 0
-    few = quality_rules.choose_cutoffs(counted.where("id < 100"), "lang", "good")  # too few to prove anything
-    assert quality_rules.apply_cutoffs(counted, few, "lang").where("accepted").count() == 4000
+    judge = lambda rows, labelled: quality_rules.judge(rows, labelled, "id", "lang", "good")
+    assert judge(counted, counted).where("accepted != (good = 1)").count() == 0
+    few = counted.where("id < 100")  # too few to prove anything
+    assert judge(counted, few).where("accepted").count() == 4000
+    odd = counted.withColumns({"lang": F.when(F.col("id") % 2 == 0, "s"), "cutoff": F.lit(1), "Accepted": F.lit(2)})
+    assert judge(odd, odd).where("cutoff = 1 and not accepted").count() == 400
+    assert judge(odd.withColumn("lang", F.lit(None).cast("string")), odd).where("accepted").count() == 4000
+    for none in ("false", "good = 1", "good = 0"):
+        assert judge(counted, counted.where(none)).where("accepted").count() == 4000
+
+
+def test_few_good_texts_of_each_stratum_are_rejected(spark):
+    rng = np.random.default_rng(3)  # the shares of good and bad texts overlap
+    rows = [(i, "abcd"[i % 4], 100, 1000, int(rng.poisson(120 if i % 9 == 0 else 30)), int(rng.integers(9)), 0, 0, int(i % 9 != 0))
+            for i in range(8000)]
+    counted = spark.createDataFrame(rows, "id long, lang string, n_words long, word_chars long, n_symbols long, "
+                                          "n_dup_lines long, n_repeat_words long, n_loud long, good int")
+    judged = quality_rules.judge(counted, counted.where("id < 6000"), "id", "lang", "good").where("id >= 6000")
+    for lang, good, bad in judged.groupBy("lang").agg(F.avg(F.expr("if(good = 1, int(not accepted), null)")),
+                                                      F.avg(F.expr("if(good = 0, int(not accepted), null)"))).collect():
+        assert good <= 0.02 and bad > 0.9, lang
 
 
 def test_line_dedup_equals_brute_force(spark):
