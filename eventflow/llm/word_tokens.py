@@ -24,42 +24,42 @@ from .texts import text_function
 ID_TYPE = np.dtype("<u4")
 # characters on which Python and the tokenizer disagree about white space
 _UNSURE = re.compile("[\x1c-\x1f\u180e]")
-# a lower-case word of Latin letters, perhaps with punctuation after it: two pre-tokens at most
-_PLAIN = re.compile("([a-zà-öø-ÿ]+)([.,;:!?]*)")
-
-
-class _WordIds(dict):
-    """Ids of single lower-case words and punctuation runs, straight from the merges."""
-
-    def __init__(self, model):
-        super().__init__()
-        self.tokenize = model.tokenize
-        self.characters = {b: c for b, c in enumerate(byte_characters())}
-
-    def __missing__(self, word: str) -> bytes:
-        letters = word.encode().decode("latin-1").translate(self.characters)
-        ids = self[word] = array("I", [t.id for t in self.tokenize(letters)]).tobytes()
-        return ids
+# a lower-case word of Latin letters, perhaps with ASCII punctuation after it: two pre-tokens at most
+_PLAIN = re.compile(r"([a-zß-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
 
 
 class _ChunkIds(dict):
-    """Ids of a chunk as little-endian bytes, encoded when first asked for."""
+    """Ids of a chunk as little-endian bytes, encoded when first asked for.
+
+    It remembers up to ``most`` chunks of 64 characters or fewer, some 200
+    bytes each, and then starts again.
+    """
 
     def __init__(self, tokenizer, most: int):
         super().__init__()
-        self.tokenizer, self.most, self.words = tokenizer, most, _WordIds(tokenizer.model)
+        self.tokenizer, self.most, self.merge = tokenizer, most, tokenizer.model.tokenize
+        self.characters = {b: c for b, c in enumerate(byte_characters())}
 
     def __missing__(self, chunk: str) -> bytes:
-        plain = _PLAIN.fullmatch(chunk.lower()) if len(chunk) <= 64 else None
-        if plain:
-            ids = self.words[plain[1]] + (self.words[plain[2]] if plain[2] else b"")
-        else:
-            ids = _to_bytes(self.tokenizer.encode(chunk, add_special_tokens=False).ids)
+        if len(chunk) > 64:
+            return _to_bytes(self.tokenizer.encode(chunk, add_special_tokens=False).ids)
         if len(self) >= self.most:
             self.clear()
-            self.words.clear()
-        if len(chunk) <= 64:
-            self[chunk] = ids
+        plain = _PLAIN.fullmatch(chunk.lower())
+        if not plain:
+            ids = _to_bytes(self.tokenizer.encode(chunk, add_special_tokens=False).ids)
+        elif plain[0] == chunk and not plain[2]:
+            letters = chunk if chunk.isascii() else chunk.encode().decode("latin-1").translate(self.characters)
+            ids = array("I", [t.id for t in self.merge(letters)]).tobytes()
+        else:
+            ids = self[plain[1]] + (self._punctuation(plain[2]) if plain[2] else b"")
+        self[chunk] = ids
+        return ids
+
+    def _punctuation(self, run: str) -> bytes:
+        ids = self.get(run)
+        if ids is None:
+            ids = self[run] = array("I", [t.id for t in self.merge(run)]).tobytes()
         return ids
 
 
@@ -67,7 +67,7 @@ def _to_bytes(ids: list[int]) -> bytes:
     return np.array(ids, dtype=ID_TYPE).tobytes()
 
 
-def text_encoder(tokenizer_json: str, remembered: int = 150_000):
+def text_encoder(tokenizer_json: str, remembered: int = 600_000):
     """A function from a text to its ids as little-endian unsigned 32-bit bytes."""
     from tokenizers import Tokenizer
 
