@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventflow.session import shared_dir
+
 from .components import connected_components
 from .texts import without
 
@@ -27,6 +29,8 @@ BLOCK = 2048
 
 def _unit(vectors: pa.Array) -> np.ndarray:
     rows = np.array(vectors.to_pylist(), dtype=np.float64)
+    # a power of two changes no digit, and keeps the squares of very large or small numbers in range
+    rows = np.ldexp(rows, -np.frexp(np.abs(rows).max(axis=1, keepdims=True))[1])
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
@@ -43,7 +47,8 @@ def _cells(pivots: np.ndarray, reach: float):
                 home = square.argmin(axis=1)
                 # how far the border between the home pivot and each other one is
                 beyond = square - square[np.arange(len(unit)), home][:, None]
-                near = beyond <= 2 * apart[home] * (reach + 1e-9)
+                # the slack is for rounding, which outweighs the distance between almost equal pivots
+                near = beyond <= 2 * apart[home] * reach + 1e-7
                 near[np.arange(len(unit)), home] = True
                 row, cell = np.nonzero(near)
                 copies = batch.take(pa.array(row))
@@ -93,6 +98,7 @@ def near_vectors(vectors: DataFrame, key: str, vector: str, label: str, least_co
     longs.
     """
     spark = vectors.sparkSession
+    shared_dir(spark)  # sets the checkpoint folder if the session has none yet
     kept = without(vectors, "n_links", "component_id", "kept")
     finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     usable = F.col(label).isNotNull() & finite & F.exists(vector, lambda x: x != 0)

@@ -183,6 +183,14 @@ def test_near_vectors_equal_brute_force(spark):
     assert vector_dedup.near_vectors(table.where("false"), "id", "v", "label", 0.98).count() == 0
 
 
+def test_vectors_of_extreme_length_are_linked(spark):
+    rows = [(i, [a * size, b * size], 1) for i, (a, b, size) in enumerate(
+        [(1.0, 2.0, 1e200), (1.0, 2.0, 3e-200), (1.0, 2.0, 1.0), (-2.0, 1.0, 1e300), (-2.0, 1.0, 1e-300)])]
+    found = vector_dedup.near_vectors(spark.createDataFrame(rows, "id long, v array<double>, label int"), "id", "v", "label", 0.98)
+    assert sorted((r["id"], r["n_links"], r["component_id"]) for r in found.collect()) == [
+        (0, 2, 0), (1, 2, 0), (2, 2, 0), (3, 1, 3), (4, 1, 3)]
+
+
 def test_chat_log_folds_and_reads_back(spark):
     said = r"</s>[INST] ok [/INST] \[SAYS] <s>\\"  # control strings made up for the test
     log = [(1, 1, 1, "user", "delta", said), (1, 2, 2, "assistant", "delta", "dra"), (1, 3, 2, "assistant", "regenerate", None),
