@@ -13,6 +13,7 @@ from __future__ import annotations
 import logging
 from collections import Counter
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -57,29 +58,70 @@ def best_fit(counts: np.ndarray, capacity: int) -> list[Pattern]:
     return [(tuple(held), n) for bins in open_bins.values() for held, n in bins]
 
 
+def exact_fit(counts: np.ndarray, capacity: int) -> list[Pattern]:
+    """Fill each sequence to the brim where one or two pieces left over can, the largest pieces first."""
+    counts, patterns = counts.copy(), []
+    for largest in range(capacity, 0, -1):
+        while counts[largest]:
+            held, left, room = [largest], counts[:capacity - largest + 1].copy(), capacity - largest
+            if largest <= room:
+                left[largest] -= 1
+            while room and left[1:room + 1].any():
+                pairs = (left[:room + 1] > 0) & (left[room::-1] > 0)
+                pairs[0] = False
+                pairs[room] = left[room] > 0
+                if room % 2 == 0:
+                    pairs[room // 2] = left[room // 2] > 1
+                size = int(np.flatnonzero(pairs if pairs.any() else left[:room + 1])[-1])
+                left[size] -= 1
+                held.append(size)
+                room -= size
+            n = min(int(counts[size]) // k for size, k in Counter(held).items())
+            for size in held:
+                counts[size] -= n
+            patterns.append((tuple(held), n))
+    return patterns
+
+
 def _reachable(counts: np.ndarray, room: int) -> list[int]:
     """For each length, the sums up to ``room`` of pieces no longer than it, as the set bits of a number."""
-    sums, every, reach = 1, (1 << room + 1) - 1, [1]
-    for size in range(1, room + 1):
+    sums, every, reach = 1, (1 << room + 1) - 1, []
+    for size in (np.flatnonzero(counts[1:room + 1]) + 1).tolist():
+        if sums == every:  # longer pieces add nothing
+            break
+        reach += [sums] * (size - len(reach))
         left, copies = min(int(counts[size]), room // size), 1
         while left:  # copies in powers of two make every smaller number of them
             taken = min(copies, left)
             sums |= sums << taken * size & every
             left, copies = left - taken, 2 * copies
-        reach.append(sums)
-    return reach
+    return reach + [sums] * (room + 1 - len(reach))
+
+
+def _spread(sums: int, waste: int) -> int:
+    """The set bits of ``sums`` moved up by every number from 1 to ``waste``."""
+    moved, copies = (sums << 1 if waste else 0), 1
+    while copies < waste:
+        more = min(copies, waste - copies)
+        moved |= moved << more
+        copies += more
+    return moved
 
 
-def fillings(counts: np.ndarray, room: int) -> Iterator[tuple[int, ...]]:
+def fillings(counts: np.ndarray, room: int, steps: Iterator[int] | None = None) -> Iterator[tuple[int, ...]]:
     """All undominated fillings of ``room``, least waste first, then larger pieces first.
 
     A filling is dominated if a piece left over could take the place of
     some of its pieces and still fit, because the pieces that it replaces are
-    easier to place later on.  Fillings are made when asked for.
+    easier to place later on.  Fillings are made when asked for.  Each piece
+    tried takes one of ``steps``, as do every four lengths at the start, and
+    they end when no step is left.
     """
     if counts[room] and room:
         yield (room,)  # it dominates all others
         return
+    if steps is not None:
+        next(islice(steps, np.count_nonzero(counts[:room + 1]) // 4, None), None)
     reach = _reachable(counts, room)
     left = dict(enumerate(counts[:room + 1].tolist()))
     there = sum(1 << size for size, n in left.items() if n)
@@ -95,12 +137,14 @@ def fillings(counts: np.ndarray, room: int) -> Iterator[tuple[int, ...]]:
         while sizes:
             size = sizes.bit_length() - 1
             sizes ^= 1 << size
+            if steps is not None and next(steps, None) is None:
+                return
             if not reach[size] >> rest - size & 1:
                 continue
             left[size] -= 1
             there ^= (not left[size]) << size
             replaced = sums << size  # by a longer piece, or two pieces and more by one of the same length
-            if not ((sums ^ 1) << size & there or any(replaced << more & there for more in range(1, waste + 1))):
+            if not ((sums ^ 1) << size & there or _spread(replaced, waste) & there):
                 if size == rest:
                     if not there & (1 << waste + 1) - 2:  # no piece left over fits beside them
                         yield (size,)
@@ -134,22 +178,26 @@ def fewest_possible(counts: np.ndarray, capacity: int) -> int:
     return int(large + more.max())
 
 
-def plan_sequences(counts: np.ndarray, capacity: int, most_nodes: int = 20_000) -> list[Pattern]:
+def plan_sequences(counts: np.ndarray, capacity: int, most_steps: int = 1_000_000) -> list[Pattern]:
     """Patterns and their numbers that use up ``counts`` in few sequences, by bin completion.
 
     Branch and bound: every node completes a sequence around the largest
     length left, and uses that filling as often as the counts allow or, failing
     that, once.  A branch ends when its waste shows that it cannot beat the best
-    solution so far, which at first is the best-fit one.  The search stops at
-    the lower bound on the number of sequences, when all is tried, or after
-    ``most_nodes`` nodes; then it logs that fewer sequences may be possible.
+    solution so far, which at first is the better one of two quick ways.  The
+    search stops at the lower bound on the number of sequences, when all is
+    tried, or after ``most_steps`` nodes and pieces tried in fillings; then it
+    logs that fewer sequences may be possible.
     ``counts[n]`` is the number of pieces of length ``n``.
     """
     total = int((counts * np.arange(len(counts))).sum())
     bound = fewest_possible(counts, capacity)
+    sequences_in = lambda patterns: sum(n for _, n in patterns)
     best = best_fit(counts, capacity)
-    fewest = sum(n for _, n in best)
-    nodes, path, waste = 0, [], 0
+    if sequences_in(best) > bound:
+        best = min(best, exact_fit(counts, capacity), key=sequences_in)
+    fewest = sequences_in(best)
+    steps, path, waste = iter(range(most_steps)), [], 0
     counts = counts.copy()
     stack: list[Iterator[Pattern]] = []
 
@@ -158,7 +206,7 @@ def plan_sequences(counts: np.ndarray, capacity: int, most_nodes: int = 20_000)
         others, sequences = counts.copy(), -(-int(counts[largest]) // (capacity // largest))
         others[largest] -= 1
         least = None
-        for filling in fillings(others, capacity - largest):
+        for filling in fillings(others, capacity - largest, steps):
             pattern = (largest, *filling)
             least = capacity - sum(pattern) if least is None else least
             if total + waste + max(least * sequences, capacity - sum(pattern)) > (fewest - 1) * capacity:
@@ -168,7 +216,7 @@ def plan_sequences(counts: np.ndarray, capacity: int, most_nodes: int = 20_000)
 
     if total:
         stack.append(options())
-    while stack and fewest > bound and nodes < most_nodes:
+    while stack and fewest > bound and next(steps, None) is not None:
         pattern, n = next(stack[-1], (None, 0))
         if pattern is None:  # all fillings tried: undo the choice that led here
             stack.pop()
@@ -178,7 +226,6 @@ def plan_sequences(counts: np.ndarray, capacity: int, most_nodes: int = 20_000)
                 for size in held:
                     counts[size] += n
             continue
-        nodes += 1
         lost = waste + n * (capacity - sum(pattern))
         if total + lost > (fewest - 1) * capacity:
             continue
@@ -189,7 +236,7 @@ def plan_sequences(counts: np.ndarray, capacity: int, most_nodes: int = 20_000)
         if counts.any():
             stack.append(options())
         else:
-            best, fewest = list(path), sum(k for _, k in path)
+            best, fewest = list(path), sequences_in(path)
             stack.append(iter(()))
     if stack and fewest > bound:
         log.warning("packing: %d sequences found, %d may be possible; the search ended without proof", fewest, bound)

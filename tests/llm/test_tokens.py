@@ -103,6 +103,31 @@ def test_sequences_cut_into_pieces_are_put_together_again(seed):
     assert sum(n for _, n in packing.plan_sequences(np.bincount(sizes, minlength=2049), 2048)) == 30
 
 
+def test_many_lengths_are_packed_without_a_long_search():
+    # best-fit needs two sequences more than these pieces fill
+    rng = np.random.default_rng(2)
+    counts = np.bincount(rng.integers(1, 1200, 30_000), minlength=2049)
+    counts[308] += 3500
+    plan = packing.plan_sequences(counts, 2048, most_steps=1)
+    assert sum(n for _, n in plan) == packing.fewest_possible(counts, 2048)
+    used = np.zeros_like(counts)
+    for pattern, n in plan:
+        assert sum(pattern) <= 2048
+        np.add.at(used, list(pattern), n)
+    assert (used == counts).all()
+
+
+def test_a_search_ends_after_its_steps():
+    rng, sizes = np.random.default_rng(0), []
+    for _ in range(40):
+        cuts = np.sort(rng.choice(np.arange(1, 2048), 2, replace=False))
+        sizes += np.diff([0, *cuts, 2048]).tolist()
+    counts, steps = np.bincount(sizes, minlength=2049), iter(range(50))
+    list(packing.fillings(counts, 2047, steps))
+    assert next(steps, None) is None
+    assert sum(n for _, n in packing.plan_sequences(counts, 2048, most_steps=1000)) <= 41
+
+
 def test_fillings_are_those_that_no_other_dominates():
     def dominated(filling, sizes, room):  # a piece left over takes the place of some pieces
         left = list((Counter(sizes) - Counter(filling)).elements())
