@@ -11,6 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# a task sorts the lines of one file, so their number must not grow with the input
+LINES_PER_FILE = 1_000_000
+
 
 def _strip_cr(value: Column) -> Column:
     return F.regexp_replace(value, r"\r\z", "")
@@ -36,12 +39,15 @@ def count_lines(lines: DataFrame) -> DataFrame:
     return lines.groupBy("value").agg(F.count(F.lit(1)).alias("n"))
 
 
-def write_lines(df: DataFrame, path: str, order_by: str, files: int = 2) -> None:
+def write_lines(df: DataFrame, path: str, order_by: str, files: int | None = None) -> None:
     """Write column ``value`` as text in ``files`` files, in ``order_by`` order.
 
+    Without ``files``, the rows are counted first: there are at least two
+    files, and one more for every million rows.
     Range partitioning keeps each file a contiguous run of the order, and the
     sort within each partition keeps the lines of a file in order.
     """
+    files = files or 2 + df.count() // LINES_PER_FILE
     (df.repartitionByRange(files, order_by)
        .sortWithinPartitions(order_by)
        .select("value")

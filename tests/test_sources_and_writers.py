@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from eventflow.plans import categories, students, timed_lines, value_lines
-from eventflow.sources import count_lines, read_lines
+from eventflow.sources import count_lines, lines, read_lines, write_lines
 from eventflow.sources.topics import (drop_replays, from_latest, from_offsets, select_topics,
                                       topic_filter)
 
@@ -30,6 +30,15 @@ def _log(spark):
     return spark.createDataFrame(rows, "topic string, partition int, offset long, value binary")
 
 
+def test_files_of_lines_grow_in_number_not_in_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(lines, "LINES_PER_FILE", 100)
+    for rows, files in ((3, 2), (1000, 12)):
+        write_lines(spark.range(rows).selectExpr("id", "string(id) AS value"), f"{tmp_path}/{rows}", "id")
+        written = [f.read_text().split() for f in sorted((tmp_path / str(rows)).glob("part-*"))]
+        assert len(written) == files and max(map(len, written)) <= 200
+        assert sum(written, []) == [str(i) for i in range(rows)]
+
+
 def test_topic_selection(spark):
     log = _log(spark)
     picked = select_topics(log, pattern=r"campus\.students(\..+)?").select("topic").distinct()
