@@ -67,10 +67,11 @@ def packed_documents(spark: SparkSession, tables_dir: str, tokenizers: str | Non
 
 def document_token_files(spark: SparkSession, tables_dir: str, tokenizers: str | None = None) -> DataFrame:
     """Write the ids of all documents as token files, each document ended by id 1, and read them back."""
-    ids = word_tokens.token_ids(spark, "text", tokenizer_path(WORD_TOKENIZER, tokenizers), end_id=1)
+    short = word_tokens.SHORT_ID_TYPE  # the vocabulary has fewer than 65,536 entries
+    ids = word_tokens.token_ids(spark, "text", tokenizer_path(WORD_TOKENIZER, tokenizers), end_id=1, id_type=short)
     folder = run_dir(spark, "token_files")
     token_files.write_token_files(
-        read_table(spark, tables_dir, "documents").select("doc_id", ids.alias("ids")), folder, "doc_id", "ids")
+        read_table(spark, tables_dir, "documents").select("doc_id", ids.alias("ids")), folder, "doc_id", "ids", short)
     return token_files.read_token_files(spark, folder).select(
         F.col("key").alias("doc_id"), "start", F.expr("octet_length(ids) div 4").alias("n_tokens"),
         F.crc32("ids").alias("ids_crc32"))

@@ -88,57 +88,61 @@ class Coder:
 
     def encode(self, ids: np.ndarray) -> tuple[bytes, np.ndarray]:
         """The bits of ``ids`` and the bit offset of every 256th id."""
+        if not len(ids):
+            return bytes(4), np.empty(0, np.int64)
         lengths = self.length[ids]
         ends = np.cumsum(lengths)
         starts = ends - lengths
-        word = self.code[ids] << (32 - lengths - (starts & 7))
-        size = (int(ends[-1]) + 7 >> 3) + 4 if len(ids) else 4
-        out = np.zeros(size)
-        for k in range(4):  # codes overlap in bytes but never in bits, so sums join them
-            out += np.bincount((starts >> 3) + k, (word >> (24 - 8 * k)) & 255, size)
-        return out.astype(np.uint8).tobytes(), starts[::STRETCH]
+        # codes that start in the same 32 bits never overlap, so a sum joins them; the last may reach into the next 32
+        word = starts >> 5
+        first = np.flatnonzero(np.diff(word, prepend=-1))
+        joined = np.add.reduceat((self.code[ids] << (64 - lengths - (starts & 31))).view(np.uint64), first)
+        out = np.zeros(len(first) + 2, np.uint32)
+        out[:-2] = joined >> np.uint64(32)
+        out[1:-1] |= joined.astype(np.uint32)
+        return out.astype(">u4").tobytes()[:(int(ends[-1]) + 7 >> 3) + 4], starts[::STRETCH]
 
     def decode(self, bits: bytes, checkpoints: np.ndarray, n: int) -> np.ndarray:
         """The ``n`` ids of a block, all stretches side by side."""
         if not n:
             return np.empty(0, ID_TYPE)
-        data = np.frombuffer(bits + bytes(4), np.uint8).astype(np.int64)
-        windows = data[:-3] << 24 | data[1:-2] << 16 | data[2:-1] << 8 | data[3:]
-        at, last, mask = checkpoints.astype(np.int64), len(windows) - 1, (1 << self.longest) - 1
+        data = np.frombuffer(bits + bytes(4), np.uint8).astype(np.uint32)
+        pairs = data[:-1] << 8 | data[1:]
+        windows = pairs[:-2] << 16 | pairs[2:]
+        at, last = checkpoints.astype(np.int64), len(windows) - 1
         out = np.empty((STRETCH, len(at)), dtype=ID_TYPE)
         for step in range(min(n, STRETCH)):
-            seen = windows[np.minimum(at >> 3, last)] >> (32 - self.longest - (at & 7)) & mask
+            seen = (windows[np.minimum(at >> 3, last)] << (at & 7).astype(np.uint32)) >> np.uint32(32 - self.longest)
             out[step] = self.symbol[seen]
             at += self.bits[seen]
         return out.T.reshape(-1)[:n]
 
 
-def _count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = np.zeros(0, np.int64)
-    for batch in batches:
-        ids = np.frombuffer(b"".join(batch.column(0).to_pylist()), ID_TYPE)
-        found = np.bincount(ids, minlength=len(total))
-        found[:len(total)] += total
-        total = found
-    some = np.flatnonzero(total)
-    yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(total[some])], ["id", "n"])
-
-
-def write_token_files(documents: DataFrame, folder: str, key: str, ids: str) -> None:
+def write_token_files(documents: DataFrame, folder: str, key: str, ids: str, id_type: np.dtype = ID_TYPE) -> None:
     """Write the ids of all documents below ``folder``, in ascending order of ``key``.
 
     ``ids`` is a binary column of little-endian unsigned 32-bit ids, as
-    :func:`.word_tokens.token_ids` makes it; null counts as no ids.  Documents
+    :func:`.word_tokens.token_ids` makes it, or of the other ``id_type`` that it
+    was given; null counts as no ids.  Documents
     with equal keys are kept, ordered by their ids; a null key comes first.
     The code table has one row per vocabulary entry and is the only thing that
     reaches the driver.
     """
+    def count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(0, np.int64)
+        for batch in batches:
+            found = np.bincount(np.frombuffer(b"".join(batch.column(0).to_pylist()), id_type), minlength=len(total))
+            found[:len(total)] += total
+            total = found
+        some = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(total[some])], ["id", "n"])
+
     spark = documents.sparkSession
     staged = f"{folder}/staged"
     (documents.select(F.col(key).alias("key"), F.coalesce(ids, F.lit(b"")).alias("ids"))
      .write.option("compression", "zstd").parquet(staged))
     stored = spark.read.parquet(staged)
-    counts = (stored.select("ids").mapInArrow(_count_ids, "id long, n long")
+    counts = (stored.select("ids").mapInArrow(count_ids, "id long, n long")
               .groupBy("id").agg(F.sum("n").alias("n")).toPandas().sort_values("id"))
     lengths = code_lengths(counts["n"].to_numpy(), max(LONGEST_CODE, len(counts).bit_length()))
     table = [(int(i), int(n)) for i, n in zip(counts["id"], lengths)]
@@ -151,10 +155,10 @@ def write_token_files(documents: DataFrame, folder: str, key: str, ids: str) ->
         coder, part, first, docs, held = Coder(*shared.value), TaskContext.get().partitionId(), 0, [], 0
 
         def block() -> pa.RecordBatch:
-            found = np.frombuffer(b"".join(i for _, i in docs), ID_TYPE)
+            found = np.frombuffer(b"".join(i for _, i in docs), id_type)
             bits, checkpoints = coder.encode(found)
             row = {"part": part, "first": first, "keys": [k for k, _ in docs],
-                   "counts": [len(i) // ID_TYPE.itemsize for _, i in docs], "n": len(found),
+                   "counts": [len(i) // id_type.itemsize for _, i in docs], "n": len(found),
                    "bits": bits, "checkpoints": checkpoints}
             return pa.RecordBatch.from_arrays([pa.array([v], type=t) for v, t in zip(row.values(), types)],
                                               list(row))
@@ -165,7 +169,7 @@ def write_token_files(documents: DataFrame, folder: str, key: str, ids: str) ->
                               pa.int64(), pa.binary(), pa.list_(pa.int64())]
             for pair in zip(*(c.to_pylist() for c in batch.columns)):
                 docs.append(pair)
-                held += len(pair[1]) // ID_TYPE.itemsize
+                held += len(pair[1]) // id_type.itemsize
                 if held >= IDS_PER_BLOCK:
                     yield block()
                     first, docs, held = first + held, [], 0

@@ -63,6 +63,18 @@ def test_token_files_round_trip(spark, tmp_path, rows):
     assert [r[1] for r in got] == np.cumsum([0, *(len(i) // 4 for _, _, i in got)])[:-1].tolist()
 
 
+def test_short_ids_take_half_the_room_and_read_back_the_same(spark, tmp_path):
+    path = f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json"
+    texts = spark.createDataFrame([(1, "Two words, twice: two words"), (2, None), (3, "x\x1cy " + "long" * 30)], "k long, text string")
+    found = {}
+    for kind in (word_tokens.ID_TYPE, word_tokens.SHORT_ID_TYPE):
+        ids = texts.select("k", word_tokens.token_ids(spark, "text", path, end_id=1, id_type=kind).alias("i"))
+        found[kind.itemsize, "bytes"] = [len(r.i) for r in ids.orderBy("k").collect()]
+        token_files.write_token_files(ids, f"{tmp_path}/{kind.itemsize}", "k", "i", kind)
+        found[kind.itemsize] = sorted(map(tuple, token_files.read_token_files(spark, f"{tmp_path}/{kind.itemsize}").collect()))
+    assert found[2] == found[4] and [2 * n for n in found[2, "bytes"]] == found[4, "bytes"]
+
+
 def fewest_bins(sizes: list[int], capacity: int) -> int:
     """The least number of bins, by trying every placement."""
     best = [len(sizes)]
